@@ -63,11 +63,10 @@ def salted_join(
         _SALT,
         F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(F.lit(0)),
     )
+    first, last = F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint")
     dim_salted = dim.withColumn(
         _SALT,
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
-        ).cast("bigint"),
+        F.explode(F.when(is_hot, F.sequence(first, last)).otherwise(F.array(first))),
     )
     return fact_salted.join(dim_salted, [key, _SALT], how).drop(_SALT)
 
