@@ -94,7 +94,10 @@ def read_delimited(
         .option("ignoreTrailingWhiteSpace", "false")
     )
     if quote is not None:
-        reader = reader.option("escape", quote)
+        # An unquoted empty field is NULL either way; with a NUL marker as the
+        # null text, a quoted empty field ("") stays an empty string instead
+        # of turning into NULL too.
+        reader = reader.option("escape", quote).option("nullValue", "\u0000")
     if multiline:
         reader = reader.option("multiLine", "true")
     if header:
