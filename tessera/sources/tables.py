@@ -9,14 +9,20 @@ may list its columns in any order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.functions.text import parse_iso_date
 
+_PART_HASH = "__partition_hash"
+# A partition value holding at least this share of the rows is spread.
+HOT_FRACTION = 0.01
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -129,26 +135,55 @@ def load_dynamic_partitions(
     df: DataFrame,
     table: str,
     by: list[str],
-    files_per_partition: int = 1,
+    hot_fraction: float | None = HOT_FRACTION,
 ) -> None:
     """Append ``df`` to a table partitioned by ``by``, each row under its own values.
 
     Rows are first shuffled by the partition values so that each value is
-    written by few tasks instead of by every task (which would make one file
-    per task and value). A value holding a large share of the rows would then
-    load one task, so ``files_per_partition`` > 1 spreads every value over that
-    many tasks, the split following the row's position in its input split so
-    that a retried task writes the same rows.
+    written by one task instead of by every task (which would make one file
+    per task and value). A value holding a large share of the rows (a city
+    with a quarter of all hotels) would then load one task, so a first pass
+    over the partition columns counts the rows of each value, and a value
+    holding at least ``hot_fraction`` of them is spread over a number of
+    tasks in proportion to its share, each writing one file of it.
+    ``hot_fraction=None`` skips that pass.
     """
     spark = df.sparkSession
     cols = _table_columns(spark, table)
-    keys = [F.col(c) for c in by]
-    if files_per_partition > 1:
-        keys.append(F.pmod(F.monotonically_increasing_id(), F.lit(files_per_partition)))
     # An explicit count keeps adaptive execution from merging the shuffle
     # into a single writer when the data is small but the values are many.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.select(*cols).repartition(tasks, *keys).write.insertInto(table)
+    rows = df.select(*cols).withColumn(_PART_HASH, F.xxhash64(*[F.col(c) for c in by]))
+    keys = [F.col(c) for c in by]
+    spread = {} if hot_fraction is None else _hot_value_spread(rows, hot_fraction, tasks)
+    if spread:
+        # The salt follows the row's position in its input split, which a
+        # retried task reproduces.
+        writers = F.coalesce(
+            F.create_map(*[F.lit(x) for kv in spread.items() for x in kv])[F.col(_PART_HASH)], F.lit(1)
+        )
+        keys.append(F.pmod(F.monotonically_increasing_id(), writers))
+    rows.repartition(tasks, *keys).drop(_PART_HASH).write.insertInto(table)
+
+
+def _hot_value_spread(rows: DataFrame, fraction: float, tasks: int) -> dict[int, int]:
+    """Writers per hot partition value, keyed by the hash of the value.
+
+    Counts rows per value in one aggregation over the partition columns only
+    (a table has few partition values, so the counts are small) and keeps
+    the values holding at least ``fraction`` of all rows: at most
+    ``1 / fraction`` of them reach the driver. Each gets about its share of
+    ``tasks`` writers.
+    """
+    counts = rows.groupBy(_PART_HASH).agg(F.count(F.lit(1)).alias("n"))
+    with_total = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    hot = with_total.where(F.col("share") >= F.lit(fraction)).select(_PART_HASH, "share").collect()
+    out = {}
+    for h, share in hot:
+        n = min(tasks, math.ceil(share * tasks))
+        if n > 1:
+            out[h] = n
+    return out
 
 
 def load_bucketed(df: DataFrame, table: str, date_columns: Iterable[str] = ("date_debut", "date_fin")) -> None:
