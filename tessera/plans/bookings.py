@@ -166,10 +166,15 @@ def load_bucketed(spark: SparkSession, root: str, buckets: int = 4) -> DataFrame
 def read_booking_files(
     spark: SparkSession, clients_path: str, hotels_path: str, reservations_path: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three comma files with a header line, columns matched by header name."""
+    """The three comma files with a header line, columns matched by header name.
+
+    Quoted values may hold line breaks, so each file is parsed whole by one
+    task (multi-line mode); write the sources as many part files, as Spark's
+    writer does, to keep the load parallel.
+    """
 
     def read(path: str, schema: StructType) -> DataFrame:
-        return read_delimited(spark, path, schema, sep=",", header=True, quote='"')
+        return read_delimited(spark, path, schema, sep=",", header=True, quote='"', multiline=True)
 
     return (
         read(clients_path, CLIENTS_SCHEMA),
@@ -277,3 +282,27 @@ def hotel_booking_script(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ------------------------------------------------------------ DuckDB forms
+# The same results over tables named guests, hotels and reservations.
+
+LOAD_TABLE_SQL = "SELECT hotel_id, nom, ville, etoiles FROM hotels"
+LOAD_STATIC_PARTITION_SQL = """
+SELECT reservation_id, client_id, hotel_id, date_fin, prix_total, '2025-10-31' AS date_debut FROM reservations
+"""
+LOAD_DYNAMIC_PARTITIONS_SQL = "SELECT hotel_id, nom, etoiles, nullif(ville, '') AS ville FROM hotels"
+LOAD_RESERVATIONS_BY_START_DATE_SQL = """
+SELECT reservation_id, client_id, hotel_id, date_fin, prix_total, nullif(date_debut, '') AS date_debut
+FROM reservations
+"""
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), "
+    "'[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+    "THEN TRY_CAST(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DATE) END"
+)
+LOAD_BUCKETED_SQL = f"""
+SELECT reservation_id, client_id, hotel_id, {_DATE_SQL.format(c='date_debut')} AS date_debut,
+       {_DATE_SQL.format(c='date_fin')} AS date_fin, prix_total
+FROM reservations
+"""

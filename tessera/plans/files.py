@@ -24,3 +24,8 @@ def write_lines_if_absent(spark: SparkSession, root: str) -> DataFrame:
     files.write_lines_if_absent(lines, path)
     files.write_lines_if_absent(lines.where("line_no = 1"), path)
     return files.read_lines(spark, path)
+
+
+# DuckDB forms of the round trips over the tables hotels and text_lines.
+WRITE_DELIMITED_SQL = "SELECT hotel_id, nom, ville, etoiles FROM hotels"
+WRITE_LINES_IF_ABSENT_SQL = "SELECT value FROM text_lines"

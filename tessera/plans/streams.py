@@ -90,3 +90,10 @@ def stream_publish(spark: SparkSession, root: str, topic: str = "lines-out") ->
     out = new_work_path(spark, "publish")
     rec.stream_publish(inputs.text_lines(spark, root), topic, "path", "value", format="parquet", path=out)
     return rec.read_topic(spark, out, topic).select("key", "value")
+
+
+# DuckDB forms over the tables stream_records and text_lines.
+STREAM_CONSUME_SQL = """
+SELECT key, value, topic, "partition", "offset" FROM stream_records WHERE topic = 'text-in'
+"""
+STREAM_PUBLISH_SQL = "SELECT path AS key, value FROM text_lines"
