@@ -84,7 +84,6 @@ def write_nested(spark: SparkSession, root: str, output: str | None = None) -> D
 CATALOGUE_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "total_count": ops.film_count,
     "films_by_year": ops.films_by_year,
-    "film_genres": ops.film_genres,
     "genre_counts": ops.genre_counts,
     "top_genres": ops.top_genres,
     "top_years": ops.top_years,
