@@ -4,8 +4,8 @@ A plain shuffle join sends every row of one key to one task. When a single
 client, hotel or department holds a large share of the fact rows, that task
 does a large share of the whole job. ``dimension_join``:
 
-1. broadcasts the dimension when a row count proves it small, so the fact
-   side is never shuffled at all; otherwise
+1. broadcasts the dimension when a measurement of its rows and bytes proves
+   it small, so the fact side is never shuffled at all; otherwise
 2. finds the keys that may hold at least ``hot_fraction`` of the fact rows
    with Spark's one-pass frequent-items sketch (its answer holds at most about
    ``1 / hot_fraction`` values, so it is safe to bring to the driver), spreads
@@ -21,9 +21,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    FloatType,
+    IntegerType,
+    ShortType,
+    StringType,
+)
 
-# Dimensions with at most this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Dimensions measured at no more than this many bytes are broadcast to every
+# executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
+# Bytes counted per row on top of its values (row header, hash entry).
+_ROW_OVERHEAD = 16
 # A key holding at least this share of the fact rows is treated as hot.
 HOT_FRACTION = 0.01
 _SALT = "__salt"
@@ -71,15 +86,48 @@ def salted_join(
     return fact_salted.join(dim_salted, [key, _SALT], how).drop(_SALT)
 
 
+def _fixed_width(dt: DataType) -> int:
+    """Bytes a value of a fixed-width type takes in a row."""
+    if isinstance(dt, (BooleanType, ByteType)):
+        return 1
+    if isinstance(dt, ShortType):
+        return 2
+    if isinstance(dt, (IntegerType, FloatType, DateType)):
+        return 4
+    if isinstance(dt, DecimalType) and dt.precision > 18:
+        return 16
+    return 8
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The size of ``df``'s rows in bytes, measured in one aggregation.
+
+    Text and binary values count their real length; other values their
+    type's fixed width. Only the columns of ``df`` are read.
+    """
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if isinstance(f.dataType, (StringType, BinaryType))
+        else F.lit(_fixed_width(f.dataType))
+        for f in df.schema.fields
+    ]
+    row_width = F.lit(_ROW_OVERHEAD)
+    for w in widths:
+        row_width = row_width + w
+    total = df.agg(F.sum(row_width.cast("bigint"))).first()[0]
+    return int(total or 0)
+
+
 def dimension_join(
     fact: DataFrame,
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (``inner``, ``left``, ``left_semi``
-    or ``left_anti``), broadcasting ``dim`` only behind a row-count check."""
-    if dim.count() <= broadcast_rows:
+    or ``left_anti``), broadcasting ``dim`` only when its measured size is at
+    most ``broadcast_bytes``; a larger dimension takes the salted shuffle join."""
+    if measured_bytes(dim) <= broadcast_bytes:
         return fact.join(F.broadcast(dim), key, how)
     return salted_join(fact, dim, key, how)

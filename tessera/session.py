@@ -15,12 +15,17 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions,
 # splits skewed join partitions and turns joins into broadcasts when a side
-# proves small at run time.
+# proves small at run time. The running word count keeps one state row per
+# word ever seen, so its state lives in RocksDB on local disk rather than in
+# executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -114,13 +114,22 @@ def test_salted_join_equals_plain_join(spark, t):
     assert salted == plain
     semi = rows(joins.salted_join(hot, t["clients"].where("client_id < 3"), "client_id", "left_semi", spread=5))
     assert semi == rows(hot.join(t["clients"].where("client_id < 3"), "client_id", "left_semi"))
-    forced = rows(joins.dimension_join(hot, t["clients"], "client_id", broadcast_rows=0), "reservation_id", "nom")
+    forced = rows(joins.dimension_join(hot, t["clients"], "client_id", broadcast_bytes=0), "reservation_id", "nom")
     assert forced == plain
 
 
 def test_dimension_join_broadcasts_small_dimension(t):
     joined = joins.dimension_join(t["res"], t["hotels"], "hotel_id")
     assert "BroadcastHashJoin" in plan_text(joined)
+    shuffled = joins.dimension_join(t["res"], t["hotels"], "hotel_id", broadcast_bytes=100)
+    assert "BroadcastHashJoin" not in plan_text(shuffled)
+    assert rows(shuffled) == rows(joined)
+
+
+def test_measured_bytes_counts_text_length(spark):
+    df = spark.createDataFrame([(1, "abc"), (2, None), (3, "héllo")], "id bigint, s string")
+    # 16 bytes per row, 8 per bigint, and the UTF-8 length of the text.
+    assert joins.measured_bytes(df) == 3 * (16 + 8) + 3 + 0 + 6
 
 
 def test_booking_tables_round_trip_with_bucketing_and_partitions(spark, t, scratch):
