@@ -158,3 +158,33 @@ def test_film_catalogue_report_stores_every_analysis(spark, lines, scratch):
     got = dict((r["analysis"], r["rows"]) for r in out.collect())
     assert got["total_count"] == 1 and got["films_by_year"] == 3 and got["top_years"] == 3
     assert set(got) == set(jobs.CATALOGUE_ANALYSES)
+
+
+def _py_accepts(line):
+    """Whether a line is one JSON object with _id an integer in 64 bits (or
+    absent or null) and title and genres strings (or absent or null)."""
+    import math
+
+    try:
+        obj = json.loads(line, parse_constant=lambda c: math.nan)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    fid, title, genres = obj.get("_id"), obj.get("title"), obj.get("genres")
+    if fid is not None and (isinstance(fid, bool) or not isinstance(fid, int) or not -(2**63) <= fid < 2**63):
+        return None
+    if any(v is not None and not isinstance(v, str) for v in (title, genres)):
+        return None
+    return (fid, title, genres)
+
+
+def test_read_json_lines_agree_with_python_json_on_film_lines(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    values = pq.read_table(os.path.join(small_dir, "film_lines.parquet")).column("value").to_pylist()
+    want = sorted((r for r in map(_py_accepts, values) if r is not None), key=repr)
+    lines = spark.read.parquet(os.path.join(small_dir, "film_lines.parquet"))
+    accepted, rejected = files.read_json_lines(lines)
+    assert rows(accepted) == want
+    assert accepted.count() + rejected.count() == len(values)
