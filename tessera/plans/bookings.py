@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, St
 
 from tessera.operators import bookings as ops
 from tessera.plans import inputs
-from tessera.session import new_work_path, unique_name
+from tessera.session import materialize, new_work_path, remove_work_path, unique_name
 from tessera.sources import tables
 from tessera.sources.files import read_delimited
 
@@ -223,10 +223,33 @@ def hotel_booking_load(
     Running it twice without dropping the tables doubles every count.
     """
     sources = read_booking_files(spark, clients_path, hotels_path, reservations_path)
-    load_booking_tables(spark, *sources, database=database, location=location, buckets=buckets)
+    _load_from_typed_copies(spark, sources, database, location, buckets)
     return tables.table_row_counts(spark, database, BOOKING_TABLES)
 
 
+def _load_from_typed_copies(
+    spark: SparkSession,
+    sources: tuple[DataFrame, DataFrame, DataFrame],
+    database: str,
+    location: str | None,
+    buckets: int,
+) -> list[str]:
+    """Parse each comma file once into a typed Parquet copy, load the five
+    tables from the copies, then remove them.
+
+    Hotels feed two tables and reservations three (and a count of rows per
+    start date before their partitioned load), so parsing the text once
+    saves two parses of the largest file.
+    """
+    work = new_work_path(spark, "booking_sources")
+    names = ("clients", "hotels", "reservations")
+    typed = [materialize(df, f"{work}/{name}") for name, df in zip(names, sources, strict=True)]
+    try:
+        return load_booking_tables(spark, *typed, database=database, location=location, buckets=buckets)
+    finally:
+        remove_work_path(spark, work)
+
+
 def booking_queries(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """The twelve booking analyses over the tables of ``database``."""
     t = {name: spark.table(f"`{database}`.`{name}`") for name in BOOKING_TABLES}
@@ -264,9 +287,7 @@ def hotel_booking_script(
     """
     database = database or unique_name("hotel_booking")
     sources = read_booking_files(spark, clients_path, hotels_path, reservations_path)
-    names = load_booking_tables(
-        spark, *sources, database=database, location=f"{output}/_warehouse", buckets=buckets
-    )
+    names = _load_from_typed_copies(spark, sources, database, f"{output}/_warehouse", buckets)
     results = booking_queries(spark, database)
     for name, df in results.items():
         df.write.mode("errorifexists").parquet(f"{output}/{name}")

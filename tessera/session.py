@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions,
 # splits skewed join partitions and turns joins into broadcasts when a side
@@ -73,3 +73,21 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog identifier that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back.
+
+    Later steps then read only the columns they need from a typed table
+    instead of re-running the plan (re-parsing text, for instance), and
+    their lineage starts at the stored files, which survive lost executors.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_work_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created under the shared work folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
