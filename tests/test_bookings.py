@@ -167,3 +167,25 @@ def test_load_static_partition_puts_every_row_under_one_value(spark, t, scratch)
     assert rows(back.select("date_debut").distinct()) == [("2025-10-31",)]
     assert back.count() == len(RESERVATIONS)
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == 1
+
+
+def test_hot_partition_value_is_spread_over_writers(spark, scratch):
+    # One city holds half of the rows; it is written by several tasks, the
+    # others by one each, and no row is lost or repeated.
+    db = "test_spread_" + scratch.rsplit("-", 1)[-1].lower()
+    tables.create_tables(spark, db, tables.booking_specs(), scratch)
+    table = f"`{db}`.`hotels_partitioned`"
+    hotels = spark.range(4000).select(
+        F.col("id").alias("hotel_id"),
+        F.lit("h").alias("nom"),
+        F.lit(3).alias("etoiles"),
+        F.when(F.col("id") % 2 == 0, "Paris").otherwise(F.concat(F.lit("c"), (F.col("id") % 7).cast("string"))).alias("ville"),
+    ).repartition(4)
+    spread = tables._hot_value_spread(hotels.withColumn(tables._PART_HASH, F.xxhash64("ville")), 0.2, 4)
+    assert sorted(spread.values()) == [2]  # Paris: half the rows, so half of the 4 writers
+    tables.load_dynamic_partitions(hotels, table, ["ville"])
+    back = spark.table(table)
+    assert rows(back, "hotel_id") == rows(hotels, "hotel_id")
+    files_per_city = dict(rows(back.select("ville", F.input_file_name().alias("f")).distinct().groupBy("ville").count()))
+    assert files_per_city["Paris"] >= 1 and all(n == 1 for c, n in files_per_city.items() if c != "Paris")
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 8
