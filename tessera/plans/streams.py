@@ -64,11 +64,8 @@ def word_count_run(
     topic: str = CHANGELOG_TOPIC,
 ) -> None:
     """One run of the running word count: count what has arrived since the
-    last run with this checkpoint and publish the changed counts."""
-    query = rec.stream_changelog(
-        rec.stream_word_count(records), checkpoint, topic, format="parquet", path=sink
-    )
-    rec.run_to_end(query)
+    last run with this checkpoint and publish the changed counts to files."""
+    rec.stream_resume(records, checkpoint, topic, format="parquet", path=sink)
 
 
 def stream_changelog(spark: SparkSession, root: str) -> DataFrame:

@@ -116,6 +116,29 @@ def stream_changelog(
     return writer.foreachBatch(_write_batch(f"{path}/{topic}")).start()
 
 
+def stream_resume(
+    records: DataFrame,
+    checkpoint: str,
+    topic: str,
+    format: str = "kafka",
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+) -> None:
+    """One run of the whole word-count job: tokenize the records, count each
+    word and publish the changed counts, then stop.
+
+    ``records`` is a stream from :func:`stream_consume`. Run it again with
+    the same ``checkpoint`` after new records arrive: the source offsets in
+    the checkpoint make it read only the new records, and the state store
+    keeps the earlier totals, so nothing is counted twice or lost. A run
+    with nothing new publishes nothing.
+    """
+    query = stream_changelog(
+        stream_word_count(records), checkpoint, topic, format=format, options=options, path=path
+    )
+    run_to_end(query)
+
+
 CHANGELOG_SCHEMA = "key string, value string, batch_id bigint"
 
 
