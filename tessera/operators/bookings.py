@@ -140,18 +140,17 @@ def unbooked_hotels(hotels: DataFrame, res: DataFrame) -> DataFrame:
     """Names of hotels no reservation refers to.
 
     As in a left join filtered on a NULL ``reservation_id``, a hotel also
-    appears once per matching reservation whose id is NULL.
+    appears once per matching reservation whose id is NULL. The two parts
+    are an anti-join against the booked hotel ids and a join with the
+    NULL-id reservations, whose filter reaches the scan (Parquet statistics
+    skip every row group without NULL ids, so that side is usually empty).
     """
-    per_hotel = _bookings_per_hotel(res).select(
-        "hotel_id", (F.col("n_rows") - F.col("n_ids")).alias("null_ids")
-    )
-    joined = hotels.select("hotel_id", "nom").join(per_hotel, "hotel_id", "left")
-    copies = F.when(F.col("null_ids").isNull(), F.lit(1)).otherwise(F.col("null_ids"))
-    return (
-        joined.where(copies > 0)
-        .select("nom", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy"))
-        .select("nom")
-    )
+    names = hotels.select("hotel_id", "nom")
+    booked = res.select("hotel_id").where(F.col("hotel_id").isNotNull()).distinct()
+    never_booked = names.join(booked, "hotel_id", "left_anti")
+    null_ids = res.where(F.col("reservation_id").isNull() & F.col("hotel_id").isNotNull()).select("hotel_id")
+    null_id_stays = null_ids.join(names, "hotel_id")
+    return never_booked.select("nom").unionByName(null_id_stays.select("nom"))
 
 
 UNBOOKED_HOTELS_SQL = """
