@@ -73,6 +73,7 @@ def read_delimited(
     header: bool = False,
     quote: str | None = None,
     multiline: bool = False,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Positional typed load of delimited text.
 
@@ -83,7 +84,8 @@ def read_delimited(
     NULL; extra fields are dropped and blank lines give no row. With
     ``quote=None`` quote characters are plain text; pass ``quote='"'`` to read
     files written by :func:`write_delimited`, and ``multiline=True`` when
-    quoted values may hold line breaks.
+    quoted values may hold line breaks. ``null_value`` names a field text
+    that also means NULL, such as Hive's ``\\N``.
     """
     reader = (
         spark.read.option("sep", sep)
@@ -100,6 +102,8 @@ def read_delimited(
         reader = reader.option("escape", quote).option("nullValue", "\u0000")
     if multiline:
         reader = reader.option("multiLine", "true")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if header:
         # Without a schema every column is text, named by the header line.
         raw = reader.csv(path)

@@ -77,3 +77,11 @@ def test_header_files_load_by_name(spark, scratch):
     _write(os.path.join(scratch, "h.csv"), "etoiles,ville,nom,hotel_id\n3,Paris,Ibis,10\n,\" Lyon\",\"A, B\",11\n")
     got = rows(files.read_delimited(spark, os.path.join(scratch, "h.csv"), bookings.HOTELS_SCHEMA, header=True, quote='"'))
     assert got == [(10, "Ibis", "Paris", 3), (11, "A, B", " Lyon", None)]
+
+
+def test_null_marker_is_opt_in(spark, scratch):
+    _write(os.path.join(scratch, "n.txt"), "1,\\N,Paris,\\N\n2,,Lyon,3\n")
+    plain = rows(files.read_delimited(spark, os.path.join(scratch, "n.txt"), bookings.HOTELS_SCHEMA))
+    assert plain == [(1, "\\N", "Paris", None), (2, None, "Lyon", 3)]
+    marked = rows(files.read_delimited(spark, os.path.join(scratch, "n.txt"), bookings.HOTELS_SCHEMA, null_value="\\N"))
+    assert marked == [(1, None, "Paris", None), (2, None, "Lyon", 3)]
