@@ -2,16 +2,18 @@
 
 Every helper returns a :class:`pyspark.sql.Column` built from Spark's own
 functions, so it runs inside whole-stage code generation on the JVM and works
-unchanged on batch and streaming DataFrames.
+unchanged on batch and streaming DataFrames; :func:`computed_once` applies
+such columns to a DataFrame so that each is evaluated once per row.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Leading and trailing characters U+0000 to U+0020 (space, tab, CR and the
@@ -149,3 +151,17 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(
         s.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), s.try_cast("date")
     )
+
+
+def computed_once(df: DataFrame, columns: dict[str, Column], keep: Iterable[str] = ()) -> DataFrame:
+    """``df``'s ``keep`` columns plus ``columns``, each evaluated once per row.
+
+    A filter on a computed column is normally pushed below the projection
+    that computes it, with the column's expression copied into the filter,
+    so a costly expression (a JSON parse, a regex) runs once for the filter
+    and again for the output, and once more for every other reference.
+    Emitting the computed values through ``inline`` (a generator, which a
+    filter on its output cannot pass) keeps later filters above them.
+    """
+    values = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(values)))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import genre_tokens, last_group, trim_controls
+from tessera.functions.text import computed_once, genre_tokens, last_group, trim_controls
 
 # The release year: four ASCII digits in parentheses, the last such group.
 YEAR_PATTERN = r"\(([0-9]{4})\)"
@@ -35,7 +35,9 @@ def film_count(films: DataFrame) -> DataFrame:
 
 def film_years(films: DataFrame) -> DataFrame:
     """Films with ``year`` (text) read from the title; films without one drop."""
-    return films.withColumn("year", last_group("title", YEAR_PATTERN)).where(F.col("year").isNotNull())
+    cols = {c: F.col(c) for c in films.columns if c != "year"}
+    with_year = computed_once(films, {**cols, "year": last_group("title", YEAR_PATTERN)})
+    return with_year.where(F.col("year").isNotNull())
 
 
 def films_by_year(films: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import (
     clean_word_tokens,
+    computed_once,
     parse_integer,
     stream_word_tokens,
     trim_whitespace,
@@ -62,9 +63,12 @@ def sum_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     """
     line = trim_whitespace(column)
     tab = F.instr(line, "\t")
-    pairs = lines.select(
-        F.when(tab > 0, F.substring(line, F.lit(1), tab - 1)).alias("word"),
-        F.when(tab > 0, parse_integer(F.substring(line, tab + 1, F.lit(1 << 30)))).alias("n"),
+    pairs = computed_once(
+        lines,
+        {
+            "word": F.when(tab > 0, F.substring(line, F.lit(1), tab - 1)),
+            "n": F.when(tab > 0, parse_integer(F.substring(line, tab + 1, F.lit(1 << 30)))),
+        },
     )
     return (
         pairs.where(F.col("n").isNotNull())

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tessera.functions.text import last_group, parse_number
+from tessera.functions.text import computed_once, last_group, parse_number
 
 # ---------------------------------------------------------------- lines
 
@@ -204,13 +204,13 @@ def read_json_lines(
     )
     for _, (key, type_name) in fields.items():
         ok = ok & _json_type_ok(key, kinds[type_name])
-    marked = parsed.withColumn("__ok", F.coalesce(ok, F.lit(False)))
-    accepted = marked.where("__ok").select(
-        *[
-            F.expr(f"variant_get(__v, '$.{key}', '{type_name}')").alias(name)
-            for name, (key, type_name) in fields.items()
-        ]
-    )
+    # Values are read with try_variant_get: they are computed for every line,
+    # and only the accepted lines, whose types were checked, keep them.
+    values = {
+        name: F.expr(f"try_variant_get(__v, '$.{key}', '{type_name}')") for name, (key, type_name) in fields.items()
+    }
+    marked = computed_once(parsed, {"__ok": F.coalesce(ok, F.lit(False)), **values}, keep=["value"])
+    accepted = marked.where("__ok").select(*fields)
     rejected = marked.where(~F.col("__ok")).select("value")
     return accepted, rejected
 
@@ -244,11 +244,11 @@ def extract_records(
             "title": (FILM_TITLE_PATTERN, "string"),
             "genres": (FILM_GENRES_PATTERN, "string"),
         }
-    cols = []
+    cols = {}
     for name, (pattern, type_name) in patterns.items():
         value = last_group(column, pattern)
-        cols.append((value if type_name == "string" else value.try_cast(type_name)).alias(name))
-    return lines.select(*cols).where(F.col(required).isNotNull())
+        cols[name] = value if type_name == "string" else value.try_cast(type_name)
+    return computed_once(lines, cols).where(F.col(required).isNotNull())
 
 
 # ---------------------------------------------------------------- inventory
