@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tessera.functions.text import parse_iso_date
 
@@ -169,20 +168,22 @@ def load_dynamic_partitions(
 def _hot_value_spread(rows: DataFrame, fraction: float, tasks: int) -> dict[int, int]:
     """Writers per hot partition value, keyed by the hash of the value.
 
-    Counts rows per value in one aggregation over the partition columns only
-    (a table has few partition values, so the counts are small) and keeps
-    the values holding at least ``fraction`` of all rows: at most
-    ``1 / fraction`` of them reach the driver. Each gets about its share of
-    ``tasks`` writers.
+    Counts all rows (from file metadata when the input is a Parquet table)
+    and the rows of each value in one aggregation over the partition columns
+    only, and keeps the values holding at least ``fraction`` of all rows: at
+    most ``1 / fraction`` of them reach the driver. Each gets about its share
+    of ``tasks`` writers.
     """
+    total = rows.count()
+    if total == 0:
+        return {}
     counts = rows.groupBy(_PART_HASH).agg(F.count(F.lit(1)).alias("n"))
-    with_total = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
-    hot = with_total.where(F.col("share") >= F.lit(fraction)).select(_PART_HASH, "share").collect()
+    hot = counts.where(F.col("n") >= F.lit(math.ceil(fraction * total))).collect()
     out = {}
-    for h, share in hot:
-        n = min(tasks, math.ceil(share * tasks))
-        if n > 1:
-            out[h] = n
+    for h, n in hot:
+        writers = min(tasks, math.ceil(n / total * tasks))
+        if writers > 1:
+            out[h] = writers
     return out
 
 
