@@ -6,13 +6,15 @@ folder, so repeated runs never append to each other's tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.operators import bookings as ops
 from tessera.plans import inputs
-from tessera.session import materialize, new_work_path, remove_work_path, unique_name
+from tessera.session import materialize, new_work_path, remove_work_path, run_concurrently, unique_name
 from tessera.sources import tables
 from tessera.sources.files import read_delimited
 
@@ -201,11 +203,16 @@ def load_booking_tables(
     bucketed by client with dates cast to DATE."""
     tables.create_tables(spark, database, tables.booking_specs(buckets), location)
     q = {name: f"`{database}`.`{name}`" for name in BOOKING_TABLES}
-    tables.load_table(clients, q["clients"])
-    tables.load_table(hotels, q["hotels"])
-    tables.load_dynamic_partitions(reservations, q["reservations"], ["date_debut"])
-    tables.load_dynamic_partitions(hotels, q["hotels_partitioned"], ["ville"])
-    tables.load_bucketed(reservations, q["reservations_bucketed"])
+    # The five loads write different tables, so they run side by side.
+    run_concurrently(
+        {
+            "clients": lambda: tables.load_table(clients, q["clients"]),
+            "hotels": lambda: tables.load_table(hotels, q["hotels"]),
+            "reservations": lambda: tables.load_dynamic_partitions(reservations, q["reservations"], ["date_debut"]),
+            "hotels_partitioned": lambda: tables.load_dynamic_partitions(hotels, q["hotels_partitioned"], ["ville"]),
+            "reservations_bucketed": lambda: tables.load_bucketed(reservations, q["reservations_bucketed"]),
+        }
+    )
     return list(q.values())
 
 
@@ -289,8 +296,11 @@ def hotel_booking_script(
     sources = read_booking_files(spark, clients_path, hotels_path, reservations_path)
     names = _load_from_typed_copies(spark, sources, database, f"{output}/_warehouse", buckets)
     results = booking_queries(spark, database)
-    for name, df in results.items():
-        df.write.mode("errorifexists").parquet(f"{output}/{name}")
+
+    def store(name: str, df: DataFrame) -> Callable[[], None]:
+        return lambda: df.write.mode("errorifexists").parquet(f"{output}/{name}")
+
+    run_concurrently({name: store(name, df) for name, df in results.items()})
     tables.drop_tables(spark, names)
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
     counts = [

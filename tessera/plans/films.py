@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from tessera.operators import films as ops
 from tessera.plans import inputs
-from tessera.session import new_work_path
+from tessera.session import new_work_path, run_concurrently
 from tessera.sources import files
 
 FILMS_BY_YEAR_SCHEMA = StructType(
@@ -111,19 +111,25 @@ def store_catalogue(spark: SparkSession, lines: DataFrame, output: str) -> DataF
     films_path = f"{output}/_films"
     files.extract_records(lines).write.mode("errorifexists").parquet(films_path)
     extracted = spark.read.parquet(films_path)
-    parts = []
-    for name, op in CATALOGUE_ANALYSES.items():
-        result = op(extracted)
-        path = f"{output}/{name}"
-        if any(isinstance(f.dataType, ArrayType) for f in result.schema.fields):
-            files.write_nested(result, path, sep="|")
-        else:
-            files.write_delimited(result, path)
-        parts.append(
-            spark.read.text(path)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows")
-        )
+    def store(name: str, op: Callable[[DataFrame], DataFrame]) -> Callable[[], None]:
+        def action() -> None:
+            result = op(extracted)
+            path = f"{output}/{name}"
+            if any(isinstance(f.dataType, ArrayType) for f in result.schema.fields):
+                files.write_nested(result, path, sep="|")
+            else:
+                files.write_delimited(result, path)
+
+        return action
+
+    # The analyses are independent small jobs: run a few at a time.
+    run_concurrently({name: store(name, op) for name, op in CATALOGUE_ANALYSES.items()})
+    parts = [
+        spark.read.text(f"{output}/{name}")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("analysis"), F.lit(f"{output}/{name}").alias("path"), "rows")
+        for name in CATALOGUE_ANALYSES
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

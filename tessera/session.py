@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions,
 # splits skewed join partitions and turns joins into broadcasts when a side
 # proves small at run time. The running word count keeps one state row per
@@ -91,3 +96,19 @@ def remove_work_path(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def run_concurrently(actions: dict[str, Callable[[], T]], max_parallel: int = 4) -> dict[str, T]:
+    """Run independent Spark actions from ``max_parallel`` threads at once.
+
+    Each action submits its own jobs; the scheduler interleaves their tasks,
+    so small jobs do not leave executors idle while they wait for each
+    other. Returns each action's result by name; the first failure is
+    raised after all actions have ended.
+    """
+    if max_parallel <= 1 or len(actions) <= 1:
+        return {name: action() for name, action in actions.items()}
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        wait(list(futures.values()))
+    return {name: future.result() for name, future in futures.items()}
