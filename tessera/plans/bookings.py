@@ -300,7 +300,11 @@ def hotel_booking_script(
     def store(name: str, df: DataFrame) -> Callable[[], None]:
         return lambda: df.write.mode("errorifexists").parquet(f"{output}/{name}")
 
-    run_concurrently({name: store(name, df) for name, df in results.items()})
+    # The first result lists the files of the reservations table; the
+    # others then reuse that listing instead of each listing it again.
+    first = "reservations_per_client"
+    store(first, results[first])()
+    run_concurrently({name: store(name, df) for name, df in results.items() if name != first})
     tables.drop_tables(spark, names)
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
     counts = [

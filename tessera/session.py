@@ -31,6 +31,11 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A table partitioned by day has well over a thousand folders. Listing
+    # them runs as a Spark job with one task per folder unless capped; a cap
+    # keeps each listing task busy with a few dozen folders. Raise it with
+    # the number of partitions and executors.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
