@@ -26,11 +26,18 @@ def upsert_to_new_table(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``puts`` to ``old_cells`` and store the result in a new cells
     table (a new location, never over the input). Returns the new table and
-    the rejected puts."""
+    the rejected puts.
+
+    The cells are stored range-partitioned and sorted by row key, so each
+    file and each Parquet row group covers a narrow range of keys and a
+    lookup of a few keys reads only the row groups whose key range holds
+    them. The merged table has one row per cell, so no key is hot here.
+    """
     merged, rejected = ops.cells_upsert(old_cells, puts, families)
     name = unique_name("cells")
     ops.cells_create(spark, name, families, location or new_work_path(spark, name))
-    merged.write.insertInto(name)
+    ordered = merged.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
+    ordered.write.insertInto(name)
     return spark.table(name), rejected
 
 
