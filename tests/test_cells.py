@@ -131,3 +131,19 @@ def test_hot_row_key_is_merged_per_task_before_the_shuffle(spark):
     merged, _ = ops.cells_upsert(puts.limit(0), puts, FAMILIES)
     assert "partial_max" in plan_text(merged)
     assert dict(rows(merged, "qualifier", "version")) == {"0": 4998, "1": 4999, "2": 4997}
+
+
+def test_stored_cells_are_sorted_by_row_key(spark):
+    import pyarrow.parquet as pq
+
+    puts = spark.range(3000).select(
+        F.concat(F.lit("u"), F.lpad((F.col("id") * 7919 % 1000).cast("string"), 4, "0")).alias("row_key"),
+        F.lit("personal").alias("family"), (F.col("id") % 3).cast("string").alias("qualifier"),
+        F.col("id").cast("string").alias("value"), F.col("id").alias("version"),
+    ).repartition(5)
+    table, _ = jobs.upsert_to_new_table(spark, puts.limit(0), puts)
+    files = table.inputFiles()
+    for f in files:
+        keys = pq.read_table(f.removeprefix("file:"), columns=["row_key"]).column("row_key").to_pylist()
+        assert keys == sorted(keys)
+    assert table.count() == 3000
