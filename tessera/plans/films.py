@@ -44,6 +44,26 @@ def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     return accepted
 
 
+# DuckDB form of the strict JSON lines load over a table named film_lines.
+READ_JSON_LINES_SQL = r"""
+WITH j AS (
+  SELECT CASE WHEN json_valid(value) THEN value::JSON END AS doc FROM film_lines
+), o AS (
+  SELECT doc FROM j
+  WHERE json_type(doc) = 'OBJECT'
+    AND (json_type(doc, '$._id') IS NULL OR json_type(doc, '$._id') = 'NULL'
+         OR (json_type(doc, '$._id') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract_string(doc, '$._id') AS BIGINT) IS NOT NULL))
+    AND coalesce(json_type(doc, '$.title'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(doc, '$.genres'), 'NULL') IN ('NULL', 'VARCHAR')
+)
+SELECT TRY_CAST(json_extract_string(doc, '$._id') AS BIGINT) AS film_id,
+       json_extract_string(doc, '$.title') AS title,
+       json_extract_string(doc, '$.genres') AS genres
+FROM o
+"""
+
+
 def _on_films(op: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, root: str) -> DataFrame:
         return op(films(spark, root))
