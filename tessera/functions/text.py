@@ -109,7 +109,7 @@ def last_group(c: Column | str, pattern: str) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _decimal_digit_table() -> tuple[str, str]:
+def decimal_digit_table() -> tuple[str, str]:
     """All Unicode decimal digits and their ASCII equivalents, built by rule."""
     src, dst = [], []
     for cp in range(sys.maxunicode + 1):
@@ -127,7 +127,7 @@ def parse_integer(c: Column | str) -> Column:
     64-bit range, gives NULL.
     """
     s = trim_whitespace(c)
-    src, dst = _decimal_digit_table()
+    src, dst = decimal_digit_table()
     ascii_digits = F.translate(s, src, dst)
     return F.when(s.rlike(r"\A[+-]?\p{Nd}+\z"), ascii_digits.try_cast("bigint"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
+    decimal_digit_table,
     clean_word_tokens,
     computed_once,
     parse_integer,
@@ -140,3 +141,30 @@ STREAM_CHANGELOG_SQL = (
     f"SELECT word AS key, CAST(count(*) AS VARCHAR) AS value FROM {_RECORD_TOKENS} t GROUP BY word"
 )
 STREAM_RESUME_SQL = RECORD_WORD_COUNT_BATCH_SQL
+
+
+# Digits of every script and their ASCII values, by the Unicode rule, for
+# the DuckDB form of the tally sum.
+_DIGITS_FROM, _DIGITS_TO = decimal_digit_table()
+_WS_RE2 = (
+    "\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+    "\\x{202f}\\x{205f}\\x{3000}"
+)
+
+
+def _trim_sql(expr: str) -> str:
+    return "regexp_replace(" + expr + ", '^[" + _WS_RE2 + "]+|[" + _WS_RE2 + "]+$', '', 'g')"
+
+
+_COUNT_TEXT = _trim_sql("substr(line, instr(line, chr(9)) + 1)")
+_COUNT_VALUE = f"TRY_CAST(translate(n, '{_DIGITS_FROM}', '{_DIGITS_TO}') AS BIGINT)"
+SUM_COUNTS_SQL = f"""
+WITH l AS (SELECT {_trim_sql('value')} AS line FROM tally_lines),
+p AS (
+  SELECT substr(line, 1, instr(line, chr(9)) - 1) AS word, {_COUNT_TEXT} AS n
+  FROM l WHERE instr(line, chr(9)) > 0
+)
+SELECT word, CAST(sum({_COUNT_VALUE}) AS BIGINT) AS count
+FROM p WHERE regexp_full_match(n, '[+-]?\\p{{Nd}}+') AND {_COUNT_VALUE} IS NOT NULL
+GROUP BY word
+"""

@@ -100,8 +100,8 @@ def test_parse_integer_accepts_signs_padding_and_any_script_digits(spark):
     assert got == [4, -7, 3, 3, None, None, None, None, None, None, 9223372036854775807, None]
 
 
-def test_decimal_digit_table_maps_every_unicode_digit():
-    src, dst = text._decimal_digit_table()
+def testdecimal_digit_table_maps_every_unicode_digit():
+    src, dst = text.decimal_digit_table()
     assert len(src) == len(dst)
     for ch, d in zip(src, dst, strict=True):
         assert unicodedata.decimal(ch) == int(d)
