@@ -47,7 +47,9 @@ def reservation_details(res: DataFrame, hotels: DataFrame, clients: DataFrame) -
     hotel_names = hotels.select("hotel_id", F.col("nom").alias("hotel_nom"))
     client_names = clients.select("client_id", F.col("nom").alias("client_nom"))
     with_hotel = dimension_join(res, hotel_names, "hotel_id")
-    both = dimension_join(with_hotel, client_names, "client_id")
+    # Hot clients are found in the reservations themselves, not in the
+    # joined rows, which would run the first join once more.
+    both = dimension_join(with_hotel, client_names, "client_id", hot_source=res)
     return both.select(
         "reservation_id", "client_id", "hotel_id", "date_debut", "date_fin", "prix_total",
         "hotel_nom", "client_nom",

@@ -116,6 +116,10 @@ def test_salted_join_equals_plain_join(spark, t):
     assert semi == rows(hot.join(t["clients"].where("client_id < 3"), "client_id", "left_semi"))
     forced = rows(joins.dimension_join(hot, t["clients"], "client_id", broadcast_bytes=0), "reservation_id", "nom")
     assert forced == plain
+    # Hot keys taken from the table the fact side was derived from.
+    derived = hot.where(F.col("reservation_id") % 3 != 0)
+    from_source = joins.dimension_join(derived, t["clients"], "client_id", broadcast_bytes=0, hot_source=hot)
+    assert rows(from_source, "reservation_id", "nom") == rows(derived.join(t["clients"], "client_id"), "reservation_id", "nom")
 
 
 def test_dimension_join_broadcasts_small_dimension(t):
