@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
-    decimal_digit_table,
     clean_word_tokens,
     computed_once,
+    decimal_digit_table,
     parse_integer,
     stream_word_tokens,
     trim_whitespace,
     whitespace_tokens,
 )
+from tessera.session import materialize
 
 
 def word_pairs(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -99,16 +100,28 @@ def record_word_count(records: DataFrame, column: str = "value") -> DataFrame:
     return record_words(records, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def frequent_words(records: DataFrame, share: float = 0.01, column: str = "value") -> DataFrame:
+def frequent_words(
+    records: DataFrame,
+    share: float = 0.01,
+    column: str = "value",
+    work_path: str | None = None,
+) -> DataFrame:
     """Words holding at least ``share`` of all tokens, with their counts.
 
-    Counts are exact (aggregated per task before the shuffle); the total is a
-    scalar subquery, so the threshold is applied on the executors and only
-    the frequent words leave them.
+    Counts are exact (aggregated per task before the shuffle). The threshold
+    needs the total number of tokens: with ``work_path`` the per-word counts
+    are stored there once and the total is summed from that copy, so the
+    records are tokenized a single time; without it the total is a second
+    pass over the records. The total is a scalar subquery, so only the
+    frequent words leave the executors.
     """
-    words = record_words(records, column)
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    total = words.agg(F.count(F.lit(1))).scalar()
+    counts = record_words(records, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    if work_path is not None:
+        counts = materialize(counts, work_path)
+        total = counts.agg(F.sum("count")).scalar()
+    else:
+        total = record_words(records, column).agg(F.count(F.lit(1))).scalar()
+    # ``total`` is a scalar subquery, evaluated by Spark, not on the driver.
     return counts.where(F.col("count") >= total * F.lit(share))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import words as ops
 from tessera.plans import inputs
+from tessera.session import new_work_path
 from tessera.sources.files import read_lines
 
 TEXT_TOPIC = "text-in"
@@ -42,7 +43,7 @@ def record_word_count_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_words_estimate(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    return ops.frequent_words(_records(spark, root), share)
+    return ops.frequent_words(_records(spark, root), share, work_path=new_work_path(spark, "word_counts"))
 
 
 def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -130,6 +130,8 @@ def test_frequent_words_estimate_bounds(spark, small_dir):
             assert w not in got
     for w, n in got.items():
         assert abs(n - exact[w]) <= 0.001 * total
+    # Without a work folder the total is a second pass; the answer is the same.
+    assert dict(words.frequent_words(records).collect()) == got
 
 
 def test_word_count_files_round_trip(spark, scratch):
