@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import computed_once, genre_tokens, last_group, trim_controls
+from tessera.session import materialize
 
 # The release year: four ASCII digits in parentheses, the last such group.
 YEAR_PATTERN = r"\(([0-9]{4})\)"
@@ -92,15 +93,25 @@ def top_year_counts(films: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_years(films: DataFrame, k: int = 10) -> DataFrame:
+def top_years(films: DataFrame, k: int = 10, work_path: str | None = None) -> DataFrame:
     """The ``k`` years with most films, each with its full film list.
 
     The years are chosen from counts first; only their films are then
     collected, so no list is built for the other years. The chosen years are
-    at most ``k`` rows, which makes them safe to broadcast.
+    at most ``k`` rows, which makes them safe to broadcast. With
+    ``work_path`` the films with their year are stored there once, so the
+    titles are parsed a single time for both passes.
     """
     years = film_years(films)
-    best = top_year_counts(films, k).select("annee")
+    if work_path is not None:
+        years = materialize(years, work_path)
+    best = (
+        years.groupBy(F.col("year").alias("annee"))
+        .agg(F.count(F.lit(1)).alias("nombre_films"))
+        .orderBy(F.col("nombre_films").desc(), F.col("annee").asc())
+        .limit(k)
+        .select("annee")
+    )
     chosen = years.join(F.broadcast(best), years["year"] == best["annee"], "left_semi")
     return (
         chosen.groupBy(F.col("year").alias("annee"))

@@ -80,7 +80,6 @@ films_by_year = _on_films(ops.films_by_year)
 film_genres = _on_films(ops.film_genres)
 genre_counts = _on_films(ops.genre_counts)
 top_genres = _on_films(ops.top_genres)
-top_years = _on_films(ops.top_years)
 top_year_counts = _on_films(ops.top_year_counts)
 comedy_count = _on_films(ops.comedy_count)
 action_count = _on_films(ops.action_count)
@@ -93,6 +92,12 @@ films_in_year_count = _on_films(ops.films_in_year_count)
 top_genre_combinations = _on_films(ops.top_genre_combinations)
 
 
+def top_years(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` years with most films and their film lists; the films with
+    their year are stored once in a work folder and read by both passes."""
+    return ops.top_years(films(spark, root), k, work_path=new_work_path(spark, "film_years"))
+
+
 def write_nested(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Films per year stored as '|'-separated text with the list as JSON,
     read back and parsed."""
