@@ -1 +1 @@
-
+"""Column expressions for trimming, tokenising and parsing text."""

@@ -1 +1 @@
-
+"""Analyses as functions from DataFrames to a DataFrame."""

@@ -1 +1 @@
-
+"""Record streams: consume, tokenize, count, publish and resume."""
