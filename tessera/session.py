@@ -62,13 +62,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    When the session names none (a local run), a fresh temporary folder is
-    made and registered as the checkpoint folder.
+    When a local session names none, a fresh temporary folder is made and
+    registered as the checkpoint folder. A cluster session must name one:
+    a folder on the driver's disk is invisible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
