@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from tessera.functions.text import parse_iso_date
 
 _PART_HASH = "__partition_hash"
-# A partition value holding at least this share of the rows is spread.
-HOT_FRACTION = 0.01
 
 
 @dataclass(frozen=True)
@@ -134,18 +132,18 @@ def load_dynamic_partitions(
     df: DataFrame,
     table: str,
     by: list[str],
-    hot_fraction: float | None = HOT_FRACTION,
+    balance: bool = True,
 ) -> None:
     """Append ``df`` to a table partitioned by ``by``, each row under its own values.
 
-    Rows are first shuffled by the partition values so that each value is
-    written by one task instead of by every task (which would make one file
-    per task and value). A value holding a large share of the rows (a city
-    with a quarter of all hotels) would then load one task, so a first pass
-    over the partition columns counts the rows of each value, and a value
-    holding at least ``hot_fraction`` of them is spread over a number of
-    tasks in proportion to its share, each writing one file of it.
-    ``hot_fraction=None`` skips that pass.
+    Rows are shuffled by the partition values so that each value is written
+    by as few tasks as possible instead of by every task (which would make
+    one file per task and value). One task per value would leave a value
+    holding a large share of the rows (a city with a quarter of all hotels,
+    or every day of a large table) to a single writer, so with ``balance`` a
+    first pass over the partition columns counts the rows of each value and
+    gives every value about its share of the writer tasks: a value with
+    ``n`` of ``total`` rows gets ``ceil(n * tasks / total)`` writers.
     """
     spark = df.sparkSession
     cols = _table_columns(spark, table)
@@ -154,7 +152,7 @@ def load_dynamic_partitions(
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = df.select(*cols).withColumn(_PART_HASH, F.xxhash64(*[F.col(c) for c in by]))
     keys = [F.col(c) for c in by]
-    spread = {} if hot_fraction is None else _hot_value_spread(rows, hot_fraction, tasks)
+    spread = _writers_per_value(rows, tasks) if balance else {}
     if spread:
         # The salt follows the row's position in its input split, which a
         # retried task reproduces.
@@ -165,23 +163,23 @@ def load_dynamic_partitions(
     rows.repartition(tasks, *keys).drop(_PART_HASH).write.insertInto(table)
 
 
-def _hot_value_spread(rows: DataFrame, fraction: float, tasks: int) -> dict[int, int]:
-    """Writers per hot partition value, keyed by the hash of the value.
+def _writers_per_value(rows: DataFrame, tasks: int) -> dict[int, int]:
+    """Writer tasks for each partition value needing more than one, keyed by
+    the hash of the value.
 
     Counts all rows (from file metadata when the input is a Parquet table)
     and the rows of each value in one aggregation over the partition columns
-    only, and keeps the values holding at least ``fraction`` of all rows: at
-    most ``1 / fraction`` of them reach the driver. Each gets about its share
-    of ``tasks`` writers.
+    only. Only values holding more than ``1 / tasks`` of the rows need
+    several writers, so at most ``tasks`` of them reach the driver.
     """
     total = rows.count()
     if total == 0:
         return {}
     counts = rows.groupBy(_PART_HASH).agg(F.count(F.lit(1)).alias("n"))
-    hot = counts.where(F.col("n") >= F.lit(math.ceil(fraction * total))).collect()
+    big = counts.where(F.col("n") * F.lit(tasks) > F.lit(total)).collect()
     out = {}
-    for h, n in hot:
-        writers = min(tasks, math.ceil(n / total * tasks))
+    for h, n in big:
+        writers = min(tasks, math.ceil(n * tasks / total))
         if writers > 1:
             out[h] = writers
     return out
