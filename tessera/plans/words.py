@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +48,34 @@ def frequent_words_estimate(spark: SparkSession, root: str, share: float = 0.01)
     return ops.frequent_words(_records(spark, root), share, work_path=new_work_path(spark, "word_counts"))
 
 
-def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Count the words of every text file under ``input_path`` and write
-    ``word<TAB>count`` lines to ``output_path`` (which must not exist).
-
-    Returns the written lines read back as ``(word, count)``. Words never
-    hold a tab, so the first tab of a line separates the two fields.
+def _count_files(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    counter: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Count the words of every text file under ``input_path`` with
+    ``counter`` and write ``word<TAB>count`` lines to ``output_path`` (which
+    must not exist). Returns the written lines read back as ``(word, count)``.
+    Words never hold a tab, so the first tab of a line separates the fields.
     """
-    counts = ops.word_count(read_lines(spark, input_path))
+    counts = counter(read_lines(spark, input_path))
     counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")).write.mode(
         "errorifexists"
     ).text(output_path)
     back = spark.read.text(output_path)
     parts = F.split(F.col("value"), "\t", 2)
     return back.select(parts.getItem(0).alias("word"), parts.getItem(1).cast("bigint").alias("count"))
+
+
+def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """The batch word count job: white-space separated words of every text
+    file under ``input_path``, written as ``word<TAB>count`` lines."""
+    return _count_files(spark, input_path, output_path, ops.word_count)
+
+
+def word_count_clean_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """The clean word count job: case-sensitive tokens made only of word
+    characters, from every text file under ``input_path``, written as
+    ``word<TAB>count`` lines."""
+    return _count_files(spark, input_path, output_path, ops.word_count_clean)

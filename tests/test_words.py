@@ -143,3 +143,17 @@ def test_word_count_files_round_trip(spark, scratch):
         fh.write("\n".join(LINES[5:]) + "\n")
     got = dict(word_jobs.word_count_files(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).collect())
     assert got == dict(Counter(w for line in LINES for w in line.split()))
+
+
+def test_word_count_clean_files_round_trip(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in"))
+    with open(os.path.join(scratch, "in", "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(LINES) + "\n")
+    got = dict(word_jobs.word_count_clean_files(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).collect())
+    assert got == dict(Counter(t for line in LINES for t in _clean_tokens(line)))
+    written = "".join(
+        open(os.path.join(scratch, "out", f), encoding="utf-8").read()
+        for f in os.listdir(os.path.join(scratch, "out"))
+        if f.startswith("part-")
+    )
+    assert all(line.count("\t") == 1 for line in written.splitlines())
