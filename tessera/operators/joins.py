@@ -118,6 +118,22 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def _fits_broadcast(dim: DataFrame, limit: int) -> bool:
+    """Whether ``dim`` measures at most ``limit`` bytes.
+
+    The row count comes first (Parquet answers it from file footers): when
+    the rows alone, at their smallest width, exceed the limit, the byte
+    measurement, a pass over every text value, is skipped.
+    """
+    narrowest = _ROW_OVERHEAD + sum(
+        0 if isinstance(f.dataType, (StringType, BinaryType)) else _fixed_width(f.dataType)
+        for f in dim.schema.fields
+    )
+    if dim.count() * narrowest > limit:
+        return False
+    return measured_bytes(dim) <= limit
+
+
 def dimension_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -134,7 +150,7 @@ def dimension_join(
     ``fact`` was derived from (before an earlier join, say), so the sketch
     reads one column of it instead of computing ``fact`` an extra time.
     """
-    if measured_bytes(dim) <= broadcast_bytes:
+    if _fits_broadcast(dim, broadcast_bytes):
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(hot_source if hot_source is not None else fact, key)
     return salted_join(fact, dim, key, how, hot=hot)

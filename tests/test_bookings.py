@@ -130,6 +130,13 @@ def test_dimension_join_broadcasts_small_dimension(t):
     assert rows(shuffled) == rows(joined)
 
 
+def test_large_dimension_is_ruled_out_by_its_row_count(spark):
+    dim = spark.range(1000).select(F.col("id").alias("k"), F.lit("x").alias("s"))
+    # 1000 rows of at least 24 bytes exceed 10 000 bytes before any text is measured.
+    assert not joins._fits_broadcast(dim, 10_000)
+    assert joins._fits_broadcast(dim, 1_000_000)
+
+
 def test_measured_bytes_counts_text_length(spark):
     df = spark.createDataFrame([(1, "abc"), (2, None), (3, "héllo")], "id bigint, s string")
     # 16 bytes per row, 8 per bigint, and the UTF-8 length of the text.
