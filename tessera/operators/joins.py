@@ -139,18 +139,20 @@ def dimension_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
     hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (``inner``, ``left``, ``left_semi``
     or ``left_anti``), broadcasting ``dim`` only when its measured size is at
-    most ``broadcast_bytes``; a larger dimension takes the salted shuffle join.
+    most ``broadcast_bytes`` (default :data:`BROADCAST_BYTES`); a larger
+    dimension takes the salted shuffle join.
 
     The hot keys are looked for in ``hot_source`` when given: pass the table
     ``fact`` was derived from (before an earlier join, say), so the sketch
     reads one column of it instead of computing ``fact`` an extra time.
     """
-    if _fits_broadcast(dim, broadcast_bytes):
+    limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+    if _fits_broadcast(dim, limit):
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(hot_source if hot_source is not None else fact, key)
     return salted_join(fact, dim, key, how, hot=hot)
