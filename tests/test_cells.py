@@ -114,10 +114,11 @@ def test_create_declares_families_and_upsert_writes_a_new_table(spark, old, puts
     assert rejected.count() == 2
     assert table.count() == 5
     created = jobs.unique_name("cells_decl")
-    ops.cells_create(spark, created, FAMILIES)
+    where = jobs.new_work_path(spark, created)
+    ops.cells_create(spark, created, FAMILIES, where)
     assert ops.cells_families(spark, created) == FAMILIES
     assert spark.table(created).count() == 0
-    ops.cells_create(spark, created, ["personal"])
+    ops.cells_create(spark, created, ["personal"], where)
     assert ops.cells_families(spark, created) == ["personal"]
 
 
