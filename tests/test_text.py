@@ -32,6 +32,7 @@ def _py_tokens(s):
     return s.split()
 
 
+# Made-up lines with mixed spacing, scripts and separators.
 ODD_LINES = [
     "Hello, world!  It's   café\tété",
     "no break　ideographic em",
