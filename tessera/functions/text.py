@@ -162,6 +162,11 @@ def computed_once(df: DataFrame, columns: dict[str, Column], keep: Iterable[str]
     and again for the output, and once more for every other reference.
     Emitting the computed values through ``inline`` (a generator, which a
     filter on its output cannot pass) keeps later filters above them.
+
+    Every column in ``columns`` is then computed even if a later step drops
+    it, so column pruning stops here: use it where the computed columns come
+    from the same few input columns (one raw text line), not to wrap
+    independent columns of a wide table.
     """
     values = F.struct(*[c.alias(name) for name, c in columns.items()])
     return df.select(*keep, F.inline(F.array(values)))
