@@ -36,8 +36,8 @@ def film_count(films: DataFrame) -> DataFrame:
 
 def film_years(films: DataFrame) -> DataFrame:
     """Films with ``year`` (text) read from the title; films without one drop."""
-    cols = {c: F.col(c) for c in films.columns if c != "year"}
-    with_year = computed_once(films, {**cols, "year": last_group("title", YEAR_PATTERN)})
+    keep = [c for c in films.columns if c != "year"]
+    with_year = computed_once(films, {"year": last_group("title", YEAR_PATTERN)}, keep=keep)
     return with_year.where(F.col("year").isNotNull())
 
 
