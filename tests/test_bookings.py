@@ -203,3 +203,13 @@ def test_hot_partition_value_is_spread_over_writers(spark, scratch):
     files_per_city = dict(rows(back.select("ville", F.input_file_name().alias("f")).distinct().groupBy("ville").count()))
     assert files_per_city["Paris"] >= 1 and all(n == 1 for c, n in files_per_city.items() if c != "Paris")
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == 8
+
+
+def test_static_partition_load_twice_doubles_rows(spark, t, scratch):
+    db = "test_static2_" + scratch.rsplit("-", 1)[-1].lower()
+    tables.create_tables(spark, db, tables.booking_specs(), scratch)
+    table = f"`{db}`.`reservations`"
+    for _ in range(2):
+        tables.load_static_partition(t["res"], table, {"date_debut": "2025-10-31"})
+    assert spark.table(table).count() == 2 * len(RESERVATIONS)
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 1

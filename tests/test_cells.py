@@ -148,3 +148,8 @@ def test_stored_cells_are_sorted_by_row_key(spark):
         keys = pq.read_table(f.removeprefix("file:"), columns=["row_key"]).column("row_key").to_pylist()
         assert keys == sorted(keys)
     assert table.count() == 3000
+
+
+def test_get_value_takes_a_dataframe_of_keys(spark, merged):
+    keys = spark.createDataFrame([("u2",), ("u2",), ("ghost",)], "key string")
+    assert rows(ops.cells_get_value(merged, keys, "personal", "tel")) == [("ghost", None), ("u2", "")]

@@ -188,3 +188,13 @@ def test_read_json_lines_agree_with_python_json_on_film_lines(spark, small_dir):
     accepted, rejected = files.read_json_lines(lines)
     assert rows(accepted) == want
     assert accepted.count() + rejected.count() == len(values)
+
+
+def test_film_preview_orders_equal_ids_by_title_then_genres_nulls_first(spark):
+    films = spark.createDataFrame(
+        [(2, "B", "x"), (1, "A", None), (1, None, "z"), (1, "A", "a"), (3, "C", "c")],
+        "film_id bigint, title string, genres string",
+    )
+    got = [tuple(r) for r in ops.film_preview(films, 4).collect()]
+    assert got == [(1, None, "z"), (1, "A", None), (1, "A", "a"), (2, "B", "x")]
+    assert ops.film_preview(films, 10).count() == 5
