@@ -94,3 +94,14 @@ def test_salted_joins_equal_broadcast_joins(spark, folder, monkeypatch):
         df = job(spark, folder)
         assert "__salt" in df._jdf.queryExecution().executedPlan().toString()
         assert rows(df) == want
+
+
+def test_stream_consume_equals_the_topic_rows(spark, folder):
+    batch = inputs.stream_records(spark, folder).where(F.col("topic") == "text-in")
+    want = rows(batch.select("key", "value", "topic", F.col("partition").cast("int"), F.col("offset").cast("bigint")))
+    assert rows(streams.stream_consume(spark, folder)) == want
+
+
+def test_published_records_equal_the_lines(spark, folder):
+    lines = inputs.text_lines(spark, folder)
+    assert rows(streams.stream_publish(spark, folder)) == rows(lines.select(F.col("path").alias("key"), "value"))
