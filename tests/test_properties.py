@@ -105,3 +105,10 @@ def test_stream_consume_equals_the_topic_rows(spark, folder):
 def test_published_records_equal_the_lines(spark, folder):
     lines = inputs.text_lines(spark, folder)
     assert rows(streams.stream_publish(spark, folder)) == rows(lines.select(F.col("path").alias("key"), "value"))
+
+
+def test_file_round_trips_keep_every_row(spark, folder):
+    from tessera.plans import files as file_jobs
+
+    assert rows(file_jobs.write_delimited(spark, folder)) == rows(inputs.hotels(spark, folder))
+    assert rows(file_jobs.write_lines_if_absent(spark, folder)) == rows(inputs.text_lines(spark, folder).select("value"))
