@@ -6,20 +6,20 @@ does a large share of the whole job. ``dimension_join``:
 
 1. broadcasts the dimension when a measurement of its rows and bytes proves
    it small, so the fact side is never shuffled at all; otherwise
-2. finds the keys that may hold at least ``hot_fraction`` of the fact rows
-   with Spark's one-pass frequent-items sketch (its answer holds at most about
-   ``1 / hot_fraction`` values, so it is safe to bring to the driver), spreads
-   the fact rows of those keys over ``spread`` salt values and copies the
-   matching dimension rows once per salt value. Cold keys keep salt 0 and are
-   not copied.
-
-The salt of a fact row comes from its position in its input split, which a
-re-run of a lost task reproduces, so retries neither drop nor repeat rows.
+2. joins with ``spread_join``: keys that hold more than one task's share of the fact
+   rows are spread over as many tasks as they hold shares, and their
+   dimension rows are copied once for each of those tasks.
+
+The salt of a fact row is a hash of its own values, so a repeated task deals
+its rows exactly as before and retries neither drop nor repeat rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -39,51 +39,57 @@ from pyspark.sql.types import (
 BROADCAST_BYTES = 64 * 1024 * 1024
 # Bytes counted per row on top of its values (row header, hash entry).
 _ROW_OVERHEAD = 16
-# A key holding at least this share of the fact rows is treated as hot.
-HOT_FRACTION = 0.01
 _SALT = "__salt"
+_COPIES = "__copies"
 
 
-def hot_keys(fact: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
-    """Values of ``key`` that may hold at least ``fraction`` of the rows.
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
-    The result is a superset of the true heavy hitters (false positives only
-    cost a few extra dimension copies) and never holds more than about
-    ``1 / fraction`` values.
+
+def key_copies(fact: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """The keys that hold more than a ``tasks``-th of the rows, with a number of copies each.
+
+    There are fewer than ``tasks`` of them, whatever the size of ``fact``.
     """
-    row = fact.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], fraction).first()
-    return [] if row is None else [v for v in row[0] if v is not None]
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    counts = fact.where(known).groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    total = counts.agg(F.sum("__rows").alias("__total"))
+    shares = F.col("__rows") * tasks / F.col("__total")
+    return (
+        counts.join(F.broadcast(total))  # one row
+        .where(shares > 1)
+        .select(*keys, F.ceil(shares).cast("int").alias(_COPIES))
+    )
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def row_hash(df: DataFrame) -> Column:
+    """A hash of a row's own values, the same wherever and however often it is computed."""
+    hashable = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return F.xxhash64(*(F.col(f"`{c}`") for c in hashable))
 
 
-def salted_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot: list | None = None,
-    spread: int | None = None,
+def spread_join(
+    fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner", tasks: int | None = None
 ) -> DataFrame:
-    """Shuffle join on ``key`` with the ``hot`` keys spread over ``spread`` tasks."""
-    if hot is None:
-        hot = hot_keys(fact, key)
-    if not hot:
-        return fact.join(dim, key, how)
-    spread = spread or max(2, _shuffle_partitions(fact))
-    is_hot = F.col(key).isin(hot)
-    fact_salted = fact.withColumn(
-        _SALT,
-        F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(F.lit(0)),
+    """Shuffle join on ``keys`` that spreads the keys too large for one of ``tasks`` tasks
+    (default: the number of shuffle partitions). ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``. Rows with null keys match nothing and are spread too."""
+    tasks = tasks or max(2, _shuffle_partitions(fact))
+    large = F.broadcast(key_copies(fact, keys, tasks))
+    # Rows without a key match nothing, so they may go anywhere.
+    unlisted = F.when(reduce(and_, (F.col(k).isNotNull() for k in keys)), 1).otherwise(tasks)
+    salted = (
+        fact.join(large, keys, "left")
+        .withColumn(_SALT, F.pmod(row_hash(fact), F.coalesce(_COPIES, unlisted)).cast("int"))
+        .drop(_COPIES)
     )
-    first, last = F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint")
-    dim_salted = dim.withColumn(
-        _SALT,
-        F.explode(F.when(is_hot, F.sequence(first, last)).otherwise(F.array(first))),
+    copied = (
+        dim.join(large, keys, "left")
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(_COPIES, F.lit(1)) - 1)))
+        .drop(_COPIES)
     )
-    return fact_salted.join(dim_salted, [key, _SALT], how).drop(_SALT)
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def _fixed_width(dt: DataType) -> int:
@@ -140,19 +146,13 @@ def dimension_join(
     key: str,
     how: str = "inner",
     broadcast_bytes: int | None = None,
-    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (``inner``, ``left``, ``left_semi``
     or ``left_anti``), broadcasting ``dim`` only when its measured size is at
     most ``broadcast_bytes`` (default :data:`BROADCAST_BYTES`); a larger
-    dimension takes the salted shuffle join.
-
-    The hot keys are looked for in ``hot_source`` when given: pass the table
-    ``fact`` was derived from (before an earlier join, say), so the sketch
-    reads one column of it instead of computing ``fact`` an extra time.
+    dimension takes the spread shuffle join.
     """
     limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
     if _fits_broadcast(dim, limit):
         return fact.join(F.broadcast(dim), key, how)
-    hot = hot_keys(hot_source if hot_source is not None else fact, key)
-    return salted_join(fact, dim, key, how, hot=hot)
+    return spread_join(fact, dim, [key], how)

@@ -103,23 +103,31 @@ def test_revenue_by_hotel_and_city_agree(t):
     assert ops.revenue_by_hotel(t["hotels"], t["res"]).schema["total_revenu"].dataType.simpleString() == "decimal(20,2)"
 
 
-def test_salted_join_equals_plain_join(spark, t):
-    # A hot client: half of all rows. Salting must neither drop nor repeat rows.
-    hot = spark.range(2000).select(
-        F.col("id").alias("reservation_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 4 + 1).cast("bigint").alias("client_id")
+def test_spread_join_equals_plain_join(spark, t):
+    # Half of all rows belong to one client, and some to none.
+    fact = spark.range(2000).select(
+        F.col("id").alias("reservation_id"),
+        F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 5 > 0, F.col("id") % 4 + 1).cast("bigint").alias("client_id"),
     )
-    plain = rows(hot.join(t["clients"], "client_id"), "reservation_id", "nom")
-    assert sorted(joins.hot_keys(hot, "client_id", 0.2)) == [1, 2, 4]  # 50%, 25% and 25% of the rows
-    salted = rows(joins.salted_join(hot, t["clients"], "client_id", spread=7), "reservation_id", "nom")
-    assert salted == plain
-    semi = rows(joins.salted_join(hot, t["clients"].where("client_id < 3"), "client_id", "left_semi", spread=5))
-    assert semi == rows(hot.join(t["clients"].where("client_id < 3"), "client_id", "left_semi"))
-    forced = rows(joins.dimension_join(hot, t["clients"], "client_id", broadcast_bytes=0), "reservation_id", "nom")
-    assert forced == plain
-    # Hot keys taken from the table the fact side was derived from.
-    derived = hot.where(F.col("reservation_id") % 3 != 0)
-    from_source = joins.dimension_join(derived, t["clients"], "client_id", broadcast_bytes=0, hot_source=hot)
-    assert rows(from_source, "reservation_id", "nom") == rows(derived.join(t["clients"], "client_id"), "reservation_id", "nom")
+    few = t["clients"].where("client_id < 3")
+    large = {r[0]: r[1] for r in joins.key_copies(fact, ["client_id"], 7).collect()}
+    assert large == {1: 4, 2: 2, 4: 2}  # of 1,800 rows with a client 1,000, 400 and 400
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        spread = joins.spread_join(fact, few, ["client_id"], how, tasks=7)
+        assert rows(spread.select(*sorted(spread.columns))) == rows(
+            fact.join(few, "client_id", how).select(*sorted(spread.columns))
+        )
+    forced = joins.dimension_join(fact, t["clients"], "client_id", broadcast_bytes=0)
+    assert rows(forced, "reservation_id", "nom") == rows(fact.join(t["clients"], "client_id"), "reservation_id", "nom")
+
+
+def test_salts_do_not_depend_on_the_order_of_rows(t):
+    res = t["res"]
+    salts = [
+        rows(df.withColumn("salt", F.pmod(joins.row_hash(df), F.lit(7))))
+        for df in (res, res.repartition(5, "prix_total").sortWithinPartitions("hotel_id"))
+    ]
+    assert salts[0] == salts[1]
 
 
 def test_dimension_join_broadcasts_small_dimension(t):

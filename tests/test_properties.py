@@ -83,17 +83,20 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     assert rows(word_ops.word_count(lines.repartition(7))) == rows(word_ops.word_count(lines.coalesce(1)))
 
 
-def test_salted_joins_equal_broadcast_joins(spark, folder, monkeypatch):
+def test_spread_joins_equal_broadcast_joins(spark, folder, monkeypatch):
     from tessera.operators import joins
     from tessera.plans import workforce
 
     jobs = [bookings.reservation_details, bookings.client_hotels, bookings.luxury_clients, workforce.employees_with_dept]
     broadcast = [rows(job(spark, folder)) for job in jobs]
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     for job, want in zip(jobs, broadcast, strict=True):
         df = job(spark, folder)
         assert "__salt" in df._jdf.queryExecution().executedPlan().toString()
         assert rows(df) == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
 
 
 def test_stream_consume_equals_the_topic_rows(spark, folder):
