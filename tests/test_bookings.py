@@ -134,7 +134,7 @@ def test_dimension_join_broadcasts_small_dimension(t):
     joined = joins.dimension_join(t["res"], t["hotels"], "hotel_id")
     assert "BroadcastHashJoin" in plan_text(joined)
     shuffled = joins.dimension_join(t["res"], t["hotels"], "hotel_id", broadcast_bytes=100)
-    assert "BroadcastHashJoin" not in plan_text(shuffled)
+    assert "__salt" in plan_text(shuffled) and "__salt" not in plan_text(joined)
     assert rows(shuffled) == rows(joined)
 
 
