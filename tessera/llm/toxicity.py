@@ -43,7 +43,7 @@ LEXICON = {
     "negation": "not never isn't aren't don't won't nobody nicht kein* jamais nunca",
     "report": "said says wrote called claims quote* quoted sagte dit dijo",
 }
-WEIGHTS = {"insult": 0.9, "threat": "kill kills killing hurt destroy murder beat beating burn stab shoot",
+WEIGHTS = {"insult": 0.9, "threat": 0.25}
 
 
 @dataclass(frozen=True)
