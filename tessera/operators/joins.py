@@ -40,7 +40,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # Bytes counted per row on top of its values (row header, hash entry).
 _ROW_OVERHEAD = 16
 _SALT = "__salt"
-_COPIES = "__copies"
+COPIES = "__copies"
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -59,7 +59,7 @@ def key_copies(fact: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     return (
         counts.join(F.broadcast(total))  # one row
         .where(shares > 1)
-        .select(*keys, F.ceil(shares).cast("int").alias(_COPIES))
+        .select(*keys, F.ceil(shares).cast("int").alias(COPIES))
     )
 
 
@@ -81,13 +81,13 @@ def spread_join(
     unlisted = F.when(reduce(and_, (F.col(k).isNotNull() for k in keys)), 1).otherwise(tasks)
     salted = (
         fact.join(large, keys, "left")
-        .withColumn(_SALT, F.pmod(row_hash(fact), F.coalesce(_COPIES, unlisted)).cast("int"))
-        .drop(_COPIES)
+        .withColumn(_SALT, F.pmod(row_hash(fact), F.coalesce(COPIES, unlisted)).cast("int"))
+        .drop(COPIES)
     )
     copied = (
         dim.join(large, keys, "left")
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(_COPIES, F.lit(1)) - 1)))
-        .drop(_COPIES)
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(COPIES, F.lit(1)) - 1)))
+        .drop(COPIES)
     )
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

@@ -61,7 +61,8 @@ def sum_counts(lines: DataFrame, column: str = "value") -> DataFrame:
 
     The line is stripped of surrounding white space and cut at its first tab.
     Lines without a tab, and lines whose count is not an integer that fits in
-    64 bits, are skipped; the word is kept exactly as written.
+    64 bits, are skipped; the word is kept exactly as written. A sum that does
+    not fit in 64 bits is NULL.
     """
     line = trim_whitespace(column)
     tab = F.instr(line, "\t")
@@ -69,13 +70,13 @@ def sum_counts(lines: DataFrame, column: str = "value") -> DataFrame:
         lines,
         {
             "word": F.when(tab > 0, F.substring(line, F.lit(1), tab - 1)),
-            "n": F.when(tab > 0, parse_integer(F.substring(line, tab + 1, F.lit(1 << 30)))),
+            "n": F.when(tab > 0, parse_integer(F.substring(line, tab + 1, F.length(line)))),
         },
     )
     return (
         pairs.where(F.col("n").isNotNull())
         .groupBy("word")
-        .agg(F.sum("n").alias("count"))
+        .agg(F.sum(F.col("n").cast("decimal(38,0)")).try_cast("bigint").alias("count"))
     )
 
 

@@ -6,7 +6,7 @@ folder, so repeated runs never append to each other's tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,6 +216,25 @@ def load_booking_tables(
     return list(q.values())
 
 
+def create_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Create the booking database and its five tables, fill them from the folder's
+    tables, and report each table's partition and bucket columns and row count."""
+    database = database or unique_name("hotel_booking")
+    sources = inputs.guests(spark, root), inputs.hotels(spark, root), inputs.reservations(spark, root)
+    location = None if spark.catalog.databaseExists(database) else new_work_path(spark, database)
+    load_booking_tables(spark, *sources, database=database, location=location)
+    return tables.table_layouts(spark, database, BOOKING_TABLES)
+
+
+def drop_tables(spark: SparkSession, database: str, names: Iterable[str] = BOOKING_TABLES) -> DataFrame:
+    """Drop the named tables, absent ones included, and report the tables left with their row counts."""
+    tables.drop_tables(spark, (f"`{database}`.`{name}`" for name in names))
+    left = [t.name for t in spark.catalog.listTables(f"`{database}`") if not t.isTemporary]
+    if not left:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return tables.table_row_counts(spark, database, left)
+
+
 def hotel_booking_load(
     spark: SparkSession,
     clients_path: str,
@@ -287,12 +306,14 @@ def hotel_booking_script(
     buckets: int = 4,
 ) -> DataFrame:
     """Create and load the tables, store the twelve analyses under
-    ``output/<name>`` as Parquet, then drop the tables.
+    ``output/<name>`` as Parquet, then drop the tables, and the database if this
+    run created it.
 
     Returns ``(query, rows)`` read from the stored results, which outlive the
     dropped tables.
     """
     database = database or unique_name("hotel_booking")
+    is_new = not spark.catalog.databaseExists(database)
     sources = read_booking_files(spark, clients_path, hotels_path, reservations_path)
     names = _load_from_typed_copies(spark, sources, database, f"{output}/_warehouse", buckets)
     results = booking_queries(spark, database)
@@ -306,7 +327,8 @@ def hotel_booking_script(
     store(first, results[first])()
     run_concurrently({name: store(name, df) for name, df in results.items() if name != first})
     tables.drop_tables(spark, names)
-    spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+    if is_new:
+        spark.sql(f"DROP DATABASE `{database}`")
     counts = [
         spark.read.parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("query"), "rows"

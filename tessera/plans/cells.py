@@ -7,6 +7,7 @@ declares the ``personal`` and ``professional`` families.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import cells as ops
 from tessera.plans import inputs
@@ -70,3 +71,19 @@ def cells_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def cells_row_count(spark: SparkSession, root: str) -> DataFrame:
     return ops.cells_row_count(current_cells(spark, root))
+
+
+def cells_create(spark: SparkSession, table: str, puts: DataFrame, families: list[str] = FAMILIES) -> DataFrame:
+    """Declare ``table`` with its families, replacing an existing one, apply ``puts`` to it, and
+    report the declared families and the number of rows.
+
+    Puts to undeclared families are kept in a folder of their own.
+    """
+    ops.cells_create(spark, table, families)
+    merged, rejected = ops.cells_upsert(spark.createDataFrame([], ops.CELL_SCHEMA), puts, families)
+    merged.write.insertInto(table)
+    rejected.write.parquet(new_work_path(spark, "rejected_puts"))
+    declared = F.array(*(F.lit(f) for f in sorted(set(ops.cells_families(spark, table)))))
+    return spark.table(table).agg(F.count_distinct("row_key").alias("row_count")).select(
+        declared.alias("families"), "row_count"
+    )

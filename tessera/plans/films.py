@@ -40,7 +40,9 @@ def extract_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    accepted, _rejected = files.read_json_lines(inputs.film_lines(spark, root))
+    """The films of the accepted lines; rejected lines are kept in a folder of their own."""
+    accepted, rejected = files.read_json_lines(inputs.film_lines(spark, root))
+    rejected.write.text(new_work_path(spark, "rejected_film_lines"))
     return accepted
 
 

@@ -1,7 +1,6 @@
 """Stream jobs over a folder's ``stream_records`` table, read as a stream.
 
-The table's file is the stream source (``pathGlobFilter`` picks it out of the
-folder); each job runs with an available-now trigger, so it processes every
+The table, a file or a folder of part files, is the stream source; each job runs with an available-now trigger, so it processes every
 record present and stops, and its checkpoint lets a later run continue with
 new files only. Results go to new folders under the shared checkpoint folder
 and are returned read back.
@@ -20,16 +19,22 @@ TEXT_TOPIC = "text-in"
 CHANGELOG_TOPIC = "word-counts"
 
 
-def record_stream(spark: SparkSession, root: str, topic: str = TEXT_TOPIC) -> DataFrame:
-    """The folder's stream records of ``topic`` as a streaming DataFrame."""
+def record_stream(
+    spark: SparkSession, root: str, topic: str = TEXT_TOPIC, options: dict[str, str] | None = None
+) -> DataFrame:
+    """The folder's stream records of ``topic`` as a streaming DataFrame.
+
+    ``options`` go to the source, ``maxFilesPerTrigger`` for example.
+    """
     schema = inputs.stream_records(spark, root).schema
     return rec.stream_consume(
         spark,
         topic,
         format="parquet",
-        path=root,
+        # Braces make the path a pattern, which a stream accepts for a single file too.
+        path=f"{root.rstrip('/')}/{{stream_records.parquet}}",
         schema=schema,
-        options={"pathGlobFilter": "stream_records.parquet"},
+        options=options,
     )
 
 

@@ -105,8 +105,9 @@ def read_delimited(
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if header:
-        # Without a schema every column is text, named by the header line.
-        raw = reader.csv(path)
+        # Without a schema every column is text, named by the header line. A
+        # file whose header has another order is refused, not misread.
+        raw = reader.option("enforceSchema", "false").csv(path)
     else:
         text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
         raw = reader.schema(text_schema).csv(path)
@@ -135,7 +136,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
 def write_nested(df: DataFrame, path: str, sep: str = "|") -> None:
     """Store a DataFrame whose list or struct columns are written as JSON text."""
     cols = [
-        F.to_json(F.col(f.name)).alias(f.name)
+        F.to_json(F.col(f.name), {"ignoreNullFields": "false"}).alias(f.name)
         if isinstance(f.dataType, (ArrayType, StructType)) or f.dataType.typeName() == "map"
         else F.col(f.name)
         for f in df.schema.fields
@@ -201,6 +202,10 @@ def read_json_lines(
         & F.expr("schema_of_variant(__v)").startswith("OBJECT")
         & F.col("__body").startswith("{")
         & F.col("__body").endswith("}")
+        # The parser stops after the first value. What follows it breaks at
+        # least one of these two wrappings.
+        & F.expr("try_parse_json('[' || __body || ']')").isNotNull()
+        & F.expr("try_parse_json('{\"v\":' || __body || '}')").isNotNull()
     )
     for _, (key, type_name) in fields.items():
         ok = ok & _json_type_ok(key, kinds[type_name])

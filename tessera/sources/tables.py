@@ -9,7 +9,6 @@ may list its columns in any order.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -17,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import parse_iso_date
+from tessera.operators.joins import COPIES, key_copies, row_hash
 
 _PART_HASH = "__partition_hash"
+_WRITERS = "__writers"
 
 
 @dataclass(frozen=True)
@@ -150,39 +151,16 @@ def load_dynamic_partitions(
     # An explicit count keeps adaptive execution from merging the shuffle
     # into a single writer when the data is small but the values are many.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = df.select(*cols).withColumn(_PART_HASH, F.xxhash64(*[F.col(c) for c in by]))
+    rows = df.select(*cols)
     keys = [F.col(c) for c in by]
-    spread = _writers_per_value(rows, tasks) if balance else {}
-    if spread:
-        # The salt follows the row's position in its input split, which a
-        # retried task reproduces.
-        writers = F.coalesce(
-            F.create_map(*[F.lit(x) for kv in spread.items() for x in kv])[F.col(_PART_HASH)], F.lit(1)
-        )
-        keys.append(F.pmod(F.monotonically_increasing_id(), writers))
-    rows.repartition(tasks, *keys).drop(_PART_HASH).write.insertInto(table)
-
-
-def _writers_per_value(rows: DataFrame, tasks: int) -> dict[int, int]:
-    """Writer tasks for each partition value needing more than one, keyed by
-    the hash of the value.
-
-    Counts all rows (from file metadata when the input is a Parquet table)
-    and the rows of each value in one aggregation over the partition columns
-    only. Only values holding more than ``1 / tasks`` of the rows need
-    several writers, so at most ``tasks`` of them reach the driver.
-    """
-    total = rows.count()
-    if total == 0:
-        return {}
-    counts = rows.groupBy(_PART_HASH).agg(F.count(F.lit(1)).alias("n"))
-    big = counts.where(F.col("n") * F.lit(tasks) > F.lit(total)).collect()
-    out = {}
-    for h, n in big:
-        writers = min(tasks, math.ceil(n * tasks / total))
-        if writers > 1:
-            out[h] = writers
-    return out
+    if balance:
+        hashed = rows.withColumn(_PART_HASH, F.xxhash64(*keys))
+        large = key_copies(hashed, [_PART_HASH], tasks).withColumnRenamed(COPIES, _WRITERS)
+        # Fewer than ``tasks`` values need several writers. A row's writer follows
+        # from its own values, so a repeated task deals it as before.
+        rows = hashed.join(F.broadcast(large), _PART_HASH, "left")
+        keys.append(F.pmod(row_hash(df.select(*cols)), F.coalesce(_WRITERS, F.lit(1))))
+    rows.repartition(tasks, *keys).select(*cols).write.insertInto(table)
 
 
 def load_bucketed(df: DataFrame, table: str, date_columns: Iterable[str] = ("date_debut", "date_fin")) -> None:
@@ -213,3 +191,16 @@ def table_row_counts(spark: SparkSession, database: str, names: Iterable[str]) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def table_layouts(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
+    """``(table_name, partition_columns, bucket_columns, row_count)`` for tables of ``database``."""
+    names = list(names)
+    layouts = []
+    for name in names:
+        columns = spark.catalog.listColumns(f"`{database}`.`{name}`")
+        layouts.append((name, [c.name for c in columns if c.isPartition], [c.name for c in columns if c.isBucket]))
+    layout = spark.createDataFrame(
+        layouts, "table_name string, partition_columns array<string>, bucket_columns array<string>"
+    )
+    return layout.join(table_row_counts(spark, database, names), "table_name")

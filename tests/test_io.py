@@ -8,7 +8,10 @@ import os
 import pytest
 from helpers import rows
 
-from tessera.plans import bookings
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tessera.operators import words as word_ops
+from tessera.plans import bookings, inputs, streams, words
 from tessera.sources import files
 
 # Made-up hotel rows whose text needs quoting or keeps padding.
@@ -85,3 +88,49 @@ def test_null_marker_is_opt_in(spark, scratch):
     assert plain == [(1, "\\N", "Paris", None), (2, None, "Lyon", 3)]
     marked = rows(files.read_delimited(spark, os.path.join(scratch, "n.txt"), bookings.HOTELS_SCHEMA, null_value="\\N"))
     assert marked == [(1, None, "Paris", None), (2, None, "Lyon", 3)]
+
+
+def test_files_with_another_column_order_are_refused(spark, scratch):
+    schema = StructType([StructField("id", LongType()), StructField("nom", StringType())])
+    spark.createDataFrame([(1, "A")], "id long, nom string").write.option("header", True).csv(f"{scratch}/t/a")
+    spark.createDataFrame([("B", 2)], "nom string, id long").write.option("header", True).csv(f"{scratch}/t/b")
+    one = files.read_delimited(spark, f"{scratch}/t/b", schema, header=True)
+    assert rows(one) == [(2, "B")]
+    with pytest.raises(Exception, match="CSV header"):
+        files.read_delimited(spark, f"{scratch}/t/*", schema, header=True).collect()
+
+
+def test_text_after_a_json_object_is_rejected(spark):
+    bad = ['{"_id":1} {"_id":2}', '{"_id":1}}', '{"_id":1,"title":"a"} junk}']
+    lines = spark.createDataFrame([(v,) for v in [*bad, '{"_id":3}']], "value string")
+    accepted, rejected = files.read_json_lines(lines)
+    assert rows(accepted, "film_id") == [(3,)]
+    assert sorted(r[0] for r in rejected.collect()) == sorted(bad)
+
+
+def test_nested_text_keeps_the_keys_of_null_values(spark, scratch):
+    df = spark.createDataFrame([([(None, "x")],)], "films array<struct<title:string,genres:string>>")
+    files.write_nested(df, f"{scratch}/nested")
+    assert '""title"":null' in spark.read.text(f"{scratch}/nested").first()[0].replace('\\"', '""')
+
+
+def test_a_script_leaves_an_existing_database_alone(spark, small_dir, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shared_db")
+    spark.sql("CREATE OR REPLACE TEMPORARY VIEW one AS SELECT 1 AS x")
+    spark.table("one").write.mode("overwrite").saveAsTable("shared_db.other")
+    bookings.create_tables(spark, small_dir, "shared_db")
+    left = bookings.drop_tables(spark, "shared_db")
+    assert rows(left) == [("other", 1)]
+    spark.sql("DROP TABLE shared_db.other")
+
+
+def test_streams_read_a_table_of_several_part_files(spark, small_dir, scratch):
+    records = inputs.stream_records(spark, small_dir)
+    records.repartition(3).write.parquet(f"{scratch}/stream_records.parquet")
+    assert streams.stream_consume(spark, scratch).count() == streams.stream_consume(spark, small_dir).count() > 0
+    assert rows(streams.stream_word_count(spark, scratch)) == rows(words.record_word_count_batch(spark, small_dir))
+
+
+def test_a_huge_sum_does_not_stop_the_other_words(spark):
+    lines = spark.createDataFrame([(f"a\t{2**63 - 1}",), ("a\t5",), ("b\t2",)], "value string")
+    assert rows(word_ops.sum_counts(lines)) == [("a", None), ("b", 2)]
