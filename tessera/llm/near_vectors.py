@@ -29,8 +29,6 @@ THRESHOLD = 0.9
 BLOCK = 8192
 # Rows of a tile multiplied at once; bounds the memory of a product.
 _STRIP = 512
-# Beyond this length sums of int8 products are no longer exact in single precision.
-_EXACT_IN_SINGLE = 1040
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,24 +41,36 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def tile_links(left: np.ndarray, right: np.ndarray, same: bool, threshold: float):
-    """Strips of a tile: the first row of each, and which pairs reach the threshold."""
-    kind = np.float32 if left.shape[1] <= _EXACT_IN_SINGLE else np.float64
+    """The linked pairs of a tile, as rows of the left and columns of the right block and which pairs of them link.
+
+    Rows and columns without a possible link are left out. If both blocks are the
+    same, every pair comes once.
+    """
     unit = [x / np.linalg.norm(x, axis=1)[:, None] for x in (left, right)]
     (qa, sa, ea), (qb, sb, eb) = map(quantised, unit)
-    columns = qb.astype(kind).T
+    rows, columns = (qa * sa[:, None]).astype(np.float32), (qb * sb[:, None]).astype(np.float32).T
+    # |x.y - x'.y'| <= |x - x'| |y'| + |x| |y - y'|, and a term for single precision.
+    slack = 1e-6 + 2.4e-7 * left.shape[1]
+    widest = ea.max() * (1 + eb.max()) + eb.max() + slack
     for at in range(0, len(left), _STRIP):
-        rows = slice(at, at + _STRIP)
-        near = (qa[rows].astype(kind) @ columns) * sa[rows, None].astype(kind) * sb.astype(kind)
-        # |x.y - x'.y'| <= |x - x'| |y'| + |x| |y - y'|, and 1e-5 for single precision.
-        bound = (ea[rows, None] * (1 + eb) + eb + 1e-5).astype(kind)
-        linked = near - bound >= threshold
-        i, j = np.nonzero((near + bound >= threshold) & ~linked)
-        for part in np.array_split(np.arange(len(i)), len(i) // 65536 + 1):
-            exact = np.einsum("ij,ij->i", unit[0][at + i[part]], unit[1][j[part]])
-            linked[i[part], j[part]] = exact >= threshold
+        first = at if same else 0
+        near = rows[at : at + _STRIP] @ columns[:, first:]
+        possible = near >= threshold - widest
         if same:
-            linked[np.arange(len(linked)), at + np.arange(len(linked))] = False
-        yield at, linked
+            possible[:, : len(near)] &= ~np.tri(len(near), dtype=bool)
+        i = np.nonzero(possible.any(axis=1))[0]
+        if not len(i):
+            continue
+        j = np.nonzero(possible[i].any(axis=0))[0]
+        possible, near = possible[np.ix_(i, j)], near[np.ix_(i, j)]
+        i, j = i + at, j + first
+        bound = ea[i, None] * (1 + eb[j]) + eb[j] + slack
+        linked = possible & (near - bound >= threshold)
+        x, y = np.nonzero(possible & ~linked & (near + bound >= threshold))
+        for part in np.array_split(np.arange(len(x)), len(x) // 65536 + 1):
+            exact = np.einsum("ij,ij->i", unit[0][i[x[part]]], unit[1][j[y[part]]])
+            linked[x[part], y[part]] = exact >= threshold
+        yield i, j, linked
 
 
 def _tile(threshold: float):
@@ -74,14 +84,13 @@ def _tile(threshold: float):
         b = a if same else np.nonzero(side == 1)[0]
         found, root = np.zeros(len(tile), dtype=np.int64), node.copy()
         if len(a) and len(b):
-            for at, linked in tile_links(vectors[a], vectors[b], same, threshold):
-                rows = a[at : at + len(linked)]
-                found[rows] += linked @ copies[b]
-                if not same:
-                    found[b] += copies[rows] @ linked
+            for i, j, linked in tile_links(vectors[a], vectors[b], same, threshold):
+                x, y = a[i], b[j]
+                found[x] += linked @ copies[y]
+                found[y] += copies[x] @ linked
                 # Only rows that still meet another root have something to join.
-                for r in np.nonzero((linked & (root[rows][:, None] != root[b])).any(axis=1))[0]:
-                    met = np.unique(np.append(root[b][linked[r]], root[rows[r]]))
+                for r in np.nonzero((linked & (root[x][:, None] != root[y])).any(axis=1))[0]:
+                    met = np.unique(np.append(root[y][linked[r]], root[x[r]]))
                     if len(met) > 1:
                         root[np.isin(root, met)] = met[0]
         some = found > 0
