@@ -200,11 +200,11 @@ def test_hot_partition_value_is_spread_over_writers(spark, scratch):
         F.lit(3).alias("etoiles"),
         F.when(F.col("id") % 2 == 0, "Paris").otherwise(F.concat(F.lit("c"), (F.col("id") % 7).cast("string"))).alias("ville"),
     ).repartition(4)
-    spread = tables._writers_per_value(hotels.withColumn(tables._PART_HASH, F.xxhash64("ville")), 4)
-    assert sorted(spread.values()) == [2]  # Paris: half the rows, so half of the 4 writers
+    spread = joins.key_copies(hotels, ["ville"], 4)
+    assert rows(spread) == [("Paris", 2)]  # half the rows, so half of the 4 writers
     # With 40 writer tasks every city holds more than a fortieth of the rows.
-    many = tables._writers_per_value(hotels.withColumn(tables._PART_HASH, F.xxhash64("ville")), 40)
-    assert sorted(many.values()) == [3] * 7 + [20]
+    many = joins.key_copies(hotels, ["ville"], 40)
+    assert sorted(n for _, n in rows(many)) == [3] * 7 + [20]
     tables.load_dynamic_partitions(hotels, table, ["ville"])
     back = spark.table(table)
     assert rows(back, "hotel_id") == rows(hotels, "hotel_id")
