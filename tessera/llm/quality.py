@@ -48,8 +48,8 @@ def repeated_words(all_words: Column, width: int = WINDOW) -> Column:
         ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
 
         def has_twin(s: Column, x: Column, i: Column) -> Column:
-            same = lambda j: F.coalesce(F.get(s, j)["h"] == x["h"], F.lit(False))
-            return same(i - 1) | same(i + 1)
+            before, after = (F.coalesce(F.get(s, j)["h"] == x["h"], F.lit(False)) for j in (i - 1, i + 1))
+            return before | after
 
         starts = let(
             ordered,
@@ -80,6 +80,11 @@ def repeated_words(all_words: Column, width: int = WINDOW) -> Column:
     ).otherwise(zero)
 
 
+def share(part: str, whole: str) -> Column:
+    """A column's share of another, 0 where the other is 0."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
 def measure(docs: DataFrame, stratum: str) -> DataFrame:
     """One row per document with its counts and the measure of every rule."""
     body = F.coalesce(F.col("text"), F.lit(""))
@@ -98,7 +103,6 @@ def measure(docs: DataFrame, stratum: str) -> DataFrame:
         ).alias("lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
     )
-    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     return counted.select(
         "doc_id",
         "stratum",
@@ -107,10 +111,10 @@ def measure(docs: DataFrame, stratum: str) -> DataFrame:
         "n_symbols",
         F.col("lines.repeated").cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
-        share(F.col("n_symbols"), F.col("word_chars")).alias("symbol_share"),
-        share(F.col("n_repeat_words"), F.col("n_words")).alias("repeat_share"),
-        share(F.col("lines.repeated"), F.col("lines.n")).alias("duplicate_line_share"),
-        share(F.col("n_upper"), F.col("word_chars")).alias("upper_share"),
+        share("n_symbols", "word_chars").alias("symbol_share"),
+        share("n_repeat_words", "n_words").alias("repeat_share"),
+        share("lines.repeated", "lines.n").alias("duplicate_line_share"),
+        share("n_upper", "word_chars").alias("upper_share"),
     )
 
 
@@ -160,14 +164,14 @@ def certified_cutoffs(labelled: DataFrame, alpha: float = ALPHA, delta: float =
         ).alias("tests"),
     )
     strata = counts.select("stratum").distinct().agg(F.count(F.lit(1)).alias("n_strata"))
-    share = alpha / len(RULES)
+    allowed = alpha / len(RULES)
     tests = (
         counts.crossJoin(F.broadcast(strata))  # one row
         .select("stratum", "rule", "n_good", "n_bad", "n_strata", F.inline("tests"))
         .withColumn(
             "passes",
-            (F.col("lost") < share * F.col("n_good"))
-            & (binomial_tail(F.col("n_good"), F.col("lost"), share) <= delta / len(RULES) / F.col("n_strata")),
+            (F.col("lost") < allowed * F.col("n_good"))
+            & (binomial_tail(F.col("n_good"), F.col("lost"), allowed) <= delta / len(RULES) / F.col("n_strata")),
         )
     )
     mild_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))

@@ -90,14 +90,19 @@ def hide_secrets(docs: DataFrame) -> DataFrame:
     hidden = found.groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("key")).agg(F.first("live").alias("live"))
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     joined = keyed.join(hidden, F.col("of").eqNullSafe(F.col("doc.doc_id")) & (F.col("key") == F.col("text_key")), "left")
-    name = lambda span: F.when(span["kind"] == "assign", F.regexp_extract(span["value"], _ASSIGN, 1)).otherwise("")
-    clean = F.aggregate(
-        F.coalesce("live", F.array().cast(found.schema["live"].dataType)),
-        F.col("doc.text"),
-        lambda text, span: F.replace(text, span["value"], F.concat(name(span), F.lit(HIDDEN))),
-    )
-    values = {"text": F.col("clean"), "n_chars": F.when(F.col("live").isNull(), F.col("doc.n_chars")).otherwise(F.length("clean").cast("bigint"))} if "n_chars" in docs.columns else {"text": F.col("clean")}
-    return joined.withColumn("clean", clean).select(*(values.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
+
+    def hidden_in(text: Column, span: Column) -> Column:
+        name = F.when(span["kind"] == "assign", F.regexp_extract(span["value"], _ASSIGN, 1)).otherwise("")
+        return F.replace(text, span["value"], F.concat(name, F.lit(HIDDEN)))
+
+    changed = joined.withColumn("clean", F.when(F.col("live").isNotNull(), F.aggregate("live", F.col("doc.text"), hidden_in)))
+    values = {
+        "text": F.coalesce("clean", "doc.text"),
+        "n_chars": F.length("clean").cast("bigint"),
+    }
+    if "n_chars" in docs.columns:
+        values["n_chars"] = F.coalesce(values["n_chars"], "doc.n_chars")
+    return changed.select(*(values.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def secret_digest(docs: DataFrame) -> DataFrame:
