@@ -17,7 +17,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over tables named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import dimension_join
@@ -174,3 +174,45 @@ GROUP BY h.ville
 # The bucketed table holds every reservation row, so the answer equals the
 # plain per-client count.
 RESERVATIONS_PER_CLIENT_BUCKETED_SQL = RESERVATIONS_PER_CLIENT_SQL
+
+
+def hotel_occupancy(res: DataFrame) -> DataFrame:
+    """Reservations staying in each hotel on each night; a stay ends on the morning of ``date_fin``.
+
+    ``res`` has the dates as dates. Arrivals and departures are added up per hotel and day, and a running
+    sum over the days gives the number of guests. The work grows with the reservations and with the
+    nights in the result, not with the length of all stays.
+    """
+    stays = res.where("hotel_id IS NOT NULL AND date_debut < date_fin")
+    moves = F.array(
+        F.struct(F.col("date_debut").alias("day"), F.lit(1).alias("guests")),
+        F.struct(F.col("date_fin").alias("day"), F.lit(-1).alias("guests")),
+    )
+    days = stays.select("hotel_id", F.inline(moves)).groupBy("hotel_id", "day").agg(F.sum("guests").alias("change"))
+    # A hotel has at most one row for each day here.
+    in_order = Window.partitionBy("hotel_id").orderBy("day")
+    spells = days.select(
+        "hotel_id", "day", F.sum("change").over(in_order).alias("guests"), F.lead("day").over(in_order).alias("until")
+    ).where("guests > 0")
+    nights = F.explode(F.sequence("day", F.date_sub("until", 1)))
+    return spells.select("hotel_id", nights.alias("nuit"), F.col("guests").alias("nb_reservations"))
+
+
+def check_reservations(res: DataFrame, hotels: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each reservation with ``problems``, the names of its faulty columns in alphabetical order.
+
+    ``res`` has the dates as dates. A client or hotel is faulty when it is null or not listed, a date when it is null, an end
+    also when it lies before the start, and a price when it is null.
+    """
+    known_clients = clients.select("client_id", F.lit(True).alias("client_known")).distinct()
+    known_hotels = hotels.select("hotel_id", F.lit(True).alias("hotel_known")).distinct()
+    found = dimension_join(dimension_join(res, known_clients, "client_id", "left"), known_hotels, "hotel_id", "left")
+    faults = {
+        "client_id": F.col("client_known").isNull(),
+        "date_debut": F.col("date_debut").isNull(),
+        "date_fin": F.col("date_fin").isNull() | (F.col("date_fin") < F.col("date_debut")),
+        "hotel_id": F.col("hotel_known").isNull(),
+        "prix_total": F.col("prix_total").isNull(),
+    }
+    problems = F.array_compact(F.array(*(F.when(fault, F.lit(c)) for c, fault in faults.items())))
+    return found.select(*res.columns, problems.alias("problems"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
@@ -53,27 +53,27 @@ def cells_families(spark: SparkSession, table: str) -> list[str]:
 
 def cells_from_rows(
     df: DataFrame,
-    row_key: str,
+    row_key: str | Column,
     families: dict[str, Sequence[str]],
-    version: int = 1,
+    version: int | Column = 1,
 ) -> DataFrame:
     """One cell per non-NULL field of each record.
 
     ``families`` maps a family to the record fields stored in it; the row key
     is ``row_key`` as text. A NULL field makes no cell, an empty string does.
+    ``version`` is a number for all records or a column with one for each.
     """
-    parts = []
-    for family, fields in families.items():
-        long = df.select(
-            F.col(row_key).cast("string").alias("row_key"),
-            *[F.col(c).cast("string").alias(c) for c in fields],
-        ).unpivot("row_key", list(fields), "qualifier", "value")
-        parts.append(long.where(F.col("value").isNotNull()).withColumn("family", F.lit(family)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "row_key", "family", "qualifier", "value", F.lit(version).cast("bigint").alias("version")
+    fields = [
+        F.struct(F.lit(family).alias("family"), F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value"))
+        for family, names in families.items()
+        for c in names
+    ]
+    key = F.col(row_key) if isinstance(row_key, str) else row_key
+    number = version if isinstance(version, Column) else F.lit(version)
+    return (
+        df.select(key.cast("string").alias("row_key"), number.cast("bigint").alias("version"), F.inline(F.array(*fields)))
+        .where(F.col("value").isNotNull())
+        .select(*CELL_COLUMNS)
     )
 
 
@@ -185,3 +185,16 @@ FROM (
   UNION ALL SELECT client_id, 'telephone', telephone FROM guests
 ) t WHERE value IS NOT NULL
 """
+# The latest cells of all user records, by fields of both families.
+USER_RECORDS_LOAD_SQL = """
+SELECT row_key, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, qualifier ORDER BY version DESC, value DESC) AS rn
+  FROM (
+    SELECT 'user' || user_id AS row_key, version, qualifier, value,
+           CASE WHEN qualifier IN ('name', 'address', 'tel', 'email') THEN 'PersonalData' ELSE 'ProfessionalData' END
+             AS family
+    FROM (SELECT * REPLACE (CAST(salary AS VARCHAR) AS salary) FROM user_records)
+    UNPIVOT (value FOR qualifier IN (name, address, tel, email, company, salary, profession))
+  ) cells
+) t WHERE rn = 1
+"""

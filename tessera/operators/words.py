@@ -23,6 +23,7 @@ from tessera.functions.text import (
     trim_whitespace,
     whitespace_tokens,
 )
+from tessera.operators.joins import spread_join
 from tessera.session import materialize
 
 
@@ -42,6 +43,23 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
+def file_index(lines: DataFrame, counts_path: str, column: str = "value", file: str = "path") -> DataFrame:
+    """For each word the files that hold it: ``word, path, count, nb_files, weight``.
+
+    ``weight`` is the count times the natural logarithm of the number of files over ``nb_files``, so a
+    word of every file weighs 0. The counts per word and file are stored in the new folder ``counts_path``,
+    since they give both ``nb_files`` and the rows. Files without words count as files.
+    """
+    words = lines.select(F.col(file).alias("path"), F.explode(whitespace_tokens(column)).alias("word"))
+    counts = materialize(words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("count")), counts_path)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("nb_files"))
+    files = lines.select(F.count_distinct(file).alias("files"))
+    # A common word has a row for every file, too many for one task.
+    return spread_join(counts, spread, ["word"]).join(F.broadcast(files)).select(  # ``files`` is one row
+        "word", "path", "count", "nb_files", (F.col("count") * F.log(F.col("files") / F.col("nb_files"))).alias("weight")
+    )
+
+
 def word_count_clean(lines: DataFrame, column: str = "value") -> DataFrame:
     """Case-sensitive count of tokens made only of ASCII word characters.
 
@@ -134,6 +152,14 @@ _TOKENS = f"(SELECT unnest(regexp_extract_all(value, '[^{_WS[1:-1]}]+')) AS word
 
 WORD_PAIRS_SQL = f"SELECT word, 1::BIGINT AS count FROM {_TOKENS} t"
 WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM {_TOKENS} t GROUP BY word"
+TEXT_FILE_INDEX_SQL = f"""
+WITH counts AS (
+  SELECT word, path, count(*) AS count
+  FROM (SELECT path, unnest(regexp_extract_all(value, '[^{_WS[1:-1]}]+')) AS word FROM text_lines) t GROUP BY ALL
+), spread AS (SELECT word, count(*) AS nb_files FROM counts GROUP BY word)
+SELECT word, path, count, nb_files, count * ln((SELECT count(DISTINCT path) FROM text_lines) / nb_files) AS weight
+FROM counts JOIN spread USING (word)
+"""
 WORD_COUNT_CLEAN_SQL = """
 SELECT word, count(*) AS count FROM (
   SELECT unnest(regexp_extract_all(value, '[^ ",()*\\r\\n]+')) AS word FROM text_lines

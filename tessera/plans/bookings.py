@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
+from tessera.functions.text import parse_iso_date
 from tessera.operators import bookings as ops
 from tessera.plans import inputs
-from tessera.session import materialize, new_work_path, remove_work_path, run_concurrently, unique_name
+from tessera.session import materialize, new_work_path, remove_work_path, run_concurrently, store_apart, unique_name
 from tessera.sources import tables
 from tessera.sources.files import read_delimited
 
@@ -122,6 +123,28 @@ def reservations_per_client_bucketed(spark: SparkSession, root: str, buckets: in
 # ------------------------------------------------------------ loads
 
 
+def _dated_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """Each reservation once, with its dates as dates."""
+    res = inputs.reservations(spark, root).dropDuplicates(["reservation_id"])
+    return res.withColumns({c: parse_iso_date(c) for c in ("date_debut", "date_fin")})
+
+
+def hotel_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return ops.hotel_occupancy(_dated_reservations(spark, root))
+
+
+def reservation_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Type the reservations, drop copies, check them, and store good and faulty ones apart.
+
+    They go to the new folder ``store``: good ones to ``accepted=true``, faulty ones with their
+    problems to ``accepted=false``. Returns all of them.
+    """
+    res = materialize(_dated_reservations(spark, root), new_work_path(spark, "reservations"))
+    checked = ops.check_reservations(res, inputs.hotels(spark, root), inputs.guests(spark, root))
+    flagged = checked.withColumn("accepted", F.size("problems") == 0)
+    return store_apart(flagged, "accepted", store or new_work_path(spark, "intake")).drop("accepted")
+
+
 def load_table(spark: SparkSession, root: str) -> DataFrame:
     """Hotels appended to the empty plain hotels table, read back."""
     db = fresh_booking_database(spark)
@@ -363,3 +386,23 @@ SELECT reservation_id, client_id, hotel_id, {_DATE_SQL.format(c='date_debut')} A
        {_DATE_SQL.format(c='date_fin')} AS date_fin, prix_total
 FROM reservations
 """
+_DATED_SQL = f"""
+SELECT DISTINCT ON (reservation_id) reservation_id, client_id, hotel_id, {_DATE_SQL.format(c='date_debut')} AS date_debut,
+       {_DATE_SQL.format(c='date_fin')} AS date_fin, prix_total
+FROM reservations
+"""
+HOTEL_OCCUPANCY_SQL = f"""
+SELECT hotel_id, CAST(nuit AS DATE) AS nuit, count(*) AS nb_reservations
+FROM (SELECT hotel_id, unnest(range(date_debut, date_fin, INTERVAL 1 DAY)) AS nuit
+      FROM ({_DATED_SQL}) r WHERE hotel_id IS NOT NULL AND date_debut < date_fin) nights
+GROUP BY ALL
+"""
+RESERVATION_INTAKE_SQL = f"""
+SELECT *, list_filter([
+    CASE WHEN client_id IS NULL OR client_id NOT IN (SELECT client_id FROM guests) THEN 'client_id' END,
+    CASE WHEN date_debut IS NULL THEN 'date_debut' END,
+    CASE WHEN date_fin IS NULL OR date_fin < date_debut THEN 'date_fin' END,
+    CASE WHEN hotel_id IS NULL OR hotel_id NOT IN (SELECT hotel_id FROM hotels) THEN 'hotel_id' END,
+    CASE WHEN prix_total IS NULL THEN 'prix_total' END], lambda x: x IS NOT NULL) AS problems
+FROM ({_DATED_SQL}) r
+"""

@@ -16,6 +16,10 @@ from tessera.session import new_work_path, unique_name
 FAMILIES = ["personal", "professional"]
 SAMPLE_KEYS = ["u0000000001", "u0000000002", "u0000000003", "nobody"]
 GUEST_FIELDS = {"personal": ["nom", "email", "telephone"]}
+USER_FIELDS = {
+    "PersonalData": ["name", "address", "tel", "email"],
+    "ProfessionalData": ["company", "salary", "profession"],
+}
 
 
 def upsert_to_new_table(
@@ -87,3 +91,21 @@ def cells_create(spark: SparkSession, table: str, puts: DataFrame, families: lis
     return spark.table(table).agg(F.count_distinct("row_key").alias("row_count")).select(
         declared.alias("families"), "row_count"
     )
+
+
+def user_records_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Declare the table of users, load the folder's ``user_records`` into it as cells and read it back.
+
+    ``table`` is replaced whole if it exists; by default it is ``user`` in a new database.
+    """
+    if table is None:
+        database = unique_name("users")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{new_work_path(spark, database)}'")
+        table = f"{database}.user"
+    records = inputs.read_table(spark, root, "user_records")
+    key = F.concat(F.lit("user"), F.col("user_id").cast("string"))
+    puts = ops.cells_from_rows(records, key, USER_FIELDS, F.col("version"))
+    merged, _rejected = ops.cells_upsert(spark.createDataFrame([], ops.CELL_SCHEMA), puts, USER_FIELDS)
+    ops.cells_create(spark, table, list(USER_FIELDS))
+    merged.write.insertInto(table)
+    return spark.table(table)

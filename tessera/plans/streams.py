@@ -19,6 +19,11 @@ TEXT_TOPIC = "text-in"
 CHANGELOG_TOPIC = "word-counts"
 
 
+def stream_path(root: str) -> str:
+    """The folder's stream records as a pattern, which a stream accepts for a single file too."""
+    return f"{root.rstrip('/')}/{{stream_records.parquet}}"
+
+
 def record_stream(
     spark: SparkSession, root: str, topic: str = TEXT_TOPIC, options: dict[str, str] | None = None
 ) -> DataFrame:
@@ -31,8 +36,7 @@ def record_stream(
         spark,
         topic,
         format="parquet",
-        # Braces make the path a pattern, which a stream accepts for a single file too.
-        path=f"{root.rstrip('/')}/{{stream_records.parquet}}",
+        path=stream_path(root),
         schema=schema,
         options=options,
     )
@@ -86,6 +90,18 @@ def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     return log.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
 
 
+def stream_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The latest record of every topic and key.
+
+    The table and its progress are kept in the folder ``store``; a later run with the same folder reads new records only.
+    """
+    store = store or new_work_path(spark, "latest")
+    schema = inputs.stream_records(spark, root).schema
+    records = spark.readStream.schema(schema).parquet(stream_path(root))
+    rec.stream_latest(records, f"{store}/_checkpoint", f"{store}/records")
+    return rec.latest_records(spark, f"{store}/records")
+
+
 def stream_publish(spark: SparkSession, root: str, topic: str = "lines-out") -> DataFrame:
     """Text lines published as ``(path, value)`` records to a new topic,
     read back from the topic."""
@@ -99,3 +115,7 @@ STREAM_CONSUME_SQL = """
 SELECT key, value, topic, "partition", "offset" FROM stream_records WHERE topic = 'text-in'
 """
 STREAM_PUBLISH_SQL = "SELECT path AS key, value FROM text_lines"
+STREAM_LATEST_SQL = """
+SELECT topic, key, value, "partition", "offset", "timestamp" FROM stream_records WHERE key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1
+"""

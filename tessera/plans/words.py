@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import words as ops
 from tessera.plans import inputs
-from tessera.session import new_work_path
+from tessera.session import new_work_path, unique_name
 from tessera.sources.files import read_lines
 
 TEXT_TOPIC = "text-in"
@@ -28,6 +28,18 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return ops.word_count(inputs.text_lines(spark, root))
 
 
+def text_file_index(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The words of all text files with the files that hold them, stored as the new table ``table``.
+
+    The table is sorted by word, so looking up a few words reads few row groups.
+    """
+    table = table or unique_name("text_file_index")
+    index = ops.file_index(inputs.text_lines(spark, root), new_work_path(spark, "word_files"))
+    ordered = index.repartitionByRange("word", "path").sortWithinPartitions("word", "path")
+    ordered.write.option("path", new_work_path(spark, "text_file_index")).saveAsTable(table)
+    return spark.table(table)
+
+
 def word_count_clean(spark: SparkSession, root: str) -> DataFrame:
     return ops.word_count_clean(inputs.text_lines(spark, root))
 

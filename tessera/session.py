@@ -99,6 +99,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def store_apart(df: DataFrame, flag: str, path: str) -> DataFrame:
+    """Like :func:`materialize`, with the rows of each value of column ``flag`` in a folder of their own."""
+    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    # The schema is given, since a table without rows has no file that holds it.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def remove_work_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created under the shared work folder."""
     jvm = spark.sparkContext._jvm

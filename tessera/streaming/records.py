@@ -140,6 +140,7 @@ def stream_resume(
 
 
 CHANGELOG_SCHEMA = "key string, value string, batch_id bigint"
+LATEST_SCHEMA = "topic string, key string, value string, partition int, offset bigint, timestamp timestamp"
 
 
 def latest_changelog(spark: SparkSession, path: str, topic: str) -> DataFrame:
@@ -152,6 +153,40 @@ def latest_changelog(spark: SparkSession, path: str, topic: str) -> DataFrame:
     return log.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
+def newest(records: DataFrame) -> DataFrame:
+    """The latest record of each topic and key: the greatest timestamp, then offset, then partition.
+
+    Records without a key are left out. A null value counts like any other.
+    """
+    latest = F.max(F.struct("timestamp", "offset", "partition", "value"))
+    return (
+        records.where("key IS NOT NULL")
+        .groupBy("topic", "key")
+        .agg(latest.alias("latest"))
+        .select("topic", "key", "latest.value", "latest.partition", "latest.offset", "latest.timestamp")
+    )
+
+
+def stream_latest(records: DataFrame, checkpoint: str, path: str) -> None:
+    """Bring the table of latest records in folder ``path`` up to date with what has arrived, then stop.
+
+    Each micro-batch adds its own latest records, in a folder that a repeated batch overwrites.
+    :func:`latest_records` reads the table. The latest of latest records does not depend on how they were
+    split or ordered, so no state is kept besides the source's progress in ``checkpoint``.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        newest(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    run_to_end(writer.foreachBatch(add).start())
+
+
+def latest_records(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`stream_latest` keeps in ``path``."""
+    return newest(spark.read.schema(LATEST_SCHEMA).parquet(path))
+
+
 def stream_publish(
     df: DataFrame,
     topic: str,

@@ -5,6 +5,7 @@ Streams read folders of Parquet record files, which stand in for a topic."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -115,3 +116,22 @@ def test_publish_batch_and_stream(spark, scratch):
                                checkpoint=os.path.join(scratch, "cp-echo"))
     rec.run_to_end(query)
     assert rec.read_topic(spark, scratch, "echo").count() == 4
+
+
+def test_latest_records_survive_restarts_late_and_repeated_records(spark, scratch):
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    day = [dt.datetime(2025, 3, d) for d in range(1, 5)]
+    first = [("k", "new", "t", 0, 5, day[2]), ("k", "other topic", "u", 0, 1, day[0]), (None, "no key", "t", 0, 2, day[3])]
+    second = [("k", "late", "t", 1, 9, day[1]), ("k", "new", "t", 0, 5, day[2]), ("j", "x", "t", 0, 7, day[0]), ("j", None, "t", 1, 8, day[0])]
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        rec.stream_latest(stream, f"{scratch}/checkpoint", f"{scratch}/latest")
+        return rows(rec.latest_records(spark, f"{scratch}/latest"), "topic", "key", "value", "offset")
+
+    for records in (first, second):
+        spark.createDataFrame(records, schema).repartition(2).write.mode("append").parquet(f"{scratch}/in")
+        got = run()
+    assert got == [("t", "j", None, 8), ("t", "k", "new", 5), ("u", "k", "other topic", 1)]
+    batches = os.listdir(f"{scratch}/latest")
+    assert run() == got and os.listdir(f"{scratch}/latest") == batches
