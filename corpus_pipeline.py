@@ -1,8 +1,8 @@
 """A training corpus from raw documents, in five stages.
 
-Toxic documents go, one document of each group of near-duplicates stays, secrets that look live are
-hidden, sources are mixed to their target weights, and the result is packed into token sequences. Each stage's
-result is stored before the next one reads it.
+Toxic documents go, one document of each group of near-duplicates stays (those that share 80 % of their
+five-word shingles), secrets that look live are hidden, sources are mixed to their target weights, and the
+result is packed into token sequences. Each stage's result is stored before the next one reads it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return near_text.drop_near_duplicates(docs)
+    return near_text.drop_near_duplicates(docs, similarity=80, width=5)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Near-duplicate texts: documents that share most of their word shingles.
 
-Two documents are linked when their sets of three-word shingles have a similarity
-(intersection by union) of at least 0.85. All such pairs are found but for a chance of
-under one in a million for each:
+Two documents are linked when their sets of word shingles have at least a given similarity
+(intersection by union); by default shingles have three words and the similarity is 0.85. All such pairs are found
+but for a chance of under one in a million for each:
 
 1. Every distinct set gets a MinHash signature of 64 values of 16 bits. Two values agree with a
-   probability equal to the similarity, so linked sets differ in at most ``MOST_ERRORS`` of 64.
-2. Multi-index Hamming join: the signature is cut into 13 chunks. By the pigeonhole principle two
-   signatures with up to 25 errors have a chunk with at most one, and every chunk is indexed once
-   without each of its values, so such a pair meets under some key. Sets that meet and are
+   probability equal to the similarity, which bounds the errors, the values in which linked sets differ: 25 for 0.85.
+2. Multi-index Hamming join: the signature is cut into one chunk for every two errors, and one more. By the
+   pigeonhole principle two signatures within the bound have a chunk with at most one error, and every chunk is indexed
+   once without each of its values, so such a pair meets under some key. Sets that meet and are
    near enough form families.
 3. Within a family, shingles are compared in full.
 
@@ -24,6 +24,7 @@ has no other, its id is null.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +40,8 @@ from tessera.session import materialize, new_work_path
 
 SIMILARITY = 85
 WIDTH = 3
-MOST_ERRORS = 25
-CHUNKS = 13
+# The chance that a linked pair has more errors than the bound allows.
+_MISSED = 1e-6
 # Sets of one key, and shingles of one family, in a block.
 KEY_BLOCK = 1024
 FAMILY_BLOCK = 2_000_000
@@ -50,6 +51,15 @@ _SET_COST = 500
 _TEXT_BYTES = 1 << 22
 
 
+def most_errors(similarity: int) -> int:
+    """How many values of their signatures two linked sets differ in at most, but for a chance of ``_MISSED``."""
+    same, errors, rest = similarity / 100, -1, 1.0
+    while rest > _MISSED:
+        errors += 1
+        rest -= math.comb(POSITIONS, errors) * (1 - same) ** errors * same ** (POSITIONS - errors)
+    return errors
+
+
 def _portions(texts: pa.Array) -> Iterator[slice]:
     """Runs of texts of about ``_TEXT_BYTES`` each; a longer text is a run of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -81,9 +91,9 @@ def _signed(binary: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(binary.to_pylist()), dtype=np.uint16).reshape(-1, POSITIONS)
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], errors: int) -> Iterator[pa.RecordBatch]:
     """The keys of each signature: every chunk without each of its values."""
-    chunks = np.array_split(np.arange(POSITIONS), CHUNKS)
+    chunks = np.array_split(np.arange(POSITIONS), errors // 2 + 1)
     rng = np.random.default_rng(1)
     factors = rng.integers(0, 2**64, (POSITIONS, POSITIONS), dtype=np.uint64) | np.uint64(1)
     used = np.zeros((POSITIONS, POSITIONS), dtype=np.uint64)
@@ -120,7 +130,7 @@ class _Forest:
             self.root[self.root == max(x, y)] = min(x, y)
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _close(batches: Iterator[pa.RecordBatch], errors: int) -> Iterator[pa.RecordBatch]:
     """Joins signatures of one key that differ in few values. Rows come sorted by key."""
     rest: pa.Table | None = None
 
@@ -134,7 +144,7 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = place[end - place > lag]
         while len(left):
             for part in np.array_split(left, len(left) // 65536 + 1):
-                near = (signed[part] != signed[part + lag]).sum(axis=1) <= MOST_ERRORS
+                near = (signed[part] != signed[part + lag]).sum(axis=1) <= errors
                 a = part[near]
                 for x in a[forest.root[a] != forest.root[a + lag]]:
                     if forest.root[x] != forest.root[x + lag]:
@@ -163,6 +173,8 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(width: int, similarity: int):
+    most = most_errors(similarity)
+
     def links(family: pa.Table) -> pa.Table:
         """Joins the sets of a family, or of two blocks of it, whose similarity is high enough."""
         first = np.unique(family["node"].to_numpy(), return_index=True)[1]
@@ -177,7 +189,7 @@ def _compare(width: int, similarity: int):
             others = others[(forest.root[others] != forest.root[x]) & ((side[others] != side[x]) | ~side.any())]
             errors = (signed[others] != signed[x]).sum(axis=1)
             # The nearest first: most of the others are then joined already.
-            for y in others[np.argsort(errors, kind="stable")][: (errors <= MOST_ERRORS).sum()]:
+            for y in others[np.argsort(errors, kind="stable")][: (errors <= most).sum()]:
                 if forest.root[x] != forest.root[y] and 100 * min(sizes[x], sizes[y]) >= similarity * max(sizes[x], sizes[y]):
                     small, large = (x, y) if sizes[x] < sizes[y] else (y, x)
                     at = np.searchsorted(sets[large], sets[small])
@@ -232,7 +244,8 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, width: int =
         new_work_path(spark, "distinct-sets"),
     )
 
-    keys = sets.select("node", "signature").mapInArrow(_index, "node long, keys array<long>").select(
+    errors = most_errors(similarity)
+    keys = sets.select("node", "signature").mapInArrow(lambda batches: _index(batches, errors), "node long, keys array<long>").select(
         "node", F.explode("keys").alias("key")
     )
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -242,7 +255,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, width: int =
         .repartition("key", "i", "j")
         .sortWithinPartitions("key", "i", "j")
         .select("key", "i", "j", "node", "signature")
-        .mapInArrow(_close, "a long, b long")
+        .mapInArrow(lambda batches: _close(batches, errors), "a long, b long")
     )
     families = components(close)
 
@@ -274,12 +287,12 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, width: int =
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, width: int = WIDTH) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id.
 
     Texts without words all stay.
     """
-    found = near_duplicates(docs)
+    found = near_duplicates(docs, similarity, width)
     kept = found.where("kept")
     chosen = (
         kept.where("group IS NOT NULL")
