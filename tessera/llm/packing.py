@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from tessera.session import new_work_path
 WINDOW = 2048
 END = 1
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# ``tiktoken`` overflows its stack on white-space runs of about a million characters.
+_LONG_GAP = 100_000
+_HAS_LONG_GAP = re.compile(rf"(?<!\s)\s{{{_LONG_GAP}}}")
 # Documents turned into ids between two output batches.
 _BATCH = 256
 
@@ -38,13 +43,15 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def load_encoder(tokenizer_file: str):
+def load_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
     """An encoder for a byte-level BPE vocabulary in the JSON format of ``tokenizers``.
 
     ``tiktoken`` gives the same ids several times faster, since ids in such a vocabulary
-    follow the order of the merges. Special tokens' strings in a text are ordinary text.
+    follow the order of the merges. Texts with a very long white-space run, which it cannot
+    split, are left to ``tokenizers``. Special tokens' strings in a text are ordinary text.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(tokenizer_file, encoding="utf-8") as f:
         model = json.load(f)["model"]
@@ -55,7 +62,20 @@ def load_encoder(tokenizer_file: str):
     specials = [t for t in ranks if t.startswith(b"<|") and t.endswith(b"|>")]
     for t in specials:
         del ranks[t]
-    return tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def thorough() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= _LONG_GAP and _HAS_LONG_GAP.search(text):
+            return thorough().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def _tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -63,14 +83,12 @@ def _tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     out = docs.select("doc_id").schema.add("part", "integer").add("before", "long").add("n_tokens", "long").add("ids", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer_file)
+        encoded = load_encoder(tokenizer_file)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 piece = batch.slice(at, _BATCH)
-                ids = [
-                    np.array([*encoder.encode_ordinary(t or ""), END], dtype="<u4") for t in piece.column(1).to_pylist()
-                ]
+                ids = [np.array([*encoded(t or ""), END], dtype="<u4") for t in piece.column(1).to_pylist()]
                 n = np.array([len(x) for x in ids], dtype=np.int64)
                 ends = before + np.cumsum(n)
                 before = int(ends[-1])
