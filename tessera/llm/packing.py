@@ -48,32 +48,33 @@ def load_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
 
     ``tiktoken`` gives the same ids several times faster, since ids in such a vocabulary
     follow the order of the merges. Texts with a very long white-space run, which it cannot
-    split, are left to ``tokenizers``. Special tokens' strings in a text are ordinary text.
+    split, are left to ``tokenizers``. So are texts that hold an added token whose
+    surroundings matter. Other added tokens, such as ``<|endoftext|>``, get their own id.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     with open(tokenizer_file, encoding="utf-8") as f:
-        model = json.load(f)["model"]
+        file = json.load(f)
+    model, added = file["model"], file.get("added_tokens") or []
     alphabet = _byte_alphabet()
     ranks = {
         bytes(alphabet[c] for c in token): i for token, i in model["vocab"].items() if all(c in alphabet for c in token)
     }
-    specials = [t for t in ranks if t.startswith(b"<|") and t.endswith(b"|>")]
-    for t in specials:
-        del ranks[t]
-    fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for token in added:
+        ranks.pop(token["content"].encode(), None)
+    particular = [t["content"] for t in added if t["single_word"] or t["lstrip"] or t["rstrip"]]
+    specials = {t["content"]: t["id"] for t in added}
+    fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
 
     @cache
     def thorough() -> Tokenizer:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_file(tokenizer_file)
 
     def encode(text: str) -> list[int]:
-        if len(text) >= _LONG_GAP and _HAS_LONG_GAP.search(text):
+        if (len(text) >= _LONG_GAP and _HAS_LONG_GAP.search(text)) or any(t in text for t in particular):
             return thorough().encode(text, add_special_tokens=False).ids
-        return fast.encode_ordinary(text)
+        return fast.encode(text, allowed_special="all")
 
     return encode
 
