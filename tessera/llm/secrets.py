@@ -28,18 +28,31 @@ FIXED = (
     SpanRule("access", r"AKIA[A-Z0-9]{16,}+", needs="AKIA"),
     SpanRule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+"),
 )
+# A private key reaches to its END line, whatever its lines are wrapped in. Without one it
+# is what follows of header lines and key characters. Line breaks may be escaped.
+_BREAK = r"(?:\s|\\++[nr])"
+_PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+(?:[A-Za-z0-9+/=]|{_BREAK})*+)"
+)
 # Private key blocks and the tokens of code hosts, chat and payment services, and JSON web tokens.
 SERVICE = SpanRule(
     "service",
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{0,8192}+"
-    r"|\b(?:gh[pousr]_[A-Za-z0-9]{36,255}+|xox[abeoprs]-[A-Za-z0-9-]{10,255}+|[rs]k_live_[A-Za-z0-9]{16,255}+"
+    _PRIVATE_KEY + r"|\b(?:gh[pousr]_[A-Za-z0-9]{36,255}+|xox[abeoprs]-[A-Za-z0-9-]{10,255}+|[rs]k_live_[A-Za-z0-9]{16,255}+"
     r"|eyJ[A-Za-z0-9_-]{10,8192}+\.eyJ[A-Za-z0-9_-]{10,8192}+\.[A-Za-z0-9_-]{10,1024}+)",
 )
 
 
 def _credential(span: Column) -> Column:
-    """The secret itself, without the name it is assigned to."""
-    return F.when(span["kind"] == "assign", F.regexp_extract(span["value"], _ASSIGN, 2)).otherwise(span["value"])
+    """The secret itself, without the name it is assigned to or the lines around a key."""
+    value = span["value"]
+    key = F.regexp_replace(value, rf"-----[A-Z ]++-----|{_BREAK}|[^A-Za-z0-9+/=]", "")
+    return (
+        F.when(span["kind"] == "assign", F.regexp_extract(value, _ASSIGN, 2))
+        .when(F.startswith(value, F.lit("-----BEGIN ")), key)
+        .otherwise(value)
+    )
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", many_owners: int = MANY_OWNERS) -> DataFrame:
@@ -95,7 +108,12 @@ def hide_secrets(docs: DataFrame) -> DataFrame:
         name = F.when(span["kind"] == "assign", F.regexp_extract(span["value"], _ASSIGN, 1)).otherwise("")
         return F.replace(text, span["value"], F.concat(name, F.lit(HIDDEN)))
 
-    changed = joined.withColumn("clean", F.when(F.col("live").isNotNull(), F.aggregate("live", F.col("doc.text"), hidden_in)))
+    # The longest first: a secret is no longer found once a shorter one within it is hidden.
+    longest = F.transform(
+        F.array_sort(F.transform("live", lambda s: F.struct((-F.length(s["value"])).alias("order"), s.alias("span")))),
+        lambda x: x["span"],
+    )
+    changed = joined.withColumn("clean", F.when(F.col("live").isNotNull(), F.aggregate(longest, F.col("doc.text"), hidden_in)))
     values = {
         "text": F.coalesce("clean", "doc.text"),
         "n_chars": F.length("clean").cast("bigint"),
