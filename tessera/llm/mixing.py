@@ -57,7 +57,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         ).alias("level"),
     )
     fits = F.col("level") * F.col("weight") <= F.col("most")
-    common = F.coalesce(F.min(F.when(fits, F.struct(F.col("most") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"], F.lit(0.0))
+    # From the first source that fits on, levels only fall.
+    common = F.coalesce(F.max(F.when(fits, F.col("level"))).over(everything), F.lit(0.0))
     return levels.select(
         "source", "source_size", F.least(common * F.col("weight"), F.col("most").cast("double")).alias("target")
     )
