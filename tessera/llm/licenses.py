@@ -3,11 +3,15 @@
 Two searches, whose labels are joined:
 
 * fixed phrases ("MIT License" and the like), whose words must follow each other;
-* an exact set-similarity join with notice templates: a line matches a template when it holds at least
-  ``CONTAINMENT`` of the template's distinct words. All words of the templates are put in one
-  order, the rarest in the corpus first. A line that matches must share one of the few rarest words of the
+* an exact set-similarity join with notice templates: a passage matches a template when it holds at least
+  ``CONTAINMENT`` of the template's distinct words and all words that name the license. All words of
+  the templates are put in one
+  order, the rarest in the corpus first. A passage that matches must share one of the few rarest words of the
   template (prefix filter), hold enough words (length filter), and leave enough words after
-  the first shared one (positional filter). Only the lines that pass are compared in full.
+  the first shared one (positional filter). Only the passages that pass are compared in full.
+
+Notices are often wrapped. A text is therefore cut into pieces of whole lines, each longer than any
+template, and a passage is a piece with the next one, so that every notice lies in one passage.
 
 Null text counts as empty and has no labels. Every row gives one row, repeated rows included.
 """
@@ -33,18 +37,19 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# The customary wording of common notices.
-TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2.0", "you may not use this file except in compliance with the License"),
-    ("mit", "Released under the MIT License"),
+# The customary wording of common notices, with the words that tell a license from others of
+# like wording.
+TEMPLATES: list[tuple[str, ...]] = [
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    ("apache-2.0", "you may not use this file except in compliance with the License", "apache"),
+    ("mit", "Released under the MIT License", "mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu general public 3"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general public"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
+    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution 4"),
+    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4"),
     ("all-rights-reserved", "All rights reserved"),
 ]
 
@@ -89,19 +94,28 @@ def _template_words(text: str) -> list[str]:
     return list(dict.fromkeys(re.findall(r"[0-9a-z]+", text.lower())))
 
 
-def license_labels(docs: DataFrame, templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
+def license_labels(docs: DataFrame, templates: list[tuple[str, ...]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
     """One row per document with its words, phrases, labels and score.
 
-    ``templates`` are pairs of a label and a text; the score is the highest share of a template found.
+    ``templates`` are a label, a text and, if any, the words that no match may lack; the score is
+    the highest share of a template found.
     """
     spark = docs.sparkSession
-    wanted = [(label, _template_words(text)) for label, text in (TEMPLATES if templates is None else templates)]
-    need = [math.ceil(containment * len(w) - 1e-9) for _, w in wanted]
-    vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, ws in wanted for w in ws}))).cast("array<string>")
+    templates = TEMPLATES if templates is None else templates
+    wanted = [(label, _template_words(text), _template_words(" ".join(names))) for label, text, *names in templates]
+    need = [math.ceil(containment * len(w) - 1e-9) for _, w, _ in wanted]
+    vocabulary = F.array(*(F.lit(w) for w in _all_words(wanted))).cast("array<string>")
+    # Half as long again as the longest template leaves room for what starts each line of a comment.
+    least = max((len(text) for _, text, *_ in templates), default=1) * 3 // 2
 
     body = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
-    lines = F.transform(
-        F.split(F.lower("body"), "\n"), lambda line: F.array_intersect(F.split(line, f"[^{_WORD}]+"), vocabulary)
+    pieces = F.transform(
+        F.regexp_extract_all(F.lower("body"), F.lit(rf"(?s).{{{least}}}[^\n]*+\n?|.+"), F.lit(0)),
+        lambda piece: F.array_intersect(F.split(piece, f"[^{_WORD}]+"), vocabulary),
+    )
+    none = F.array().cast("array<string>")
+    passages = let(
+        pieces, lambda ps: F.transform(ps, lambda p, i: F.array_union(p, F.coalesce(F.get(ps, i + 1), none)))
     )
     rows = materialize(
         body.select(
@@ -110,16 +124,16 @@ def license_labels(docs: DataFrame, templates: list[tuple[str, str]] | None = No
             _words_in(F.col("body")).alias("n_words"),
             _phrases(F.col("body")).alias("base"),
             # Length filter: no template is satisfied by fewer words.
-            F.filter(lines, lambda words: F.size(words) >= min(need, default=1)).alias("lines"),
+            F.filter(passages, lambda words: F.size(words) >= min(need, default=1)).alias("passages"),
         ),
-        new_work_path(spark, "license-lines"),
+        new_work_path(spark, "license-passages"),
     )
-    matches = _matching_lines(rows, wanted, need)
+    matches = _matching_passages(rows, wanted, need)
     of_row = matches.groupBy("row").agg(
         F.collect_set("label").alias("found"), F.max("share").alias("share")  # one label for each template at most
     )
     base = F.col("base.labels")
-    return rows.drop("lines").join(of_row, "row", "left").select(
+    return rows.drop("passages").join(of_row, "row", "left").select(
         "doc_id",
         "n_words",
         F.col("base.n").alias("n_base"),
@@ -131,32 +145,36 @@ def license_labels(docs: DataFrame, templates: list[tuple[str, str]] | None = No
     )
 
 
-def _matching_lines(rows: DataFrame, wanted: list[tuple[str, list[str]]], need: list[int]) -> DataFrame:
-    """``row, label, share`` for each line and template that match."""
+def _all_words(wanted: list[tuple[str, list[str], list[str]]]) -> list[str]:
+    return sorted({w for _, words, names in wanted for w in (*words, *names)})
+
+
+def _matching_passages(rows: DataFrame, wanted: list[tuple[str, list[str], list[str]]], need: list[int]) -> DataFrame:
+    """``row, label, share`` for each passage and template that match."""
     spark = rows.sparkSession
-    lines = rows.where(F.size("lines") > 0).select("row", F.posexplode("lines").alias("line", "words"))
+    passages = rows.where(F.size("passages") > 0).select("row", F.explode("passages").alias("words"))
     # One count for each word of the templates.
-    counts = dict(lines.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    order = sorted({w for _, ws in wanted for w in ws}, key=lambda w: (counts.get(w, 0), w))
+    counts = dict(passages.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    order = sorted(_all_words(wanted), key=lambda w: (counts.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
     prefixes = [
-        (t, label, len(words), need[t], rank[w], i, sorted(rank[x] for x in words))
-        for t, (label, words) in enumerate(wanted)
+        (t, label, len(words), need[t], rank[w], i, sorted(rank[x] for x in words), [rank[x] for x in names])
+        for t, (label, words, names) in enumerate(wanted)
         for i, w in enumerate(sorted(words, key=rank.get)[: len(words) - need[t] + 1])
     ]
     index = spark.createDataFrame(
-        prefixes, "template int, label string, size int, need int, word int, at int, words array<int>"
+        prefixes, "template int, label string, size int, need int, word int, at int, words array<int>, names array<int>"
     )
     ordered = F.array(*(F.lit(w) for w in order)).cast("array<string>")
-    ranked = lines.select(
+    ranked = passages.select(
         "row",
-        "line",
         F.array_sort(F.transform("words", lambda w: (F.array_position(ordered, w) - 1).cast("int"))).alias("held"),
     )
-    tokens = ranked.select("row", "line", "held", F.posexplode("held").alias("held_at", "word"))
+    tokens = ranked.select("row", "held", F.posexplode("held").alias("held_at", "word"))
     met = (
         tokens.join(F.broadcast(index), "word")  # a few rows for each template
         .where(F.least(F.col("size") - F.col("at"), F.size("held") - F.col("held_at")) >= F.col("need"))
     )
     share = F.size(F.array_intersect("held", "words"))
-    return met.where(share >= F.col("need")).select("row", "label", (share / F.col("size")).alias("share"))
+    named = F.size(F.array_except("names", "held")) == 0
+    return met.where((share >= F.col("need")) & named).select("row", "label", (share / F.col("size")).alias("share"))
