@@ -30,7 +30,10 @@ CONTEXT = 40
 # Words near a span that make it likelier (first) or less likely (second).
 CONTEXT_WORDS = {
     "card_number": ("card|visa|mastercard|amex|credit|debit|carte|karte|tarjeta", "order|serial|isbn|tracking"),
-    "phone_number": ("phone|tel|call|mobile|fax|whatsapp", "version|order|serial|isbn"),
+    "phone_number": (
+        "phone|telephone|tel|call|mobile|fax|whatsapp|telefon|handy|mobil|téléphone|tél|teléfono|móvil",
+        "version|order|serial|isbn",
+    ),
     "iban": ("iban|bank|account|konto|compte|cuenta", "serial|part|model"),
 }
 # A checksum, or the leading plus of an international number, is evidence of its own.
