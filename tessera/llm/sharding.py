@@ -2,7 +2,8 @@
 
 Balanced label propagation: documents with equal texts are linked, and rounds of
 Spark joins move them towards the shard that already holds most of their group, as far
-as quotas allow. Two shards may always exchange equal numbers; beyond that a shard
+as quotas allow. Groups that are still cut then, as when all shards are full from the start, are
+laid end to end over the places they hold. Two shards may always exchange equal numbers; beyond that a shard
 accepts as many as it has room for. Shard sizes therefore never leave the balance,
 at most one row apart, while ever fewer links are cut. Documents without an equal
 are dealt last and fill the shards up.
@@ -67,6 +68,33 @@ def _quotas(demand: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[i
     return allowed
 
 
+def _lay_end_to_end(tally: DataFrame, targets: list[int]) -> DataFrame:
+    """Places the groups that are cut but fit in one shard anew, so that each border cuts one at most."""
+    spark = tally.sparkSession
+    group = Window.partitionBy("grp")
+    marked = tally.select(
+        "*", F.sum("n").over(group).alias("m"), F.count(F.lit(1)).over(group).alias("parts")
+    ).withColumn("again", (F.col("parts") > 1) & (F.col("m") <= max(targets)))
+    marked = materialize(marked, new_work_path(spark, "shard-cuts"))
+    cut = marked.where("again").select("grp", "m").distinct()
+    if cut.isEmpty():
+        return tally
+    stay = marked.where("NOT again").select("grp", "shard", "n")
+    loads = dict(stay.groupBy("shard").agg(F.sum("n")).collect())
+    room = {s: n - loads.get(s, 0) for s, n in enumerate(targets)}
+    bucket = F.pmod(F.xxhash64("grp"), F.lit(default_buckets(cut)))
+    placed = running_sums(cut, [], bucket, [F.col("grp")], F.col("m"), "at")
+    parts, start = [], 0
+    # The emptiest shards first, which leaves the fewest borders.
+    for s in sorted(room, key=lambda s: (-room[s], s)):
+        end = start + room[s]
+        held = F.least(F.col("at") + F.col("m"), F.lit(end)) - F.greatest(F.col("at"), F.lit(start))
+        parts.append(F.struct(F.lit(s).alias("shard"), held.cast("bigint").alias("n")))
+        start = end
+    laid = placed.select("grp", F.inline(F.array(*parts))).where("n > 0")
+    return materialize(stay.unionByName(laid), new_work_path(spark, "shard-tally"))
+
+
 def propagate(tally: DataFrame, targets: list[int], max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, list[int]]:
     """Moves the rows of each group together; returns the new tally and the shards' loads.
 
@@ -123,6 +151,7 @@ def propagate(tally: DataFrame, targets: list[int], max_rounds: int = MAX_ROUNDS
             .agg(F.sum("n").alias("n")),
             new_work_path(spark, "shard-tally"),
         )
+    tally = _lay_end_to_end(tally, targets)
     loads = dict(tally.groupBy("shard").agg(F.sum("n")).collect())
     return tally, [loads.get(s, 0) for s in range(shards)]
 
