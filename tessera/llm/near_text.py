@@ -12,9 +12,10 @@ but for a chance of under one in a million for each:
    near enough form families.
 3. Within a family, shingles are compared in full.
 
-Large keys and families are cut into blocks, and each pair of blocks is a task of its own, so no group
-has to fit into one task. Tasks return a spanning forest of what they link, never all pairs. Equal sets are
-compared once.
+Large keys and families are cut into blocks, so no group has to fit into one task. Every block also gets the
+group's first set. Only sets that their block does not connect with it are compared with the other blocks, so a
+group of near copies costs in proportion to its size. Tasks return the trees they link, never all pairs. Equal
+sets are compared once.
 
 Texts without words have no shingles and are linked with nothing. A document of one or two words has one
 shingle, the whole. Every row gives one row. Documents with a null id are linked like others; if a group
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ WIDTH = 3
 _MISSED = 1e-6
 # Sets of one key, and shingles of one family, in a block.
 KEY_BLOCK = 1024
-FAMILY_BLOCK = 2_000_000
+FAMILY_BLOCK = 500_000
 # What a set costs in a family besides its shingles, in shingles.
 _SET_COST = 500
 # Bytes of text turned into shingles at once.
@@ -118,99 +119,129 @@ def _index(batches: Iterator[pa.RecordBatch], errors: int) -> Iterator[pa.Record
             )
 
 
-class _Forest:
-    """Joined sets of positions, each named by its smallest."""
+def _merge(tree: np.ndarray, x: int, y: int) -> None:
+    """Joins the trees of rows ``x`` and ``y``; a tree is named by its smallest node."""
+    low, high = sorted((tree[x], tree[y]))
+    tree[tree == high] = low
 
-    def __init__(self, n: int):
-        self.root = np.arange(n)
 
-    def join(self, a: int, b: int) -> None:
-        x, y = self.root[a], self.root[b]
-        if x != y:
-            self.root[self.root == max(x, y)] = min(x, y)
+def _trees(rows: pa.Table, tree: np.ndarray) -> pa.Table:
+    """The tree that each root of ``rows`` is now part of: those that changed, and all of groups cut into blocks."""
+    wanted = (tree != rows["root"].to_numpy()) | (rows["n_blocks"].to_numpy() > 1)
+    return pa.table({"a": rows["root"], "b": pa.array(tree)} | {c: rows[c] for c in ("group", "n_blocks", "lead")}).filter(pa.array(wanted))
+
+
+_TREE_TYPE = "a long, b long, group long, n_blocks int, lead long"
 
 
 def _close(batches: Iterator[pa.RecordBatch], errors: int) -> Iterator[pa.RecordBatch]:
-    """Joins signatures of one key that differ in few values. Rows come sorted by key."""
+    """Joins signatures of one group that differ in few values. Rows come sorted by ``group, i, j, node``."""
     rest: pa.Table | None = None
-
-    def joined(rows: pa.Table) -> pa.RecordBatch:
-        group = np.cumsum(np.append(0, np.any([np.diff(rows[c].to_numpy()) != 0 for c in ("key", "i", "j")], axis=0)))
-        end = np.searchsorted(group, group, side="right")
-        signed, node = _signed(rows["signature"].combine_chunks()), rows["node"].to_numpy()
-        place = np.arange(len(node))
-        forest = _Forest(len(node))
-        edges, lag = [], 1
-        left = place[end - place > lag]
+    borders = ("group", "i", "j")
+
+    def joined(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        change = np.any([np.diff(rows[c].to_numpy()) != 0 for c in borders], axis=0)
+        begins = np.append(0, np.nonzero(change)[0] + 1)
+        sizes = np.diff(np.append(begins, len(rows)))
+        start, end = np.repeat(begins, sizes), np.repeat(begins + sizes, sizes)
+        signed, side = _signed(rows["signature"].combine_chunks()), rows["side"].to_numpy()
+        tree = rows["root"].to_numpy().copy()
+
+        def near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            parts = zip(*(np.array_split(rows, len(x) // 65536 + 1) for rows in (x, y)), strict=True)
+            return np.concatenate([(signed[p] != signed[q]).sum(axis=1) <= errors for p, q in parts])
+
+        # Most rows of a group are near its first one. What shares a tree is not compared again.
+        place = np.arange(len(tree))
+        with_first = place[(place > start) & (side == 0)]
+        with_first = with_first[near(with_first, start[with_first])]
+        tree[with_first] = tree[start[with_first]]
+        lag, left = 1, place[end - place > 1]
         while len(left):
-            for part in np.array_split(left, len(left) // 65536 + 1):
-                near = (signed[part] != signed[part + lag]).sum(axis=1) <= errors
-                a = part[near]
-                for x in a[forest.root[a] != forest.root[a + lag]]:
-                    if forest.root[x] != forest.root[x + lag]:
-                        # Only the rows of this key can share its root.
-                        lo, hi = np.searchsorted(group, group[x]), end[x]
-                        roots = forest.root[lo:hi]
-                        low, high = sorted((forest.root[x], forest.root[x + lag]))
-                        roots[roots == high] = low
-                        edges.append((node[x], node[x + lag]))
+            x = left[(tree[left] != tree[left + lag]) & ((side[left] != side[left + lag]) | (side[left] + side[left + lag] == 0))]
+            for row in x[near(x, x + lag)]:
+                if tree[row] != tree[row + lag]:
+                    _merge(tree[start[row] : end[row]], row - start[row], row + lag - start[row])
             lag += 1
             left = left[end[left] - left > lag]
-        found = np.array(edges, dtype=np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+        yield from _trees(rows, tree).to_batches()
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
         rest = pa.concat_tables([rest, table]) if rest is not None else table
         if rest.num_rows:
-            last = np.all([rest[c].to_numpy() == rest[c][-1].as_py() for c in ("key", "i", "j")], axis=0)
+            last = np.all([rest[c].to_numpy() == rest[c][-1].as_py() for c in borders], axis=0)
             whole = int(np.nonzero(~last)[0][-1]) + 1 if not last.all() else 0
             if whole:
-                yield joined(rest.slice(0, whole))
+                yield from joined(rest.slice(0, whole))
                 rest = rest.slice(whole)
     if rest is not None and rest.num_rows:
-        yield joined(rest)
+        yield from joined(rest)
 
 
 def _compare(width: int, similarity: int):
     most = most_errors(similarity)
 
     def links(family: pa.Table) -> pa.Table:
-        """Joins the sets of a family, or of two blocks of it, whose similarity is high enough."""
-        first = np.unique(family["node"].to_numpy(), return_index=True)[1]
-        family = family.take(first)
+        """Joins the sets of one block of a family, or of two, whose similarity is high enough."""
+        keys = np.stack([family["node"].to_numpy(), family["side"].to_numpy()])
+        family = family.take(np.unique(keys, axis=1, return_index=True)[1])
         texts = family["text"].combine_chunks()
         sets = [s for run in _portions(texts) for s in shingle_sets(texts[run], width)]
         signed, sizes = signatures(sets), np.array([len(s) for s in sets])
-        side = family["side"].to_numpy()
-        forest = _Forest(len(sets))
+        side, tree = family["side"].to_numpy(), family["root"].to_numpy().copy()
         for x in range(len(sets) - 1):
             others = np.arange(x + 1, len(sets))
-            others = others[(forest.root[others] != forest.root[x]) & ((side[others] != side[x]) | ~side.any())]
+            others = others[(tree[others] != tree[x]) & ((side[others] != side[x]) | (side[others] + side[x] == 0))]
             errors = (signed[others] != signed[x]).sum(axis=1)
             # The nearest first: most of the others are then joined already.
             for y in others[np.argsort(errors, kind="stable")][: (errors <= most).sum()]:
-                if forest.root[x] != forest.root[y] and 100 * min(sizes[x], sizes[y]) >= similarity * max(sizes[x], sizes[y]):
+                if tree[x] != tree[y] and 100 * min(sizes[x], sizes[y]) >= similarity * max(sizes[x], sizes[y]):
                     small, large = (x, y) if sizes[x] < sizes[y] else (y, x)
                     at = np.searchsorted(sets[large], sets[small])
                     shared = (sets[large][np.minimum(at, sizes[large] - 1)] == sets[small]).sum()
                     if 100 * shared >= similarity * (sizes[x] + sizes[y] - shared):
-                        forest.join(x, y)
-        node = family["node"].to_numpy()
-        some = forest.root != np.arange(len(sets))
-        return pa.table({"a": node[some], "b": node[forest.root[some]]})
+                        _merge(tree, x, y)
+        return _trees(family, tree)
 
     return links
 
 
-def _blocks(rows: DataFrame, n_blocks: Column) -> DataFrame:
-    """Copies each row to every pair of blocks, ``i <= j``, that its own block is part of."""
-    return (
-        rows.withColumn("n_blocks", n_blocks.cast("int"))
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other"), "side": (F.col("own") > F.col("other")).cast("int")})
-        .drop("own", "other", "n_blocks")
+def _connect(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges ``a, b`` that connect all nodes of a group which ``compare`` links.
+
+    ``members`` has ``group, node``, the group's number of blocks ``n_blocks`` and its smallest node ``lead``.
+    A group is cut into blocks that each also hold the lead. What its block connects with the
+    lead is connected for good, so only the other nodes are then compared with the whole group, block
+    by block. Groups of near copies thus cost in proportion to their size.
+    """
+
+    def own(n_blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(n_blocks)).cast("int")
+
+    def each(n_blocks: str) -> Column:
+        return F.sequence(F.lit(0), F.col(n_blocks) - 1)
+
+    def rows(of: DataFrame, n_blocks: Column, root: str, side: int, i: Column, j: Column) -> DataFrame:
+        dealt = of.select(
+            "group", n_blocks.alias("n_blocks"), "lead", "node", F.col(root).alias("root"), F.lit(side).alias("side"), i.alias("i"), j.alias("j")
+        )
+        return dealt.withColumn("i", F.explode("i")).withColumn("j", F.explode("j"))
+
+    blocks = F.when(F.col("node") == F.col("lead"), each("n_blocks")).otherwise(F.array(own("n_blocks")))
+    found = materialize(
+        compare(rows(members, F.col("n_blocks"), "node", 0, blocks, F.array(F.lit(0)))), new_work_path(members.sparkSession, "trees")
+    )
+    edges = found.where("a <> b").select("a", "b")
+    cut = found.where("n_blocks > 1").distinct().withColumnRenamed("a", "node")
+    if cut.where("b <> lead").isEmpty():
+        return edges
+    apart = cut.groupBy("group").agg(F.count_if(F.col("b") != F.col("lead")).alias("n_apart"), F.count(F.lit(1)).alias("n")).where("n_apart > 0")
+    whole = spread_join(cut, apart, ["group"]).withColumn("apart_blocks", F.ceil(F.col("n_blocks") * F.col("n_apart") / F.col("n")).cast("int"))
+    one = F.lit(1)
+    again = rows(whole.where("b <> lead"), one, "b", 1, F.array(own("apart_blocks")), each("n_blocks"))
+    return edges.unionByName(
+        compare(again.unionByName(rows(whole, one, "b", 2, each("apart_blocks"), F.array(own("n_blocks"))))).select("a", "b")
     )
 
 
@@ -246,30 +277,35 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, width: int =
 
     errors = most_errors(similarity)
     keys = sets.select("node", "signature").mapInArrow(lambda batches: _index(batches, errors), "node long, keys array<long>").select(
-        "node", F.explode("keys").alias("key")
-    )
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    meeting = _blocks(keys.join(shared, "key"), F.ceil(F.col("n") / KEY_BLOCK)).drop("n", "side")
-    close = (
-        meeting.join(sets.select("node", "signature"), "node")
-        .repartition("key", "i", "j")
-        .sortWithinPartitions("key", "i", "j")
-        .select("key", "i", "j", "node", "signature")
-        .mapInArrow(lambda batches: _close(batches, errors), "a long, b long")
+        "node", F.explode("keys").alias("group")
     )
-    families = components(close)
+    shared = keys.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("lead")).where("n > 1")
+
+    def close(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(sets.select("node", "signature"), "node")
+            .repartition("group", "i", "j")
+            .sortWithinPartitions("group", "i", "j", "node")
+            .mapInArrow(lambda batches: _close(batches, errors), _TREE_TYPE)
+        )
 
-    members = families.join(sets.select("node", "n_shingles", "example"), "node")
-    sizes = members.groupBy("component").agg(F.sum(F.col("n_shingles") + _SET_COST).alias("total"))
-    dealt = _blocks(spread_join(members, sizes, ["component"]), F.ceil(F.col("total") / FAMILY_BLOCK))
-    wanted = dealt.select(
-        "component", "i", "j", "side", "node", F.col("example.text_key").alias("of_text"), F.col("example.doc_id").alias("of_id")
-    )
-    texts = keyed.join(wanted, F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_text") == F.col("text_key"))).select(
-        "component", "i", "j", "side", "node", "text"
+    families = components(_connect(keys.join(shared, "group").withColumn("n_blocks", F.ceil(F.col("n") / KEY_BLOCK).cast("int")), close))
+
+    members = families.withColumnRenamed("component", "group").join(sets.select("node", "n_shingles"), "node")
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(F.col("n_shingles") + _SET_COST) / FAMILY_BLOCK).cast("int").alias("n_blocks"), F.min("node").alias("lead")
     )
-    linked = texts.groupBy("component", "i", "j").applyInArrow(_compare(width, similarity), "a long, b long")
-    groups = components(linked)
+
+    def alike(rows: DataFrame) -> DataFrame:
+        wanted = rows.join(sets.select("node", F.col("example.text_key").alias("of_text"), F.col("example.doc_id").alias("of_id")), "node")
+        texts = keyed.join(wanted, F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_text") == F.col("text_key")))
+        return (
+            texts.select("group", "n_blocks", "lead", "node", "root", "side", "i", "j", "text")
+            .groupBy("group", "i", "j")
+            .applyInArrow(_compare(width, similarity), _TREE_TYPE)
+        )
+
+    groups = components(_connect(spread_join(members, sizes, ["group"]), alike))
 
     named = sets.select("node", "shingle_set", "least").join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "node")
