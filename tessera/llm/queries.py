@@ -18,6 +18,7 @@ from tessera.llm import (
     quality,
     secrets,
     sharding,
+    token_counts,
     toxicity,
 )
 from tessera.plans.inputs import read_table
@@ -61,3 +62,7 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return near_vectors.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return token_counts.token_limit_digest(read_table(spark, root, "documents"))
