@@ -28,7 +28,8 @@ from tessera.session import new_work_path
 
 WINDOW = 2048
 END = 1
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies cut texts before they look for tokens.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # ``tiktoken`` overflows its stack on white-space runs of about a million characters.
 _LONG_GAP = 100_000
 _HAS_LONG_GAP = re.compile(rf"(?<!\s)\s{{{_LONG_GAP}}}")
@@ -65,7 +66,7 @@ def load_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
         ranks.pop(token["content"].encode(), None)
     particular = [t["content"] for t in added if t["single_word"] or t["lstrip"] or t["rstrip"]]
     specials = {t["content"]: t["id"] for t in added}
-    fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
+    fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=specials)
 
     @cache
     def thorough() -> Tokenizer:
