@@ -166,7 +166,7 @@ SELECT word, count(*) AS count FROM (
 ) t WHERE regexp_full_match(word, '[A-Za-z0-9_]+') GROUP BY word
 """
 _RECORD_TOKENS = """(
-  SELECT unnest(CASE
+  SELECT "timestamp", unnest(CASE
     WHEN lower(value) = '' THEN ['']
     WHEN regexp_matches(lower(value), '^[^A-Za-z0-9_]')
          AND len(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) > 0
@@ -181,6 +181,9 @@ STREAM_CHANGELOG_SQL = (
     f"SELECT word AS key, CAST(count(*) AS VARCHAR) AS value FROM {_RECORD_TOKENS} t GROUP BY word"
 )
 STREAM_RESUME_SQL = RECORD_WORD_COUNT_BATCH_SQL
+HOURLY_WORD_COUNTS_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour, word, count(*) AS count FROM {_RECORD_TOKENS} t GROUP BY ALL
+"""
 
 
 # Digits of every script and their ASCII values, by the Unicode rule, for

@@ -90,18 +90,36 @@ def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     return log.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
 
 
+def _all_records(spark: SparkSession, root: str) -> DataFrame:
+    """The folder's stream records of all topics as a stream, with all their columns."""
+    return spark.readStream.schema(inputs.stream_records(spark, root).schema).parquet(stream_path(root))
+
+
 def stream_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The latest record of every topic and key.
 
     The table and its progress are kept in the folder ``store``; a later run with the same folder reads new records only.
     """
     store = store or new_work_path(spark, "latest")
-    schema = inputs.stream_records(spark, root).schema
-    records = spark.readStream.schema(schema).parquet(stream_path(root))
-    rec.stream_latest(records, f"{store}/_checkpoint", f"{store}/records")
+    rec.stream_latest(_all_records(spark, root), f"{store}/_checkpoint", f"{store}/records")
     return rec.latest_records(spark, f"{store}/records")
 
 
+def topic_compaction(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All topics with only the newest record of each key and partition, without deleted keys; ``store`` as in :func:`stream_latest`."""
+    store = store or new_work_path(spark, "compacted")
+    rec.compact_topics(_all_records(spark, root), f"{store}/_checkpoint", f"{store}/topics")
+    return rec.compacted_records(spark, f"{store}/topics")
+
+
+def hourly_word_counts(spark: SparkSession, root: str, store: str | None = None, topic: str = TEXT_TOPIC) -> DataFrame:
+    """How often each word occurs in each hour's records of ``topic``; ``store`` as in :func:`stream_latest`."""
+    store = store or new_work_path(spark, "hourly")
+    records = _all_records(spark, root).where(F.col("topic") == topic)
+    rec.stream_hourly_counts(records, f"{store}/_checkpoint", f"{store}/counts")
+    return rec.hourly_counts(spark, f"{store}/counts")
+
+
 def stream_publish(spark: SparkSession, root: str, topic: str = "lines-out") -> DataFrame:
     """Text lines published as ``(path, value)`` records to a new topic,
     read back from the topic."""
@@ -119,3 +137,9 @@ STREAM_LATEST_SQL = """
 SELECT topic, key, value, "partition", "offset", "timestamp" FROM stream_records WHERE key IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1
 """
+TOPIC_COMPACTION_SQL = """
+SELECT topic, "partition", key, value, "offset", "timestamp" FROM (
+  SELECT * FROM stream_records WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1
+) last WHERE value IS NOT NULL
+"""

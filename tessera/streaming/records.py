@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tessera.functions.text import stream_word_tokens
 from tessera.operators.words import record_words
+from tessera.streaming.kept import KeptTable
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset"]
 
@@ -170,21 +172,85 @@ def newest(records: DataFrame) -> DataFrame:
 def stream_latest(records: DataFrame, checkpoint: str, path: str) -> None:
     """Bring the table of latest records in folder ``path`` up to date with what has arrived, then stop.
 
-    Each micro-batch adds its own latest records, in a folder that a repeated batch overwrites.
     :func:`latest_records` reads the table. The latest of latest records does not depend on how they were
     split or ordered, so no state is kept besides the source's progress in ``checkpoint``.
     """
+    KeptTable(records.sparkSession, path, LATEST_SCHEMA, newest).follow(records, checkpoint)
+
+
+def latest_records(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`stream_latest` keeps in ``path``."""
+    return KeptTable(spark, path, LATEST_SCHEMA, newest).read()
+
+
+def compact_topics(records: DataFrame, checkpoint: str, path: str) -> None:
+    """Bring the compacted copy of stored topics in folder ``path`` up to date with what has arrived, then stop.
+
+    Of each key only the record with the greatest offset of its topic and partition stays. Records without a key cannot be
+    compacted; they are set aside in ``<path>/unkeyed``. :func:`compacted_records` reads the copy.
+    """
+    spark = records.sparkSession
+    table = KeptTable(spark, f"{path}/keyed", LATEST_SCHEMA, last_by_offset)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        newest(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        table.add(batch, batch_id)
+        # Overwriting the batch's own folder makes a repeated batch harmless.
+        batch.where("key IS NULL").write.mode("overwrite").parquet(f"{path}/unkeyed/batch_id={batch_id}")
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     run_to_end(writer.foreachBatch(add).start())
 
 
-def latest_records(spark: SparkSession, path: str) -> DataFrame:
-    """The table that :func:`stream_latest` keeps in ``path``."""
-    return newest(spark.read.schema(LATEST_SCHEMA).parquet(path))
+def last_by_offset(records: DataFrame) -> DataFrame:
+    """Each key's record with the greatest offset of its topic and partition; records without a key are left out.
+
+    A record with a null value stays too: it deletes the key, also from records that arrive later but are older.
+    """
+    last = F.max(F.struct("offset", "value", "timestamp")).alias("last")
+    keyed = records.where("key IS NOT NULL").groupBy("topic", "partition", "key").agg(last)
+    return keyed.select("topic", "key", "last.value", "partition", "last.offset", "last.timestamp")
+
+
+def compacted_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records that :func:`compact_topics` keeps in ``path``, without deleted keys."""
+    kept = KeptTable(spark, f"{path}/keyed", LATEST_SCHEMA, last_by_offset).read()
+    return kept.where("value IS NOT NULL").select("topic", "partition", "key", "value", "offset", "timestamp")
+
+
+HOURLY_SCHEMA = "hour timestamp, word string, count bigint"
+_HOUR = 3600
+
+
+def _hourly_table(spark: SparkSession, path: str) -> KeptTable:
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("hour", "word").agg(F.sum("count").alias("count"))
+
+    # One section for each day, named by its number.
+    day = F.floor(F.unix_seconds("hour") / (24 * _HOUR)).cast("string")
+    return KeptTable(spark, path, HOURLY_SCHEMA, added_up, section=day)
+
+
+def count_by_hour(records: DataFrame) -> DataFrame:
+    """``hour, word, count`` of records with ``timestamp`` and ``value``; hours are those of UTC."""
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / (_HOUR * 1_000_000)) * _HOUR)
+    words = records.select(hour.alias("hour"), F.explode(stream_word_tokens("value")).alias("word"))
+    return words.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def stream_hourly_counts(records: DataFrame, checkpoint: str, path: str) -> None:
+    """Bring the table of word counts per hour in folder ``path`` up to date with what has arrived, then stop.
+
+    A record counts in its own hour however late it comes. No hour is held in memory between batches:
+    a late record's count is added to the stored ones, which touches the rows of its day only.
+    """
+    table = _hourly_table(records.sparkSession, path)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    run_to_end(writer.foreachBatch(lambda batch, batch_id: table.add(count_by_hour(batch), batch_id)).start())
+
+
+def hourly_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`stream_hourly_counts` keeps in ``path``."""
+    return _hourly_table(spark, path).read()
 
 
 def stream_publish(

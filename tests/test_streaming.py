@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import words
 from tessera.streaming import records as rec
+from tessera.streaming.kept import KeptTable
 
 SCHEMA = "key string, value string, topic string, partition int, offset bigint"
 # Made-up records of two topics; values with leading punctuation, accents,
@@ -135,3 +136,54 @@ def test_latest_records_survive_restarts_late_and_repeated_records(spark, scratc
     assert got == [("t", "j", None, 8), ("t", "k", "new", 5), ("u", "k", "other topic", 1)]
     batches = os.listdir(f"{scratch}/latest")
     assert run() == got and os.listdir(f"{scratch}/latest") == batches
+
+
+def test_kept_table_counts_each_batch_once_and_stays_compact(spark, scratch):
+    def added_up(rows):
+        return rows.groupBy("day", "k").agg(F.sum("n").alias("n"))
+
+    def open_table():
+        return KeptTable(spark, f"{scratch}/kept", "day int, k string, n long", added_up, section=F.col("day").cast("string"), every=3)
+
+    want, table = {}, open_table()
+    for batch_id in range(13):
+        # Made-up rows: every day is touched in some batches only, one batch is empty.
+        batch = [] if batch_id == 5 else [(batch_id // 4, f"k{batch_id % 2}", 1), (0, "late", 10)]
+        frame = spark.createDataFrame(batch, "day int, k string, n long")
+        table.add(frame, batch_id)
+        if batch_id % 4 == 2:
+            # A run that ended before its progress was noted adds its last batch again.
+            table = open_table()
+            table.add(frame, batch_id)
+        for day, k, n in batch:
+            want[day, k] = want.get((day, k), 0) + n
+        if batch_id % 3 == 0:
+            assert {(d, k): n for d, k, n in open_table().read().collect()} == want
+    assert {(d, k): n for d, k, n in table.read().collect()} == want
+    assert len(os.listdir(f"{scratch}/kept/recent")) == 3 and len(os.listdir(f"{scratch}/kept/main")) == 2
+
+
+def test_compacted_topics_and_hourly_counts_do_not_depend_on_batches(spark, scratch):
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    at = dt.datetime(2025, 3, 1, 9, 59, 59, 999999)
+    # Made-up records: a deleted key whose older record comes last, a key in two partitions, an empty value, a late record.
+    records = [
+        [("a", "one two", "t", 0, 1, at), ("b", "x", "t", 0, 2, at), (None, "no key", "t", 0, 3, at)],
+        [("a", None, "t", 0, 9, at), ("b", "", "t", 0, 5, at + dt.timedelta(microseconds=1))],
+        [("a", "one", "t", 0, 4, at), ("b", "x", "t", 1, 1, at), ("b", "", "t", 0, 5, at + dt.timedelta(microseconds=1))],
+    ]
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        rec.compact_topics(stream, f"{scratch}/c1", f"{scratch}/compact")
+        rec.stream_hourly_counts(stream, f"{scratch}/c2", f"{scratch}/hourly")
+
+    for part in records:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        run()
+    run()
+    kept = rows(rec.compacted_records(spark, f"{scratch}/compact"), "topic", "partition", "key", "value", "offset")
+    assert kept == [("t", 0, "b", "", 5), ("t", 1, "b", "x", 1)]
+    assert rows(spark.read.parquet(f"{scratch}/compact/unkeyed"), "value") == [("no key",)]
+    hours = {(r["hour"].hour, r["word"]): r["count"] for r in rec.hourly_counts(spark, f"{scratch}/hourly").collect()}
+    assert hours == {(9, "one"): 2, (9, "two"): 1, (9, "x"): 2, (9, "no"): 1, (9, "key"): 1, (10, ""): 2}
