@@ -198,6 +198,61 @@ def hotel_occupancy(res: DataFrame) -> DataFrame:
     return spells.select("hotel_id", nights.alias("nuit"), F.col("guests").alias("nb_reservations"))
 
 
+def overlaps(stays: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``stays`` with column ``name``: how many stays of equal ``keys`` share a night with each of them, itself included.
+
+    A stay meets all those that begin before it ends, but for those that end before it begins. Both counts are
+    running sums over the days on which the key has an arrival or departure, so no two stays are ever compared.
+    """
+    moves = F.array(
+        F.struct(F.col("date_debut").alias("day"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
+        F.struct(F.col("date_fin").alias("day"), F.lit(0).alias("begun"), F.lit(1).alias("ended")),
+    )
+    days = stays.select(*keys, F.inline(moves)).groupBy(*keys, "day").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+    # A key has at most one row for each day here.
+    upto = Window.partitionBy(*keys).orderBy("day")
+    sums = days.select(*keys, "day", (F.sum("begun").over(upto) - F.col("begun")).alias("begun"), F.sum("ended").over(upto).alias("ended"))
+    begun = sums.select(*keys, F.col("day").alias("date_fin"), "begun")
+    ended = sums.select(*keys, F.col("day").alias("date_debut"), "ended")
+    met = stays.join(begun, [*keys, "date_fin"]).join(ended, [*keys, "date_debut"])
+    return met.withColumn(name, F.col("begun") - F.col("ended")).select(*stays.columns, name)
+
+
+def double_bookings(res: DataFrame) -> DataFrame:
+    """Reservations of a client who has another hotel for the same night, with the number of such reservations.
+
+    ``res`` has each reservation once and the dates as dates. A stay ends on the morning of ``date_fin``. Stays without a client,
+    a hotel or a night are left out.
+    """
+    stays = res.where("client_id IS NOT NULL AND hotel_id IS NOT NULL AND date_debut < date_fin").select(
+        "reservation_id", "client_id", "hotel_id", "date_debut", "date_fin"
+    )
+    # Few clients have any two stays at once.
+    some = overlaps(stays, ["client_id"], "in_all").where("in_all > 1")
+    own = overlaps(some, ["client_id", "hotel_id"], "in_hotel")
+    return own.withColumn("nb_clashes", F.col("in_all") - F.col("in_hotel")).where("nb_clashes > 0").drop("in_all", "in_hotel")
+
+
+REVENUE_DIMENSIONS = ["etoiles", "mois", "ville"]
+
+
+def revenue_report(res: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Reservations and revenue by city, stars and month of arrival, with every subtotal.
+
+    ``res`` has each reservation once and the dates as dates. ``dimensions`` names what a row is broken down by, which tells a
+    total from a row of unknown city, stars or month. Reservations are added up per hotel and month before
+    they meet the hotels; all levels then follow from these sums in one pass.
+    """
+    price = F.sum("prix_total").alias("total")
+    monthly = res.groupBy("hotel_id", F.trunc("date_debut", "month").alias("mois")).agg(F.count(F.lit(1)).alias("n"), price)
+    placed = dimension_join(monthly, hotels.select("hotel_id", "ville", "etoiles"), "hotel_id")
+    levels = F.array_compact(F.array(*(F.when(F.grouping(d) == 0, F.lit(d)) for d in REVENUE_DIMENSIONS)))
+    report = placed.cube(*REVENUE_DIMENSIONS).agg(
+        levels.alias("dimensions"), F.sum("n").alias("nb_reservations"), F.sum("total").cast("decimal(20,2)").alias("total_revenu")
+    )
+    return report.select("dimensions", "ville", "etoiles", "mois", "nb_reservations", "total_revenu")
+
+
 def check_reservations(res: DataFrame, hotels: DataFrame, clients: DataFrame) -> DataFrame:
     """Each reservation with ``problems``, the names of its faulty columns in alphabetical order.
 

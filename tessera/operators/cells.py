@@ -21,9 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import COPIES, key_copies
+
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
 FAMILIES_PROPERTY = "cells.families"
@@ -135,6 +137,46 @@ def cells_get_value(
     return wanted.join(found, "row_key", "left").select("row_key", "value")
 
 
+def values_as_of(puts: DataFrame, requests: DataFrame, qualifiers: Sequence[str], slice_length: int = 86_400_000) -> DataFrame:
+    """What the cells of a row held at given moments: ``row_key, version`` and one column per qualifier.
+
+    ``puts`` are those of one family, ``requests`` has ``row_key`` and ``version``; repeated requests give one row. A
+    qualifier's value is that of its greatest version not above the request's (of equal versions, the greatest value), null if
+    there is none or if it is null.
+
+    Each row's history is read once, in order. The history of a row with very many puts is cut into slices of
+    ``slice_length`` versions, a day by default, that start from what the slices before them end with.
+    """
+    put = puts.select("row_key", "version", "qualifier", "value", F.lit(False).alias("asked"))
+    asked = requests.select("row_key", "version", F.lit(None).alias("qualifier"), F.lit(None).alias("value"), F.lit(True).alias("asked"))
+    # A struct tells a null value from no value.
+    held = {q: F.max(F.when(F.col("qualifier") == q, F.struct("value"))).alias(q) for q in qualifiers}
+    moments = put.unionByName(asked).groupBy("row_key", "version").agg(F.max("asked").alias("asked"), *held.values())
+
+    busy = key_copies(puts, ["row_key"], max(2, int(puts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
+    part = F.when(F.col(COPIES).isNotNull(), F.floor(F.col("version") / slice_length))
+    sliced = moments.join(F.broadcast(busy), "row_key", "left").withColumn("slice", part).drop(COPIES)
+    upto = Window.partitionBy("row_key", "slice").orderBy("version")
+    within = sliced.withColumns({q: F.last(q, ignorenulls=True).over(upto) for q in qualifiers})
+
+    ends = sliced.where("slice IS NOT NULL").groupBy("row_key", "slice").agg(
+        *(F.max_by(q, F.when(F.col(q).isNotNull(), F.col("version"))).alias(q) for q in qualifiers)
+    )
+    before = Window.partitionBy("row_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("row_key", "slice", *(F.last(q, ignorenulls=True).over(before).alias(f"earlier_{q}") for q in qualifiers))
+    return (
+        within.where("asked")
+        .join(carried, ["row_key", "slice"], "left")
+        .select("row_key", "version", *(F.coalesce(q, f"earlier_{q}")["value"].alias(q) for q in qualifiers))
+    )
+
+
+def salary_history(puts: DataFrame) -> DataFrame:
+    """Every salary a user had, with the company, profession, title and team of that moment."""
+    work = puts.where(F.col("family") == "professional")
+    return values_as_of(work, work.where(F.col("qualifier") == "salary"), ["salary", "company", "profession", "title", "team"])
+
+
 def cells_scan(cells: DataFrame, families: Sequence[str]) -> DataFrame:
     """One row per row key with one ``map<qualifier, value>`` per family.
 
@@ -198,3 +240,17 @@ SELECT row_key, family, qualifier, value, version FROM (
   ) cells
 ) t WHERE rn = 1
 """
+# For each salary put, the newest value of each qualifier not after it.
+SALARY_HISTORY_SQL = """
+WITH held AS (
+  SELECT row_key, qualifier, version, value FROM cell_puts WHERE family = 'professional'
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier, version ORDER BY value DESC NULLS LAST) = 1
+),
+asked AS (SELECT row_key, version, value AS salary FROM held WHERE qualifier = 'salary')
+SELECT a.row_key, a.version, a.salary, c.value AS company, p.value AS profession, t.value AS title, m.value AS team
+FROM asked a
+ASOF LEFT JOIN (FROM held WHERE qualifier = 'company') c ON a.row_key = c.row_key AND a.version >= c.version
+ASOF LEFT JOIN (FROM held WHERE qualifier = 'profession') p ON a.row_key = p.row_key AND a.version >= p.version
+ASOF LEFT JOIN (FROM held WHERE qualifier = 'title') t ON a.row_key = t.row_key AND a.version >= t.version
+ASOF LEFT JOIN (FROM held WHERE qualifier = 'team') m ON a.row_key = m.row_key AND a.version >= m.version
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import computed_once, parse_iso_date, trim_controls
+from tessera.session import materialize, new_work_path
 
 DIMENSIONS = ["date", "store", "category", "payment"]
 
@@ -93,6 +94,45 @@ def call_totals(calls: DataFrame) -> DataFrame:
     )
 
 
+# Rounds between two stored results. A round multiplies scores by less than the square of the number
+# of calls, so they stay within the range of a double.
+ROUNDS_AT_ONCE = 4
+
+
+def call_ranking(calls: DataFrame, rounds: int = 20) -> DataFrame:
+    """How central each subscriber and each number is: ``role, name, nb_calls, score``.
+
+    Every subscriber starts with score 1. In each round a number gets the sum of its callers' scores over all calls, then a
+    subscriber the sum of the called numbers' scores; in each role the greatest score counts as 1. Dividing by the
+    greatest commutes with the sums, so it is done for stored results only.
+    """
+    spark = calls.sparkSession
+    pairs = materialize(calls.groupBy("subscriber", "number").agg(F.count(F.lit(1)).alias("n")), new_work_path(spark, "call-pairs"))
+
+    def passed_on(scores: DataFrame, giver: str, taker: str) -> DataFrame:
+        return pairs.join(scores, giver).groupBy(taker).agg(F.sum(F.col("n") * F.col("score")).alias("score"))
+
+    def divided(scores: DataFrame, name: str) -> DataFrame:
+        stored = materialize(scores, new_work_path(spark, name))
+        greatest = stored.agg(F.max("score")).first()[0]
+        return stored.withColumn("score", F.col("score") / F.lit(greatest).cast("double"))
+
+    subscribers = pairs.select("subscriber").distinct().withColumn("score", F.lit(1.0))
+    for done in range(1, rounds + 1):
+        numbers = passed_on(subscribers, "subscriber", "number")
+        if done == rounds:
+            numbers = divided(numbers, "number-scores")
+        subscribers = passed_on(numbers, "number", "subscriber")
+        if done == rounds or done % ROUNDS_AT_ONCE == 0:
+            subscribers = divided(subscribers, "subscriber-scores")
+
+    def role(name: str, scores: DataFrame) -> DataFrame:
+        totals = pairs.groupBy(name).agg(F.sum("n").alias("nb_calls"))
+        return totals.join(scores, name).select(F.lit(name).alias("role"), F.col(name).alias("name"), "nb_calls", "score")
+
+    return role("subscriber", subscribers).unionByName(role("number", numbers))
+
+
 # DuckDB forms over the tables purchase_lines and call_lines.
 _TRIMMED = "list_transform(string_split(value, {cut}), lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'))"
 PURCHASE_REPORT_SQL = f"""

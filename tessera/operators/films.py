@@ -12,6 +12,7 @@ named ``film_lines``; ``FILMS_SQL`` is the extraction they share.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,6 +188,21 @@ def films_in_year_count(films: DataFrame, year: str = "1995") -> DataFrame:
     return films_in_year(films, year).agg(F.count(F.lit(1)).alias(f"nb_films_{year}"))
 
 
+def genre_sets(genres: DataFrame, min_percent: float = 1) -> DataFrame:
+    """All sets of genres that at least ``min_percent`` percent of the films have, with the exact number of films.
+
+    ``genres`` has a row for each genre of a film, repeats included. A film has a set when it has all its genres. Larger sets are
+    only looked for within frequent ones, in trees of shared genres that are dealt over the tasks.
+    """
+    films = genres.where("genre <> ''").groupBy("film_id").agg(F.collect_set("genre").alias("items"))
+    n = films.count()
+    # The miner rounds its limit; half a film less keeps sets that meet it exactly.
+    found = FPGrowth(minSupport=max(min_percent / 100 - 0.5 / max(n, 1), 0)).fit(films.select("items")).freqItemsets
+    return found.where(F.col("freq") * 100 >= F.lit(min_percent * n)).select(
+        F.array_sort("items").alias("genres"), F.col("freq").alias("nb_films")
+    )
+
+
 def top_genre_combinations(films: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most common raw genre strings (NULL is one group)."""
     return (

@@ -11,7 +11,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over the tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
@@ -60,6 +60,71 @@ def file_index(lines: DataFrame, counts_path: str, column: str = "value", file:
     )
 
 
+LINES_AT_ONCE = 10_000
+
+
+def word_places(lines: DataFrame) -> DataFrame:
+    """An index of word places: ``word, next, path, position, line_no``, with ``next`` the word after it in the file.
+
+    ``lines`` has ``path, line_no, value``. Positions count the words of a file from 1. A file is read in blocks of
+    ``LINES_AT_ONCE`` lines, so a very long one is spread over many tasks. The last word of a file has no next one.
+    """
+    block = F.floor(F.col("line_no") / LINES_AT_ONCE).alias("block")
+    split = computed_once(lines.select("path", "line_no", "value", block), {"words": whitespace_tokens("value")}, ["path", "line_no", "block"])
+    filled = split.where(F.size("words") > 0)
+    first = F.get("words", F.lit(0))
+    blocks = filled.groupBy("path", "block").agg(F.sum(F.size("words")).alias("n"), F.min(F.struct("line_no", first.alias("word"))).alias("first"))
+    in_file = Window.partitionBy("path").orderBy("block")
+    starts = blocks.select(
+        "path",
+        "block",
+        (F.sum("n").over(in_file) - F.col("n")).alias("before_block"),
+        F.lead("first.word").over(in_file).alias("after_block"),
+    )
+    in_block = Window.partitionBy("path", "block").orderBy("line_no")
+    placed = filled.select(
+        "*", (F.sum(F.size("words")).over(in_block) - F.size("words")).alias("before_line"), F.lead(first).over(in_block).alias("after_line")
+    ).join(starts, ["path", "block"])
+    each = placed.select("*", F.posexplode("words").alias("at", "word"))
+    return each.select(
+        "word",
+        F.coalesce(F.get("words", F.col("at") + 1), "after_line", "after_block").alias("next"),
+        "path",
+        (F.col("before_block") + F.col("before_line") + F.col("at") + 1).alias("position"),
+        "line_no",
+    )
+
+
+def find_phrases(places: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Every place of many phrases: ``phrase, path, position, line_no``.
+
+    ``places`` comes from :func:`word_places`; ``phrases`` has ``words``, lists of two or more. A phrase is looked up by
+    the rarest of its pairs of neighbouring words, and only the places found are compared with its other pairs.
+    """
+    sought = phrases.select("words").distinct().select(F.array_join("words", " ").alias("phrase"), "words")
+    pairs = sought.select(
+        "phrase",
+        (F.size("words") - 1).alias("n_pairs"),
+        F.posexplode(F.transform(F.slice("words", 1, F.size("words") - 1), lambda w, i: F.struct(w.alias("word"), F.get("words", i + 1).alias("next")))),
+    ).select("phrase", "n_pairs", F.col("pos").alias("offset"), "col.word", "col.next")
+    counts = places.join(pairs.select("word", "next").distinct(), ["word", "next"], "left_semi").groupBy("word", "next").count()
+    rarest = (
+        pairs.join(counts, ["word", "next"], "left")
+        .groupBy("phrase")
+        .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "word", "next", "n_pairs")).alias("by"))
+        .select("phrase", "by.offset", "by.word", "by.next", "by.n_pairs")
+    )
+    start = (F.col("position") - F.col("offset")).alias("start")
+    found = places.join(rarest, ["word", "next"]).select("phrase", "n_pairs", "offset", "path", start, "line_no")
+    others = found.where("n_pairs > 1").select("phrase", "path", "start", F.col("offset").alias("known"))
+    wanted = others.join(pairs, "phrase").where("offset <> known").withColumn("position", F.col("start") + F.col("offset"))
+    also = wanted.join(places, ["word", "next", "path", "position"]).select("phrase", "n_pairs", "offset", "path", "start", "line_no")
+    whole = found.unionByName(also).groupBy("phrase", "path", "start", "n_pairs").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("offset") == 0, F.col("line_no"))).alias("line_no")
+    )
+    return whole.where("n = n_pairs").select("phrase", "path", F.col("start").alias("position"), "line_no")
+
+
 def word_count_clean(lines: DataFrame, column: str = "value") -> DataFrame:
     """Case-sensitive count of tokens made only of ASCII word characters.
 

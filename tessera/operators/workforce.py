@@ -152,6 +152,41 @@ SELECT city, CAST(sum(salary) AS BIGINT) AS total_salary FROM {_CLEAN_EMP} GROUP
 """
 
 
+SKETCH_SIZE = 2000
+
+
+def salary_percentiles(emp: DataFrame, shares: dict[str, float] | None = None) -> DataFrame:
+    """Low, median and high salary per department and city, per department, per city and overall.
+
+    ``shares`` names the result columns and the share of salaries that lie at or below each. Every value is a salary of the
+    group. Groups of up to ``SKETCH_SIZE`` salaries are exact; in others the rank is off by less than a
+    half percent. Each task turns its salaries into one sketch of fixed size per department and city, and
+    the higher levels merge these sketches, so no task ever sorts a group.
+    """
+    shares = shares or {"p10": 0.1, "median": 0.5, "p90": 0.9}
+    known = emp.where("salary IS NOT NULL")
+    groups = known.groupBy("dept_id", "city").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint(F.col("salary").cast("bigint"), SKETCH_SIZE).alias("sketch")
+    )
+    level = (
+        F.when((F.grouping("dept_id") == 0) & (F.grouping("city") == 0), "dept_city")
+        .when(F.grouping("dept_id") == 0, "dept")
+        .when(F.grouping("city") == 0, "city")
+        .otherwise("all")
+    )
+    merged = groups.cube("dept_id", "city").agg(
+        level.alias("level"), F.sum("n").alias("nb_salaries"), F.kll_merge_agg_bigint("sketch").alias("sketch")
+    )
+    # Without any salary there is no overall row either.
+    return merged.where("nb_salaries > 0").select(
+        "level",
+        "dept_id",
+        "city",
+        "nb_salaries",
+        *(F.kll_sketch_get_quantile_bigint("sketch", F.lit(p).cast("double")).cast("int").alias(name) for name, p in shares.items()),
+    )
+
+
 def gender_count_by_dept(emp: DataFrame, dept: DataFrame, gender: str = "Female") -> DataFrame:
     """Employees of one gender per department, with the department's name.
 

@@ -133,6 +133,18 @@ def hotel_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return ops.hotel_occupancy(_dated_reservations(spark, root))
 
 
+def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return ops.double_bookings(materialize(_dated_reservations(spark, root), new_work_path(spark, "reservations")))
+
+
+def revenue_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Bookings and revenue with all subtotals, stored as the new table ``table``."""
+    table = table or unique_name("revenue_report")
+    report = ops.revenue_report(_dated_reservations(spark, root), inputs.hotels(spark, root))
+    report.write.option("path", new_work_path(spark, "revenue_report")).saveAsTable(table)
+    return spark.table(table)
+
+
 def reservation_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Type the reservations, drop copies, check them, and store good and faulty ones apart.
 
@@ -239,10 +251,9 @@ def load_booking_tables(
     return list(q.values())
 
 
-def create_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+def create_tables(spark: SparkSession, root: str, database: str = "hotel_booking") -> DataFrame:
     """Create the booking database and its five tables, fill them from the folder's
     tables, and report each table's partition and bucket columns and row count."""
-    database = database or unique_name("hotel_booking")
     sources = inputs.guests(spark, root), inputs.hotels(spark, root), inputs.reservations(spark, root)
     location = None if spark.catalog.databaseExists(database) else new_work_path(spark, database)
     load_booking_tables(spark, *sources, database=database, location=location)
@@ -397,6 +408,21 @@ FROM (SELECT hotel_id, unnest(range(date_debut, date_fin, INTERVAL 1 DAY)) AS nu
       FROM ({_DATED_SQL}) r WHERE hotel_id IS NOT NULL AND date_debut < date_fin) nights
 GROUP BY ALL
 """
+DOUBLE_BOOKINGS_SQL = f"""
+WITH stays AS (SELECT * EXCLUDE prix_total FROM ({_DATED_SQL}) r WHERE date_debut < date_fin)
+SELECT a.reservation_id, a.client_id, a.hotel_id, a.date_debut, a.date_fin, count(*) AS nb_clashes
+FROM stays a JOIN stays b ON a.client_id = b.client_id AND a.hotel_id <> b.hotel_id
+ AND a.date_debut < b.date_fin AND b.date_debut < a.date_fin
+GROUP BY ALL
+"""
+REVENUE_REPORT_SQL = f"""
+SELECT list_filter([CASE WHEN grouping(etoiles) = 0 THEN 'etoiles' END, CASE WHEN grouping(mois) = 0 THEN 'mois' END,
+                    CASE WHEN grouping(ville) = 0 THEN 'ville' END], lambda x: x IS NOT NULL) AS dimensions,
+       ville, etoiles, mois, count(*) AS nb_reservations, CAST(sum(prix_total) AS DECIMAL(20,2)) AS total_revenu
+FROM (SELECT CAST(date_trunc('month', date_debut) AS DATE) AS mois, prix_total, ville, etoiles
+      FROM ({_DATED_SQL}) r JOIN hotels USING (hotel_id)) booked
+GROUP BY CUBE (ville, etoiles, mois)
+"""
 RESERVATION_INTAKE_SQL = f"""
 SELECT *, list_filter([
     CASE WHEN client_id IS NULL OR client_id NOT IN (SELECT client_id FROM guests) THEN 'client_id' END,

@@ -109,3 +109,7 @@ def user_records_load(spark: SparkSession, root: str, table: str | None = None)
     ops.cells_create(spark, table, list(USER_FIELDS))
     merged.write.insertInto(table)
     return spark.table(table)
+
+
+def salary_history(spark: SparkSession, root: str) -> DataFrame:
+    return ops.salary_history(inputs.cell_puts(spark, root))

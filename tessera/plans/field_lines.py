@@ -28,3 +28,9 @@ def call_report(spark: SparkSession, root: str, store: str | None = None) -> Dat
     lines = ops.parse_calls(inputs.read_table(spark, root, "call_lines"))
     parsed = store_apart(lines, "accepted", store or new_work_path(spark, "calls"))
     return ops.call_totals(parsed.where("accepted"))
+
+
+def call_ranking(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+    """The most central numbers and subscribers of the folder's ``call_lines``."""
+    calls = ops.parse_calls(inputs.read_table(spark, root, "call_lines")).where("accepted")
+    return ops.call_ranking(calls, rounds)

@@ -81,6 +81,7 @@ film_years = _on_films(ops.film_years)
 films_by_year = _on_films(ops.films_by_year)
 film_genres = _on_films(ops.film_genres)
 genre_counts = _on_films(ops.genre_counts)
+genre_sets = _on_films(lambda films: ops.genre_sets(ops.film_genres(films)))
 top_genres = _on_films(ops.top_genres)
 top_year_counts = _on_films(ops.top_year_counts)
 comedy_count = _on_films(ops.comedy_count)

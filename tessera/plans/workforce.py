@@ -11,9 +11,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tessera.operators import workforce as ops
 from tessera.plans import inputs
-from tessera.session import new_work_path
+from tessera.session import materialize, new_work_path, run_concurrently
 from tessera.sources.files import read_delimited, write_delimited
 
+# Rows of each analysis that the whole job prints.
+PRINTED_ROWS = 20
+
 EMPLOYEES_SCHEMA = StructType(
     [
         StructField("emp_id", LongType()),
@@ -83,6 +86,10 @@ def payroll_by_city(spark: SparkSession, root: str) -> DataFrame:
     return ops.payroll_by_city(_emp(spark, root))
 
 
+def salary_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return ops.salary_percentiles(_emp(spark, root))
+
+
 def store_gender_count(result: DataFrame, path: str) -> DataFrame:
     """Store the per-department gender count as headerless comma text and
     return it read back."""
@@ -112,26 +119,25 @@ def workforce_analyses(emp: DataFrame, dept: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def workforce_report(
-    spark: SparkSession,
-    employees_path: str,
-    departments_path: str,
-    output: str,
-    show: bool = False,
-) -> DataFrame:
+def workforce_report(spark: SparkSession, employees_path: str, departments_path: str, output: str) -> DataFrame:
     """The whole workforce job over headerless comma files.
 
-    Loads both files with their declared types, trims every text column, runs
-    the ten analyses (printing the first nine when ``show``) and stores the
-    female headcount per department at ``output``, failing if it exists.
+    Loads both files with their declared types, trims every text column, runs the ten analyses, prints the beginning of
+    nine of them and stores the female headcount per department at ``output``, failing if it exists.
     Returns the stored result read back.
     """
-    emp = ops.clean_strings(read_delimited(spark, employees_path, EMPLOYEES_SCHEMA))
-    dept = ops.clean_strings(read_delimited(spark, departments_path, DEPARTMENTS_SCHEMA))
+    # The files are parsed and trimmed once for all analyses.
+    emp, dept = (
+        materialize(ops.clean_strings(read_delimited(spark, path, schema)), new_work_path(spark, name))
+        for path, schema, name in (
+            (employees_path, EMPLOYEES_SCHEMA, "employees"),
+            (departments_path, DEPARTMENTS_SCHEMA, "departments"),
+        )
+    )
     analyses = workforce_analyses(emp, dept)
-    if show:
-        for name, df in analyses.items():
-            if name != "gender_count_by_dept":
-                print(f"-- {name}")
-                df.show(truncate=False)
-    return store_gender_count(analyses["gender_count_by_dept"], output)
+    stored = analyses.pop("gender_count_by_dept")
+    actions = {name: lambda df=df: df.limit(PRINTED_ROWS).toPandas() for name, df in analyses.items()}
+    results = run_concurrently({"gender_count_by_dept": lambda: store_gender_count(stored, output), **actions})
+    for name in analyses:
+        print(f"-- {name}\n{results[name].to_string(index=False)}")
+    return results["gender_count_by_dept"]

@@ -7,7 +7,7 @@ never pass rows through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.text import computed_once, last_group, parse_number
+from tessera.session import materialize, new_work_path
 
 # ---------------------------------------------------------------- lines
 
@@ -273,3 +274,34 @@ def file_inventory(spark: SparkSession, path: str, glob: str | None = None) -> D
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
         .where(F.col("length") > 0)
     )
+
+
+def _checksums(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    """The path within ``folder`` and a checksum of every file. Spark does not list empty files."""
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    whole = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(base).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    # Listed paths start with the folder's full address and a slash.
+    within = F.expr(f"substring(path, {len(whole) + 2})")
+    return files.select(within.alias(f"{side}_path"), F.sha2("content", 256).alias(f"{side}_sum"))
+
+
+def folder_changes(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """What changed between two states of a folder: ``change, old_path, new_path``, one row per difference.
+
+    A file with other content is ``changed``. A path only in ``old`` and one only in ``new`` with equal content make a ``moved``
+    file; among several such paths the first ones in path order belong together. The others are ``removed`` or
+    ``added``. Every file's content is read once, whole, by one task, which is limited to 2 GB a file. Empty files count as absent.
+    """
+    before, after = _checksums(spark, old, "old"), _checksums(spark, new, "new")
+    both = materialize(before.join(after, F.col("old_path") == F.col("new_path"), "full"), new_work_path(spark, "folder-states"))
+    changed = both.where("old_sum <> new_sum").select(F.lit("changed").alias("change"), "old_path", "new_path")
+
+    def only(name: str, other: str) -> DataFrame:
+        """Each path on one side only, with its turn among those of equal content."""
+        turn = F.row_number().over(Window.partitionBy(f"{name}_sum").orderBy(f"{name}_path"))
+        return both.where(F.col(f"{other}_path").isNull()).select(f"{name}_path", F.col(f"{name}_sum").alias("sum"), turn.alias("turn"))
+
+    change = F.when(F.col("new_path").isNull(), "removed").when(F.col("old_path").isNull(), "added").otherwise("moved")
+    paired = only("old", "new").join(only("new", "old"), ["sum", "turn"], "full").select(change.alias("change"), "old_path", "new_path")
+    return changed.unionByName(paired)

@@ -26,12 +26,16 @@ JOBS = {
     bookings.load_reservations_by_start_date: bookings.LOAD_RESERVATIONS_BY_START_DATE_SQL,
     bookings.reservation_intake: bookings.RESERVATION_INTAKE_SQL,
     bookings.hotel_occupancy: bookings.HOTEL_OCCUPANCY_SQL,
+    bookings.double_bookings: bookings.DOUBLE_BOOKINGS_SQL,
+    bookings.revenue_report: bookings.REVENUE_REPORT_SQL,
     bookings.load_bucketed: bookings.LOAD_BUCKETED_SQL,
     files.write_delimited: files.WRITE_DELIMITED_SQL,
     files.write_lines_if_absent: files.WRITE_LINES_IF_ABSENT_SQL,
     streams.stream_consume: streams.STREAM_CONSUME_SQL,
     streams.stream_publish: streams.STREAM_PUBLISH_SQL,
     streams.stream_latest: streams.STREAM_LATEST_SQL,
+    streams.topic_compaction: streams.TOPIC_COMPACTION_SQL,
+    streams.hourly_word_counts: word_ops.HOURLY_WORD_COUNTS_SQL,
     cells.cells_from_rows: cell_ops.CELLS_FROM_ROWS_SQL,
     cells.user_records_load: cell_ops.USER_RECORDS_LOAD_SQL,
     field_lines.purchase_report: field_line_ops.PURCHASE_REPORT_SQL,
@@ -39,6 +43,7 @@ JOBS = {
     cells.cells_get_rows: cell_ops.CELLS_GET_ROWS_SQL,
     cells.cells_get_value: cell_ops.CELLS_GET_VALUE_SQL,
     cells.cells_row_count: cell_ops.CELLS_ROW_COUNT_SQL,
+    cells.salary_history: cell_ops.SALARY_HISTORY_SQL,
     films.extract_records: film_ops.EXTRACT_RECORDS_SQL,
     films.read_json_lines: films.READ_JSON_LINES_SQL,
     films.film_preview: film_ops.FILM_PREVIEW_SQL,

@@ -87,7 +87,7 @@ def test_gender_count_by_dept_counts_exact_gender_after_trim(emp, dept):
     assert rows(ops.gender_count_by_dept(emp, dept)) == [(101, "Sales", 1), (102, "R&D", 1)]
 
 
-def test_workforce_report_from_files(spark, scratch):
+def test_workforce_report_from_files(spark, scratch, capsys):
     emp_path, dept_path = os.path.join(scratch, "emp.txt"), os.path.join(scratch, "dept.txt")
     with open(emp_path, "w", encoding="utf-8") as fh:
         for r in EMPLOYEES:
@@ -96,6 +96,14 @@ def test_workforce_report_from_files(spark, scratch):
         fh.write("".join(f"{d},{n}\n" for d, n in DEPARTMENTS))
     got = rows(jobs.workforce_report(spark, emp_path, dept_path, os.path.join(scratch, "out")))
     assert got == [(101, "Sales", 1), (102, "R&D", 1)]
+    printed = capsys.readouterr().out.split("-- ")[1:]
+    others = {
+        "avg_salary_by_dept", "headcount_by_dept", "employees_with_dept", "high_earners", "top_salary_dept",
+        "empty_departments", "total_headcount", "employees_in_city", "payroll_by_city",
+    }
+    assert {p.split("\n")[0] for p in printed} == others
+    total = next(p for p in printed if p.startswith("total_headcount"))
+    assert total.split()[-1] == str(sum(r[0] is not None for r in EMPLOYEES))
     with pytest.raises(Exception):
         jobs.workforce_report(spark, emp_path, dept_path, os.path.join(scratch, "out"))
 
