@@ -136,8 +136,8 @@ def workforce_report(spark: SparkSession, employees_path: str, departments_path:
     )
     analyses = workforce_analyses(emp, dept)
     stored = analyses.pop("gender_count_by_dept")
-    actions = {name: lambda df=df: df.limit(PRINTED_ROWS).toPandas() for name, df in analyses.items()}
+    actions = {name: lambda df=df: df.limit(PRINTED_ROWS).collect() for name, df in analyses.items()}
     results = run_concurrently({"gender_count_by_dept": lambda: store_gender_count(stored, output), **actions})
-    for name in analyses:
-        print(f"-- {name}\n{results[name].to_string(index=False)}")
+    for name, df in analyses.items():
+        print(f"-- {name}", "\t".join(df.columns), *("\t".join(map(str, row)) for row in results[name]), sep="\n")
     return results["gender_count_by_dept"]
