@@ -3,12 +3,11 @@
 Two searches, whose labels are joined:
 
 * fixed phrases ("MIT License" and the like), whose words must follow each other;
-* an exact set-similarity join with notice templates: a passage matches a template when it holds at least
-  ``CONTAINMENT`` of the template's distinct words and all words that name the license. All words of
-  the templates are put in one
-  order, the rarest in the corpus first. A passage that matches must share one of the few rarest words of the
-  template (prefix filter), hold enough words (length filter), and leave enough words after
-  the first shared one (positional filter). Only the passages that pass are compared in full.
+* an exact set-similarity join with notice templates: a block of words, ``SLACK`` times as long as the template, matches it when it
+  holds at least ``CONTAINMENT`` of the template's distinct words and the words that name the license, one after the other. All
+  words of the templates are put in one order, the rarest in the corpus first. A passage with a matching block must
+  share one of the few rarest words of the template (prefix filter), hold enough words (length filter), and leave
+  enough words after the first shared one (positional filter). Only in passages that pass are the blocks compared.
 
 Notices are often wrapped. A text is therefore cut into pieces of whole lines, each longer than any
 template, and a passage is a piece with the next one, so that every notice lies in one passage.
@@ -28,6 +27,8 @@ from tessera.llm.text import let
 from tessera.session import materialize, new_work_path
 
 CONTAINMENT = 0.8
+# How much longer than its template a notice may be, for words put in between and marks at the start of lines.
+SLACK = 1.5
 # The score of a text that has a fixed phrase but matches no template.
 PHRASE_SCORE = 0.5
 
@@ -40,17 +41,17 @@ PHRASES = {
 # The customary wording of common notices, with the words that tell a license from others of
 # like wording.
 TEMPLATES: list[tuple[str, ...]] = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license version 2"),
     ("apache-2.0", "you may not use this file except in compliance with the License", "apache"),
     ("mit", "Released under the MIT License", "mit"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu general public 3"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "free of charge"),
+    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu general public license version 3"),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general public"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution and use"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license v 2"),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution 4"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4"),
-    ("all-rights-reserved", "All rights reserved"),
+    ("all-rights-reserved", "All rights reserved", "all rights reserved"),
 ]
 
 _WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
@@ -108,23 +109,34 @@ def license_labels(docs: DataFrame, templates: list[tuple[str, ...]] | None = No
     # Half as long again as the longest template leaves room for what starts each line of a comment.
     least = max((len(text) for _, text, *_ in templates), default=1) * 3 // 2
 
+    named = "|".join(sorted({_in_a_row(names) for *_, names in wanted}))
+
     body = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
     pieces = F.transform(
         F.regexp_extract_all(F.lower("body"), F.lit(rf"(?s).{{{least}}}[^\n]*+\n?|.+"), F.lit(0)),
-        lambda piece: F.array_intersect(F.split(piece, f"[^{_WORD}]+"), vocabulary),
+        lambda piece: F.struct(piece.alias("text"), F.array_intersect(F.split(piece, f"[^{_WORD}]+"), vocabulary).alias("words")),
     )
     none = F.array().cast("array<string>")
-    passages = let(
-        pieces, lambda ps: F.transform(ps, lambda p, i: F.array_union(p, F.coalesce(F.get(ps, i + 1), none)))
-    )
+
+    def with_next(ps: Column) -> Column:
+        def passage(p: Column, i: Column) -> Column:
+            after = F.get(ps, i + 1)
+            return F.struct(
+                F.concat(p["text"], F.coalesce(after["text"], F.lit(""))).alias("text"),
+                F.array_union(p["words"], F.coalesce(after["words"], none)).alias("words"),
+            )
+
+        return F.transform(ps, passage)
+
+    passages = let(pieces, with_next)
     rows = materialize(
         body.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             _words_in(F.col("body")).alias("n_words"),
             _phrases(F.col("body")).alias("base"),
-            # Length filter: no template is satisfied by fewer words.
-            F.filter(passages, lambda words: F.size(words) >= min(need, default=1)).alias("passages"),
+            # No template is satisfied by fewer words, or without the words that name a license.
+            F.filter(passages, lambda p: (F.size(p["words"]) >= min(need, default=1)) & F.regexp_like(p["text"], F.lit(named))).alias("passages"),
         ),
         new_work_path(spark, "license-passages"),
     )
@@ -145,6 +157,11 @@ def license_labels(docs: DataFrame, templates: list[tuple[str, ...]] | None = No
     )
 
 
+def _in_a_row(words: list[str]) -> str:
+    """A pattern for words that follow each other; without words it matches everything."""
+    return f"(?<![{_WORD}]){f'[^{_WORD}]+'.join(words)}(?![{_WORD}])" if words else ""
+
+
 def _all_words(wanted: list[tuple[str, list[str], list[str]]]) -> list[str]:
     return sorted({w for _, words, names in wanted for w in (*words, *names)})
 
@@ -152,29 +169,45 @@ def _all_words(wanted: list[tuple[str, list[str], list[str]]]) -> list[str]:
 def _matching_passages(rows: DataFrame, wanted: list[tuple[str, list[str], list[str]]], need: list[int]) -> DataFrame:
     """``row, label, share`` for each passage and template that match."""
     spark = rows.sparkSession
-    passages = rows.where(F.size("passages") > 0).select("row", F.explode("passages").alias("words"))
+    passages = rows.where(F.size("passages") > 0).select("row", F.inline("passages"))
     # One count for each word of the templates.
     counts = dict(passages.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     order = sorted(_all_words(wanted), key=lambda w: (counts.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
     prefixes = [
-        (t, label, len(words), need[t], rank[w], i, sorted(rank[x] for x in words), [rank[x] for x in names])
+        (label, len(words), need[t], rank[w], i, sorted(rank[x] for x in words), words, f" {' '.join(names)} ")
         for t, (label, words, names) in enumerate(wanted)
         for i, w in enumerate(sorted(words, key=rank.get)[: len(words) - need[t] + 1])
     ]
     index = spark.createDataFrame(
-        prefixes, "template int, label string, size int, need int, word int, at int, words array<int>, names array<int>"
+        prefixes, "label string, size int, need int, word int, at int, words array<int>, template array<string>, names string"
     )
     ordered = F.array(*(F.lit(w) for w in order)).cast("array<string>")
     ranked = passages.select(
         "row",
+        "text",
         F.array_sort(F.transform("words", lambda w: (F.array_position(ordered, w) - 1).cast("int"))).alias("held"),
     )
-    tokens = ranked.select("row", "held", F.posexplode("held").alias("held_at", "word"))
+    tokens = ranked.select("row", "text", "held", F.posexplode("held").alias("held_at", "word"))
     met = (
         tokens.join(F.broadcast(index), "word")  # a few rows for each template
         .where(F.least(F.col("size") - F.col("at"), F.size("held") - F.col("held_at")) >= F.col("need"))
     )
-    share = F.size(F.array_intersect("held", "words"))
-    named = F.size(F.array_except("names", "held")) == 0
-    return met.where((share >= F.col("need")) & named).select("row", "label", (share / F.col("size")).alias("share"))
+    close = met.where(F.size(F.array_intersect("held", "words")) >= F.col("need"))
+    length = F.ceil(F.size("template") * SLACK).cast("int")
+
+    def held_by(block: Column) -> Column:
+        named = F.contains(F.concat(F.lit(" "), F.array_join(block, " "), F.lit("  ")), F.col("names"))
+        return F.when(named, F.size(F.array_intersect(block, F.col("template")))).otherwise(0)
+
+    # The most words of the template that any block of the passage holds.
+    best = let(
+        F.array_remove(F.split("text", f"[^{_WORD}]+"), ""),
+        lambda found: F.array_max(
+            F.transform(
+                F.sequence(F.lit(1), F.greatest(F.size(found) - length + 1, F.lit(1))),
+                lambda i: let(F.slice(found, i, length), held_by),
+            )
+        ),
+    )
+    return close.withColumn("share", best).where("share >= need").select("row", "label", (F.col("share") / F.col("size")).alias("share"))

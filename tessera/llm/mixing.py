@@ -24,13 +24,14 @@ from tessera.session import materialize, new_work_path
 MOST_EPOCHS = 3
 # Sources in order weigh 1, 2, 3, 1, 2, 3, ...
 WEIGHTS = 3
+LEAST_WEIGHT = 0.05
 _UNIT = 2.0**53
 
 
 def quality_weight(text: str) -> Column:
-    """A weight from 0.05 to 1 that falls with the share of symbols in a text."""
+    """A weight from ``LEAST_WEIGHT`` to 1 that falls with the share of symbols in a text."""
     share = F.coalesce(F.try_divide(count_of(text, "#*$%&|<>"), F.length(text)), F.lit(0.0))
-    return F.greatest(F.lit(0.05), 1 - 5 * share)
+    return F.greatest(F.lit(LEAST_WEIGHT), 1 - 5 * share)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -86,9 +87,10 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     uniform = (F.shiftrightunsigned("hash", 11) + 0.5) / _UNIT
     keyed = rows.withColumn("key", -F.log(uniform) / F.col("weight"))
-    # Buckets rise with the key, so bucket order is key order.
-    buckets = default_buckets(rows)
-    bucket = F.floor((1 - F.exp(-F.col("key"))) * buckets)
+    # Buckets rise with the key, so bucket order is key order. Keys of documents that weigh w are spread evenly by
+    # 1 - exp(-w * key); the mean over the possible weights spreads those of any source over most buckets.
+    buckets, spread = default_buckets(rows), (1.0, 0.5, 0.25, 0.12, LEAST_WEIGHT)
+    bucket = F.floor(sum(1 - F.exp(-w * F.col("key")) for w in spread) * (buckets / len(spread)))
     order = [F.col("key"), F.col("doc_id"), F.col("size"), F.col("row")]
     drawn = running_sums(keyed, ["source"], bucket, order, F.col("size"), "before", targets)
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))

@@ -97,6 +97,9 @@ FIXED = (
     SpanRule("card", r"[0-9](?:[ -]?[0-9])++", _card),
     SpanRule("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(10, 15), needs="+"),
 )
+# Numbers that begin with a date: year, month and day, or day, month and year.
+_MONTH, _DAY = "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"
+_DATE = rf"^(?:(?:19|20)[0-9]{{2}}[ .-]{_MONTH}[ .-]{_DAY}|{_DAY}[ .-]{_MONTH}[ .-](?:19|20)[0-9]{{2}})(?![0-9])"
 ADDED = (
     SpanRule(
         "card_number",
@@ -107,7 +110,7 @@ ADDED = (
         "phone_number",
         r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-][0-9]{2,4}){2,4}+(?![0-9])"
         r"|\+[0-9]{1,3}[ .-]?\([0-9]{2,4}\)[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-        lambda v: F.length(digits(v)).between(9, 15),
+        lambda v: F.length(digits(v)).between(9, 15) & ~F.regexp_like(v, F.lit(_DATE)),
     ),
     SpanRule("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", mod97),
 )

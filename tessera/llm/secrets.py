@@ -12,8 +12,12 @@ owner share one. Every row gives one row, repeated rows included.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.llm.text import SpanRule, all_spans, count_kind, span_text
 from tessera.operators.joins import spread_join
@@ -94,26 +98,42 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     )
 
 
+@F.pandas_udf(StringType())
+def _hidden(texts: pd.Series, places: pd.Series) -> pd.Series:
+    """The texts with ``HIDDEN`` in these places, given as pairs of start and end; places that overlap are hidden as one."""
+
+    def hide(text: str | None, spans: Iterable[dict] | None) -> str | None:
+        if text is None or spans is None:
+            return None
+        parts, done = [], 0
+        for start, end in sorted((s["start"], s["end"]) for s in spans):
+            if start >= done:
+                parts += [text[done:start], HIDDEN]
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
+
+    return pd.Series([hide(t, s) for t, s in zip(texts, places, strict=True)], dtype="object")
+
+
 def hide_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets that look live replaced by ``HIDDEN``; ``n_chars`` follows the text.
 
-    Copied examples stay, and so do all documents.
+    Copied examples stay, and so do all documents. Secrets are hidden where they were found, so equal characters elsewhere stay too.
     """
     found = find_secrets(docs).where(F.size("live") > 0)
-    hidden = found.groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("key")).agg(F.first("live").alias("live"))
-    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    joined = keyed.join(hidden, F.col("of").eqNullSafe(F.col("doc.doc_id")) & (F.col("key") == F.col("text_key")), "left")
 
-    def hidden_in(text: Column, span: Column) -> Column:
-        name = F.when(span["kind"] == "assign", F.regexp_extract(span["value"], _ASSIGN, 1)).otherwise("")
-        return F.replace(text, span["value"], F.concat(name, F.lit(HIDDEN)))
+    # The secret is the end of an assignment.
+    def place(span: Column) -> Column:
+        start = F.when(span["kind"] == "assign", span["end"] - F.length(_credential(span))).otherwise(span["start"])
+        return F.struct(start.cast("bigint").alias("start"), span["end"].alias("end"))
 
-    # The longest first: a secret is no longer found once a shorter one within it is hidden.
-    longest = F.transform(
-        F.array_sort(F.transform("live", lambda s: F.struct((-F.length(s["value"])).alias("order"), s.alias("span")))),
-        lambda x: x["span"],
+    hidden = found.groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("key")).agg(
+        F.first(F.transform("live", place)).alias("places")
     )
-    changed = joined.withColumn("clean", F.when(F.col("live").isNotNull(), F.aggregate(longest, F.col("doc.text"), hidden_in)))
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    joined = keyed.join(hidden, F.col("of").eqNullSafe(F.col("doc.doc_id")) & (F.col("key") == F.col("text_key")), "left")
+    # Only texts with secrets are sent to Python.
+    changed = joined.withColumn("clean", _hidden(F.when(F.col("places").isNotNull(), F.col("doc.text")), F.col("places")))
     values = {
         "text": F.coalesce("clean", "doc.text"),
         "n_chars": F.length("clean").cast("bigint"),

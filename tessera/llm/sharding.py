@@ -131,22 +131,20 @@ def propagate(tally: DataFrame, targets: list[int], max_rounds: int = MAX_ROUNDS
             break
         quota = F.create_map(*(F.lit(x) for (s, t), n in quotas.items() for x in (s * shards + t, n)))
         # Smaller shares first: they finish more groups.
-        order = [F.col("n"), F.col("grp")]
-        queue = Window.partitionBy("shard", "goal").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        left = F.coalesce(quota[F.col("shard") * shards + F.col("goal")], F.lit(0)) - F.coalesce(
-            F.sum("n").over(queue), F.lit(0)
-        )
-        moved = F.when(F.col("goal") == F.col("shard"), F.lit(0)).otherwise(
-            F.greatest(F.lit(0), F.least(F.col("n"), left))
-        )
+        buckets = default_buckets(tally)
+        band = F.least(F.col("n"), F.lit(15)) * buckets + F.pmod(F.xxhash64("grp"), F.lit(buckets))
+        queue = running_sums(wishes.where("goal <> shard"), ["shard", "goal"], band, [F.col("n"), F.col("grp")], F.col("n"), "before")
+        left = F.coalesce(quota[F.col("shard") * shards + F.col("goal")], F.lit(0)) - F.col("before")
+        moved = F.greatest(F.lit(0), F.least(F.col("n"), left))
         parts = F.array(
             F.struct("shard", (F.col("n") - F.col("moved")).alias("n")),
             F.struct(F.col("goal").alias("shard"), F.col("moved").alias("n")),
         )
         tally = materialize(
-            wishes.withColumn("moved", moved.cast("bigint"))
+            queue.withColumn("moved", moved.cast("bigint"))
             .select("grp", F.inline(parts))
             .where("n > 0")
+            .unionByName(wishes.where("goal = shard").select("grp", "shard", "n"))
             .groupBy("grp", "shard")
             .agg(F.sum("n").alias("n")),
             new_work_path(spark, "shard-tally"),

@@ -1,24 +1,25 @@
 """Toxicity of texts by matched clauses, with a weighted finite-state grammar.
 
-A lexicon maps words to classes: insult, threat, target ("you"), negation and reported speech. Small
-transducers each follow one circumstance of a clause, such as "has named a target" or "is within reach
-of a negation", and say how it changes the weight of an insult or threat that comes next. They are
-composed into one machine over clauses. A clause weighs as much as its strongest match, and a
-document's score is the chance that at least one of its clauses is toxic, were they independent.
+A lexicon maps words to classes: insults, slurs (words such as "trash" that insult only when said of
+someone), threats, targets ("you"), links ("are"), intent ("will"), negation and reported speech. Small transducers each
+remember one circumstance of a clause, such as "has named a target" or "is within reach of a negation". They are
+composed into one machine over clauses. A match is a word together with the circumstances it needs: a slur needs a
+target and a link before it or an insult beside it, a threat an intent before and a target after it. Negation and reported speech
+take a match below ``THRESHOLD``. A document scores as much as its heaviest clause, so its length does not matter.
 
 Insults are learned from labelled documents: the word beginnings that few clean documents
 hold, chosen one after another, each the one that explains most toxic documents not yet explained.
-A list of common insults is always part of the lexicon.
+A list of common insults is always part of the lexicon, and slurs stay slurs whatever the labels say.
 
 Only the text decides the score. Null and empty texts score ``NO_MATCH``, as all texts without a match do.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,51 +37,71 @@ _PREFIXES = (4, 5, 6, 8)
 
 # Plain lists of words by class; entries ending in "*" match all words that begin so.
 LEXICON = {
-    "insult": "idiot* moron* stupid* imbecile* loser losers pathetic worthless scum vermin subhuman trash garbage "
-    "disgusting clown clowns dumbass* filth",
-    "threat": "kill kills killing hurt destroy murder beat beating burn stab shoot",
-    "target": "you your yours yourself u he she they him her them du dich dein* ihr tu te toi vous tú ti usted*",
-    "negation": "not never isn't aren't don't won't nobody nicht kein* jamais nunca",
+    "insult": "idiot* moron* stupid* imbecile* loser losers scum vermin subhuman dumbass*",
+    "slur": "trash garbage filth clown clowns pathetic worthless disgusting",
+    "threat": "kill hurt destroy murder beat burn stab shoot",
+    "target": "you u yourself him her them dich dir euch te toi vous ti",
+    "link": "are is re be bist seid es eres êtes",
+    "intent": "will ll gonna going shall werde werden vais voy",
+    "negation": "not never isn aren don won nobody nicht kein* jamais nunca",
     "report": "said says wrote called claims quote* quoted sagte dit dijo",
 }
-WEIGHTS = {"insult": 0.9, "threat": 0.25}
 
 
 @dataclass(frozen=True)
 class Circumstance:
-    """A transducer of one memory: a word of ``on`` starts it, and it lasts ``reach`` words.
+    """A transducer of one memory: a word of class ``name`` starts it, and it lasts ``reach`` words.
 
-    While it lasts, insults and threats are multiplied by these factors.
+    While it lasts, matches are multiplied by ``factor``.
     """
 
-    on: str
+    name: str
     reach: int
-    insult: float
-    threat: float
+    factor: float = 1.0
+
+
+@dataclass(frozen=True)
+class Match:
+    """A word of class ``kind`` weighs ``weight`` if all circumstances of ``needs`` hold."""
+
+    kind: str
+    weight: float
+    needs: frozenset[str] = frozenset()
 
 
 CIRCUMSTANCES = (
-    Circumstance("target", 6, 1.1, 3.0),
-    Circumstance("negation", 2, 0.5, 0.2),
-    Circumstance("report", 8, 0.6, 0.5),
+    Circumstance("target", 5),
+    Circumstance("link", 3),
+    Circumstance("insult", 12),
+    Circumstance("intent", 4),
+    Circumstance("threat", 2),
+    Circumstance("negation", 4, 0.28),
+    Circumstance("report", 12, 0.28),
 )
+MATCHES = (
+    Match("insult", 1.0),
+    Match("slur", 0.2),
+    Match("slur", 0.9, frozenset({"target", "link"})),
+    Match("slur", 0.9, frozenset({"insult"})),
+    Match("threat", 0.15),
+    Match("target", 0.8, frozenset({"threat", "intent"})),
+)
+# Insults of the lexicon; learned ones weigh as much as they are precise.
+INSULT_WEIGHT = 0.9
+_HEAVY = ("insult", "slur", "threat")
 
 
-def compose(parts: tuple[Circumstance, ...] = CIRCUMSTANCES) -> dict:
-    """The product machine: ``(state, class) -> (next state, factor)``.
+@cache
+def step(state: tuple[int, ...], kind: str) -> tuple[tuple[int, ...], float]:
+    """The composed machine: the state after a word of class ``kind``, and the weight of what it completes.
 
-    A state holds, for each part, how many words it still lasts.
+    A state holds, for each circumstance, how many words it still lasts.
     """
-    machine = {}
-    for state in itertools.product(*(range(p.reach + 1) for p in parts)):
-        for kind in ("", *LEXICON):
-            factor = 1.0
-            for left, part in zip(state, parts, strict=True):
-                if left and kind in WEIGHTS:
-                    factor *= getattr(part, kind)
-            after = tuple(p.reach if kind == p.on else max(left - 1, 0) for left, p in zip(state, parts, strict=True))
-            machine[state, kind] = after, factor
-    return machine
+    held = {c.name for c, left in zip(CIRCUMSTANCES, state, strict=True) if left}
+    weight = max((m.weight for m in MATCHES if m.kind == kind and m.needs <= held), default=0.0)
+    for c in CIRCUMSTANCES:
+        weight *= c.factor if c.name in held else 1.0
+    return tuple(c.reach if kind == c.name else max(left - 1, 0) for c, left in zip(CIRCUMSTANCES, state, strict=True)), weight
 
 
 @dataclass
@@ -95,51 +116,48 @@ class Grammar:
         import regex
 
         whole, begins = {}, {}
-        for kind, entries in LEXICON.items():
-            for entry in entries.split():
-                (begins if entry.endswith("*") else whole)[entry.rstrip("*")] = kind, WEIGHTS.get(kind, 0.0)
         for w, weight in self.learned.items():
             (whole if w.endswith(" ") else begins)[w.rstrip()] = "insult", weight
-        machine = compose()
-        sizes = sorted({len(b) for b in begins})
-        # Clauses are read only around words that can weigh something.
-        heavy = sorted({w for d in (whole, begins) for w, (kind, _) in d.items() if kind in WEIGHTS})
+        for kind, entries in LEXICON.items():
+            for entry in entries.split():
+                (begins if entry.endswith("*") else whole)[entry.rstrip("*")] = kind, INSULT_WEIGHT if kind == "insult" else 1.0
+        sizes = sorted({len(b) for b in begins}, reverse=True)
         start = tuple(0 for _ in CIRCUMSTANCES)
+        # Clauses are read only around words that can weigh something.
         finder = ahocorasick.Automaton()
-        for w in heavy:
+        for w in {w for d in (whole, begins) for w, (kind, _) in d.items() if kind in _HEAVY}:
             finder.add_word(w, len(w))
         finder.make_automaton()
-        clause_end, word = regex.compile(r"[.!?;:\n]"), regex.compile(r"[\p{L}\p{M}']+")
+        clause_end, word = regex.compile(r"[.!?;\n]"), regex.compile(r"[\p{L}\p{M}]+")
 
         def classify(w: str) -> tuple[str, float]:
             if w in whole:
                 return whole[w]
-            return next((begins[w[:n]] for n in reversed(sizes) if w[:n] in begins), ("", 0.0))
+            return next((begins[w[:n]] for n in sizes if w[:n] in begins), ("", 1.0))
 
         def clause_weight(clause: str) -> float:
-            state, best = start, 0.0
             kinds = [classify(w) for w in word.findall(clause)]
-            named = any(kind == "target" for kind, _ in kinds)
+            # Reported speech may also be marked after it.
+            reported = CIRCUMSTANCES[-1].factor if any(kind == "report" for kind, _ in kinds) else 1.0
+            state, best = start, 0.0
             for kind, weight in kinds:
-                # A target counts wherever it stands in the clause.
-                if named and kind in WEIGHTS and not state[0]:
-                    state = (1, *state[1:])
-                state, factor = machine[state, kind]
-                best = max(best, min(weight * factor, 0.99))
-            return best
+                if kind != "report":
+                    state, match = step(state, kind)
+                    best = max(best, match * weight)
+            return best * reported
 
         def score(text: str | None) -> float:
             low = (text or "").lower()
-            clean, done = 1.0 - NO_MATCH, -1
-            for end, size in finder.iter(low):
+            worst, done = NO_MATCH, -1
+            for end, size in finder.iter(low) if len(finder) else ():
                 at = end - size + 1
-                if at <= done or (at and (low[at - 1].isalpha() or low[at - 1] == "'")):
+                if at <= done or (at and low[at - 1].isalpha()):
                     continue
-                before = max(low.rfind(c, 0, at) for c in ".!?;:\n") + 1
+                before = max(low.rfind(c, 0, at) for c in ".!?;\n") + 1
                 stop = clause_end.search(low, at)
                 done = stop.start() if stop else len(low)
-                clean *= 1 - clause_weight(low[before:done])
-            return 1 - clean
+                worst = max(worst, clause_weight(low[before:done]))
+            return worst
 
         return score
 
@@ -173,7 +191,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOC
     # Toxic documents of the sample with their telling words: bounded by ``fit_documents``.
     rows = held.where(toxic).join(telling, "begins").groupBy("doc_id").agg(F.collect_set("begins")).collect()
     precision = {r["begins"]: (r["bad"] + 0.5) / (r["all"] + 1) for r in telling.collect()}
-    return Grammar(_cover([set(r[1]) for r in rows], precision))
+    slurs = tuple(LEXICON["slur"].split())
+    return Grammar(_cover([{w for w in r[1] if not any(s.startswith(w.rstrip()) for s in slurs)} for r in rows], precision))
 
 
 def _cover(documents: list[set[str]], precision: dict[str, float]) -> dict[str, float]:
