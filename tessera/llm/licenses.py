@@ -109,7 +109,12 @@ def license_labels(docs: DataFrame, templates: list[tuple[str, ...]] | None = No
     # Half as long again as the longest template leaves room for what starts each line of a comment.
     least = max((len(text) for _, text, *_ in templates), default=1) * 3 // 2
 
-    named = "|".join(sorted({_in_a_row(names) for *_, names in wanted}))
+    naming = F.array(*(F.array(*map(F.lit, names)).cast("array<string>") for names in sorted({tuple(n) for *_, n in wanted})))
+
+    def possible(passage: Column) -> Column:
+        # No template is satisfied by fewer words, or without the words that name a license.
+        named = F.exists(naming, lambda names: F.size(F.array_except(names, passage["words"])) == 0)
+        return (F.size(passage["words"]) >= min(need, default=1)) & named
 
     body = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
     pieces = F.transform(
@@ -135,8 +140,7 @@ def license_labels(docs: DataFrame, templates: list[tuple[str, ...]] | None = No
             "doc_id",
             _words_in(F.col("body")).alias("n_words"),
             _phrases(F.col("body")).alias("base"),
-            # No template is satisfied by fewer words, or without the words that name a license.
-            F.filter(passages, lambda p: (F.size(p["words"]) >= min(need, default=1)) & F.regexp_like(p["text"], F.lit(named))).alias("passages"),
+            F.filter(passages, possible).alias("passages"),
         ),
         new_work_path(spark, "license-passages"),
     )
@@ -157,11 +161,6 @@ def license_labels(docs: DataFrame, templates: list[tuple[str, ...]] | None = No
     )
 
 
-def _in_a_row(words: list[str]) -> str:
-    """A pattern for words that follow each other; without words it matches everything."""
-    return f"(?<![{_WORD}]){f'[^{_WORD}]+'.join(words)}(?![{_WORD}])" if words else ""
-
-
 def _all_words(wanted: list[tuple[str, list[str], list[str]]]) -> list[str]:
     return sorted({w for _, words, names in wanted for w in (*words, *names)})
 
