@@ -1,10 +1,9 @@
 """Near-duplicate vectors by cosine, exact over all pairs.
 
-Vectors are dealt into blocks, and one task multiplies two blocks: a tile. The tile works on int8
-copies of the unit vectors. Each vector's rounding error is known exactly, so every
-product comes with a bound on how far the true cosine can lie from it. Pairs clearly above or below
-the threshold are decided by that bound; only the others are computed in double
-precision from the full vectors.
+Vectors are dealt into blocks, and one task multiplies two blocks: a tile. Tiles receive int8 copies of the unit
+vectors only. Each vector's rounding error is known exactly, so every product comes with a bound on how far the
+true cosine can lie from it, and most pairs are decided by that bound. The vectors of the others are fetched in full
+for a second pass, which computes just those pairs in double precision.
 
 A tile returns one row per linked vector, its number of links and the smallest node it is
 connected to there, never the pairs themselves. Equal vectors are multiplied once. The number of tiles
@@ -16,8 +15,11 @@ vectors of different lengths. Every row gives one row, repeated rows included.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,52 +42,85 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values.astype(np.int8), scale, error
 
 
-def tile_links(left: np.ndarray, right: np.ndarray, same: bool, threshold: float):
-    """The linked pairs of a tile, as rows of the left and columns of the right block and which pairs of them link.
+def _unit(lists: pa.Array, length: int) -> np.ndarray:
+    vectors = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"])
+        for length in lengths.unique().to_pylist():
+            rows = batch.filter(pc.equal(lengths, length))
+            values, scale, error = quantised(_unit(rows["embedding"], length))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows["node"],
+                    rows["copies"],
+                    pa.array(np.full(len(values), length, dtype=np.int32)),
+                    pa.array([v.tobytes() for v in values], pa.binary()),
+                    pa.array(scale),
+                    pa.array(error),
+                ],
+                names=["node", "copies", "length", "int8s", "scale", "error"],
+            )
 
-    Rows and columns without a possible link are left out. If both blocks are the
-    same, every pair comes once.
+
+def tile_pairs(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], same: bool, threshold: float):
+    """Rows of the left and columns of the right block, which pairs of them surely link, and which may.
+
+    A block is given by its int8 values, scales and errors. Rows and columns without a possible link are left out. If
+    both blocks are the same, every pair comes once.
     """
-    unit = [x / np.linalg.norm(x, axis=1)[:, None] for x in (left, right)]
-    (qa, sa, ea), (qb, sb, eb) = map(quantised, unit)
-    rows, columns = (qa * sa[:, None]).astype(np.float32), (qb * sb[:, None]).astype(np.float32).T
-    # |x.y - x'.y'| <= |x - x'| |y'| + |x| |y - y'|, and a term for single precision.
-    slack = 1e-6 + 2.4e-7 * left.shape[1]
-    widest = ea.max() * (1 + eb.max()) + eb.max() + slack
-    for at in range(0, len(left), _STRIP):
+    (qa, sa, ea), (qb, sb, eb) = left, right
+    # Sums of whole numbers that a float holds exactly do not depend on their order.
+    exact = np.float32 if qa.shape[1] * 127**2 < 2**24 else np.float64
+    rows, columns = qa.astype(exact), qb.astype(exact).T
+    rough = [s.astype(np.float32) for s in (sa, sb)]
+    widest = ea.max() * (1 + eb.max()) + eb.max() + 1e-5
+    for at in range(0, len(rows), _STRIP):
         first = at if same else 0
-        near = rows[at : at + _STRIP] @ columns[:, first:]
-        possible = near >= threshold - widest
+        product = rows[at : at + _STRIP] @ columns[:, first:]
+        possible = product * rough[0][at : at + _STRIP, None] * rough[1][first:] >= threshold - widest
         if same:
-            possible[:, : len(near)] &= ~np.tri(len(near), dtype=bool)
+            possible[:, : len(product)] &= ~np.tri(len(product), dtype=bool)
         i = np.nonzero(possible.any(axis=1))[0]
         if not len(i):
             continue
         j = np.nonzero(possible[i].any(axis=0))[0]
-        possible, near = possible[np.ix_(i, j)], near[np.ix_(i, j)]
+        possible, product = possible[np.ix_(i, j)], product[np.ix_(i, j)]
         i, j = i + at, j + first
-        bound = ea[i, None] * (1 + eb[j]) + eb[j] + slack
-        linked = possible & (near - bound >= threshold)
-        x, y = np.nonzero(possible & ~linked & (near + bound >= threshold))
-        for part in np.array_split(np.arange(len(x)), len(x) // 65536 + 1):
-            exact = np.einsum("ij,ij->i", unit[0][i[x[part]]], unit[1][j[y[part]]])
-            linked[x[part], y[part]] = exact >= threshold
-        yield i, j, linked
+        near = product.astype(np.float64) * sa[i, None] * sb[j]
+        # |x.y - x'.y'| <= |x - x'| |y'| + |x| |y - y'|
+        bound = ea[i, None] * (1 + eb[j]) + eb[j]
+        sure = possible & (near - bound >= threshold)
+        yield i, j, sure, possible & ~sure & (near + bound >= threshold)
+
 
+def _tile(threshold: float, full: bool):
+    """Links the pairs of a tile that int8 values decide or, with ``full`` vectors at hand, the others."""
 
-def _tile(threshold: float):
     def links(tile: pa.Table) -> pa.Table:
-        side = tile["side"].to_numpy()
+        side, length = tile["side"].to_numpy(), tile["length"][0].as_py()
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        flat = tile["embedding"].combine_chunks()
-        vectors = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(tile), -1)
+        values = np.frombuffer(b"".join(tile["int8s"].to_pylist()), dtype=np.int8).reshape(-1, length)
+        unit = _unit(tile["embedding"].combine_chunks(), length) if full else None
         same = not side.any()
         a = np.nonzero(side == 0)[0]
         b = a if same else np.nonzero(side == 1)[0]
-        found, root = np.zeros(len(tile), dtype=np.int64), node.copy()
+        found, root, unsure = np.zeros(len(tile), dtype=np.int64), node.copy(), np.zeros(len(tile), dtype=bool)
         if len(a) and len(b):
-            for i, j, linked in tile_links(vectors[a], vectors[b], same, threshold):
+            known = (values, tile["scale"].to_numpy(), tile["error"].to_numpy())
+            for i, j, linked, rest in tile_pairs([k[a] for k in known], [k[b] for k in known], same, threshold):
                 x, y = a[i], b[j]
+                if full:
+                    linked = np.zeros_like(rest)
+                    p, q = np.nonzero(rest)
+                    for part in np.array_split(np.arange(len(p)), len(p) // 65536 + 1):
+                        cosine = np.einsum("ij,ij->i", unit[x[p[part]]], unit[y[q[part]]])
+                        linked[p[part], q[part]] = cosine >= threshold
+                else:
+                    unsure[x[rest.any(axis=1)]] = unsure[y[rest.any(axis=0)]] = True
                 found[x] += linked @ copies[y]
                 found[y] += copies[x] @ linked
                 # Only rows that still meet another root have something to join.
@@ -93,8 +128,9 @@ def _tile(threshold: float):
                     met = np.unique(np.append(root[y][linked[r]], root[x[r]]))
                     if len(met) > 1:
                         root[np.isin(root, met)] = met[0]
-        some = found > 0
-        return pa.table({"node": node[some], "links": found[some], "root": root[some]})
+        some = pa.array((found > 0) | unsure)
+        place = {c: tile[c] for c in ("i", "j", "side")}
+        return pa.table({"node": node, "links": found, "root": root, "unsure": unsure} | place).filter(some)
 
     return links
 
@@ -114,26 +150,31 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, block: int =
         .withColumn("node", F.monotonically_increasing_id()),
         new_work_path(spark, "vectors"),
     )
+    described = materialize(
+        distinct.select("node", "copies", "embedding").mapInArrow(
+            _describe, "node long, copies long, length int, int8s binary, scale double, error double"
+        ),
+        new_work_path(spark, "int8-vectors"),
+    )
     blocks = -(-distinct.count() // block) or 1
     own, other = F.col("own"), F.col("other")
     dealt = (
-        distinct.select("node", "copies", "embedding", F.size("embedding").alias("length"))
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
+        described.withColumn("own", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(
-            "node",
-            "copies",
-            "embedding",
-            "length",
-            F.least(own, other).alias("i"),
-            F.greatest(own, other).alias("j"),
-            (own > other).cast("int").alias("side"),
-        )
-    )
-    found = materialize(
-        dealt.groupBy("length", "i", "j").applyInArrow(_tile(threshold), "node long, links long, root long"),
-        new_work_path(spark, "vector-links"),
+        .select("*", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), (own > other).cast("int").alias("side"))
+        .drop("own", "other")
     )
+
+    def multiplied(rows: DataFrame, full: bool) -> DataFrame:
+        tiles = rows.groupBy("length", "i", "j")
+        return materialize(
+            tiles.applyInArrow(_tile(threshold, full), "node long, links long, root long, unsure boolean, i int, j int, side int"),
+            new_work_path(spark, "vector-links"),
+        )
+
+    decided = multiplied(dealt, False)
+    rest = decided.where("unsure").select("node", "i", "j", "side").join(described, "node").join(distinct.select("node", "embedding"), "node")
+    found = decided.unionByName(multiplied(rest, True)).where("links > 0")
     names = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     named = names.join(distinct.select("node", "least"), "node")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
