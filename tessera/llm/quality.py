@@ -10,8 +10,8 @@ documents decide the cutoffs, for each stratum (a language, say) on its own:
 * Cutoffs of a rule are tested from the mildest to the strictest and testing stops
   at the first that fails, so the sequence needs no correction of its own; the
   error level ``DELTA`` is divided among rules and strata (Bonferroni). With
-  probability ``1 - DELTA`` no stratum loses more than ``ALPHA`` of its good
-  documents.
+  probability ``1 - DELTA`` these rules reject at most ``ALPHA`` of any stratum's
+  good documents. The fixed rules, which reject more, are outside this promise.
 * Of the certified cutoffs a rule takes the one that best separates bad from good
   labelled documents, the mildest among equals. A rule that has none, for lack
   of labels, rejects nothing.
