@@ -196,16 +196,15 @@ def read_json_lines(
     kinds = {"bigint": ("BIGINT",), "string": ("STRING",)}
     body = F.regexp_replace(F.col(column), r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
     parsed = lines.select(F.col(column).alias("value"), body.alias("__body")).withColumn(
-        "__v", F.expr("try_parse_json(__body)")
+        "__v", F.expr("try_variant_get(try_parse_json('[' || __body || ']'), '$[0]', 'variant')")
     )
     ok = (
         F.col("__v").isNotNull()
         & F.expr("schema_of_variant(__v)").startswith("OBJECT")
         & F.col("__body").startswith("{")
         & F.col("__body").endswith("}")
-        # The parser stops after the first value. What follows it breaks at
-        # least one of these two wrappings.
-        & F.expr("try_parse_json('[' || __body || ']')").isNotNull()
+        # The parser stops after the first value. What follows it breaks this
+        # wrapping or the one that the value was read from.
         & F.expr("try_parse_json('{\"v\":' || __body || '}')").isNotNull()
     )
     for _, (key, type_name) in fields.items():
