@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.plans import inputs
 from tessera.session import new_work_path
 from tessera.streaming import records as rec
+from tessera.streaming import sessions
 
 TEXT_TOPIC = "text-in"
 CHANGELOG_TOPIC = "word-counts"
@@ -120,6 +121,13 @@ def hourly_word_counts(spark: SparkSession, root: str, store: str | None = None,
     return rec.hourly_counts(spark, f"{store}/counts")
 
 
+def record_sessions(spark: SparkSession, root: str, store: str | None = None, pause_seconds: int = 1800) -> DataFrame:
+    """Each source's periods of activity over all topics, cut where it paused for ``pause_seconds``; ``store`` as in :func:`stream_latest`."""
+    store = store or new_work_path(spark, "sessions")
+    sessions.stream_sessions(_all_records(spark, root), f"{store}/_checkpoint", f"{store}/times")
+    return sessions.stored_sessions(spark, f"{store}/times", pause_seconds)
+
+
 def stream_publish(spark: SparkSession, root: str, topic: str = "lines-out") -> DataFrame:
     """Text lines published as ``(path, value)`` records to a new topic,
     read back from the topic."""
@@ -143,3 +151,15 @@ SELECT topic, "partition", key, value, "offset", "timestamp" FROM (
   QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1
 ) last WHERE value IS NOT NULL
 """
+RECORD_SESSIONS_SQL = """
+WITH once AS (
+  SELECT DISTINCT key, "timestamp" AS moment, topic, "partition", "offset" FROM stream_records WHERE key IS NOT NULL
+), cut AS (
+  SELECT *, coalesce(moment - lag(moment) OVER in_order >= INTERVAL 30 MINUTE, true) AS starts FROM once
+  WINDOW in_order AS (PARTITION BY key ORDER BY moment, topic, "partition", "offset")
+), numbered AS (
+  SELECT key, moment, sum(starts::INT) OVER (PARTITION BY key ORDER BY moment, topic, "partition", "offset") AS session FROM cut
+)
+SELECT key, min(moment) AS session_start, max(moment) AS session_end, count(*) AS nb_records
+FROM numbered GROUP BY key, session
+"""

@@ -36,6 +36,7 @@ JOBS = {
     streams.stream_latest: streams.STREAM_LATEST_SQL,
     streams.topic_compaction: streams.TOPIC_COMPACTION_SQL,
     streams.hourly_word_counts: word_ops.HOURLY_WORD_COUNTS_SQL,
+    streams.record_sessions: streams.RECORD_SESSIONS_SQL,
     cells.cells_from_rows: cell_ops.CELLS_FROM_ROWS_SQL,
     cells.user_records_load: cell_ops.USER_RECORDS_LOAD_SQL,
     field_lines.purchase_report: field_line_ops.PURCHASE_REPORT_SQL,

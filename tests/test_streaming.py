@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import words
 from tessera.streaming import records as rec
+from tessera.streaming import sessions
 from tessera.streaming.kept import KeptTable
 
 SCHEMA = "key string, value string, topic string, partition int, offset bigint"
@@ -187,3 +188,47 @@ def test_compacted_topics_and_hourly_counts_do_not_depend_on_batches(spark, scra
     assert rows(spark.read.parquet(f"{scratch}/compact/unkeyed"), "value") == [("no key",)]
     hours = {(r["hour"].hour, r["word"]): r["count"] for r in rec.hourly_counts(spark, f"{scratch}/hourly").collect()}
     assert hours == {(9, "one"): 2, (9, "two"): 1, (9, "x"): 2, (9, "no"): 1, (9, "key"): 1, (10, ""): 2}
+
+
+def _plain_sessions(records, pause):
+    """Sessions by a loop over each key's sorted times; ``records`` as in the stream, copies included."""
+    found = []
+    times = {}
+    for key, _, topic, partition, offset, at in set(records):
+        if key is not None:
+            times.setdefault(key, []).append(at)
+    for key, all_at in times.items():
+        last = None
+        for at in sorted(all_at):
+            if last is None or at - last >= pause:
+                found.append([key, at, at, 0])
+            found[-1][2:] = [at, found[-1][3] + 1]
+            last = at
+    return sorted(map(tuple, found))
+
+
+def test_sessions_join_when_late_records_fill_the_pause(spark, scratch):
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    start = dt.datetime(2025, 3, 1, 23, 40)
+
+    def made_up(key, offset, minutes, micros=0):
+        return (key, None, "t", 0, offset, start + dt.timedelta(minutes=minutes, microseconds=micros))
+
+    # Made-up records: a pause of exactly 30 minutes and one a microsecond shorter, equal times, a copy that is
+    # delivered again in a later batch, no key, an empty key, and a late record that joins two sessions over midnight.
+    parts = [
+        [made_up("a", 1, 0), made_up("a", 2, 30), made_up("b", 3, 0), made_up("b", 4, 29, 59_999_999), made_up(None, 5, 1)],
+        [made_up("a", 1, 0), made_up("c", 6, 0), made_up("c", 7, 50), made_up("c", 8, 50), made_up("", 9, 5)],
+        [made_up("c", 10, 25), made_up("a", 11, 500), made_up("a", 1, 0)],
+    ]
+    seen = []
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        sessions.stream_sessions(stream, f"{scratch}/c", f"{scratch}/times")
+        seen += part
+        for pause in (1800, 60):
+            got = rows(sessions.stored_sessions(spark, f"{scratch}/times", pause))
+            assert sorted(got) == _plain_sessions(seen, dt.timedelta(seconds=pause))
+    with pytest.raises(ValueError):
+        sessions.sessions(spark.createDataFrame(seen, schema), 0)
