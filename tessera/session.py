@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# The work paths handed out inside the innermost passing_work block.
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions,
 # splits skewed join partitions and turns joins into broadcasts when a side
 # proves small at run time. The running word count keeps one state row per
@@ -80,7 +85,28 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the shared checkpoint folder."""
-    return f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+    passing = _PASSING.get()
+    if passing is not None:
+        passing.append(path)
+    return path
+
+
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Deletes the work folders made inside the block when it ends, also after a failure.
+
+    Jobs return tables that still read their work folders. Store the result inside the block, under a path
+    taken before it, and only the result stays. Folders made from other threads are left alone.
+    """
+    made: list[str] = []
+    token = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(token)
+        for path in made:
+            remove_work_path(spark, path)
 
 
 def unique_name(prefix: str) -> str:
