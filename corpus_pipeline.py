@@ -2,7 +2,8 @@
 
 Toxic documents go, one document of each group of near-duplicates stays (those that share 80 % of their
 five-word shingles), secrets that look live are hidden, sources are mixed to their target weights, and the
-result is packed into token sequences. Each stage's result is stored before the next one reads it.
+result is packed into token sequences. Each stage's result is stored before the next one reads it
+and deleted once that one is stored too.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import mixing, near_text, packing, secrets, toxicity
 from tessera.plans.inputs import read_table
-from tessera.session import materialize, new_work_path
+from tessera.session import materialize, new_work_path, passing_work, remove_work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,7 +46,12 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """The packed sequences of the documents in the folder ``root``."""
-    docs = read_table(spark, root, "documents")
+    docs, former = read_table(spark, root, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, root), new_work_path(spark, f"corpus-{name.replace(' ', '-')}"))
+        path = new_work_path(spark, f"corpus-{name.replace(' ', '-')}")
+        with passing_work(spark):
+            docs = materialize(stage(spark, docs, root), path)
+        if former:
+            remove_work_path(spark, former)
+        former = path
     return docs
