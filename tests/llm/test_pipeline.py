@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tessera.session import materialize, new_work_path
+from tessera.sources.files import path_exists
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,19 @@ def test_every_stage_does_its_work(spark, folder):
     assert sorted(r["sequence_id"] for r in packed) == list(range(len(packed)))
     assert all(r["n_tokens"] == 2048 == len(r["ids"]) // 4 for r in packed if r["sequence_id"] < len(packed) - 1)
     assert {i for r in packed for i in r["doc_ids"]} == set(ids["mixing"])
+
+
+def test_run_leaves_only_its_result(spark, folder, monkeypatch):
+    inner = []
+
+    def first(spark, docs, root):
+        inner.append(new_work_path(spark, "pipeline-test-step"))
+        return materialize(docs.where("doc_id < 3"), inner[0])
+
+    def second(spark, docs, root):
+        inner.append(docs.inputFiles()[0])
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    assert sorted(r[0] for r in corpus_pipeline.run(spark, folder).collect()) == [0, 1, 2]
+    assert not any(path_exists(spark, path) for path in inner)
