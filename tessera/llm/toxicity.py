@@ -187,12 +187,14 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOC
         held.groupBy("begins")
         .agg(F.count_if(toxic).alias("bad"), F.count(F.lit(1)).alias("all"))
         .where((F.col("bad") >= LEAST_SUPPORT) & (F.col("bad") >= LEAST_PRECISION * F.col("all")))
+        .select("begins", ((F.col("bad") + 0.5) / (F.col("all") + 1)).alias("precision"))
     )
     # Toxic documents of the sample with their telling words: bounded by ``fit_documents``.
-    rows = held.where(toxic).join(telling, "begins").groupBy("doc_id").agg(F.collect_set("begins")).collect()
-    precision = {r["begins"]: (r["bad"] + 0.5) / (r["all"] + 1) for r in telling.collect()}
+    found = F.collect_set(F.struct("begins", "precision"))
+    rows = held.where(toxic).join(telling, "begins").groupBy("doc_id").agg(found).collect()
+    precision = {begins: share for r in rows for begins, share in r[1]}
     slurs = tuple(LEXICON["slur"].split())
-    return Grammar(_cover([{w for w in r[1] if not any(s.startswith(w.rstrip()) for s in slurs)} for r in rows], precision))
+    return Grammar(_cover([{w for w, _ in r[1] if not any(s.startswith(w.rstrip()) for s in slurs)} for r in rows], precision))
 
 
 def _cover(documents: list[set[str]], precision: dict[str, float]) -> dict[str, float]:
