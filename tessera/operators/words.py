@@ -11,6 +11,8 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over the tables
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from tessera.functions.text import (
     whitespace_tokens,
 )
 from tessera.operators.joins import spread_join
-from tessera.session import materialize
+from tessera.session import materialize, new_work_path
 
 
 def word_pairs(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -61,10 +63,12 @@ def file_index(lines: DataFrame, counts_path: str, column: str = "value", file:
 
 
 LINES_AT_ONCE = 10_000
+# The files are dealt into so many shares, which spreads the places of a common pair of words over tasks.
+FILE_SHARES = 8
 
 
 def word_places(lines: DataFrame) -> DataFrame:
-    """An index of word places: ``word, next, path, position, line_no``, with ``next`` the word after it in the file.
+    """An index of word places: ``word, next, share, path, position, line_no``, with ``next`` the word after it in the file.
 
     ``lines`` has ``path, line_no, value``. Positions count the words of a file from 1. A file is read in blocks of
     ``LINES_AT_ONCE`` lines, so a very long one is spread over many tasks. The last word of a file has no next one.
@@ -89,40 +93,70 @@ def word_places(lines: DataFrame) -> DataFrame:
     return each.select(
         "word",
         F.coalesce(F.get("words", F.col("at") + 1), "after_line", "after_block").alias("next"),
+        F.pmod(F.xxhash64("path"), F.lit(FILE_SHARES)).cast("int").alias("share"),
         "path",
         (F.col("before_block") + F.col("before_line") + F.col("at") + 1).alias("position"),
         "line_no",
     )
 
 
+def _sought(phrases: DataFrame, longest: int) -> list[tuple[int, DataFrame]]:
+    """The texts to find, by length: ``(1, pairs)``, ``(2, texts of 3 or 4 words)``, ``(4, texts of 5 to 8)`` and so on.
+
+    A text of more than ``size`` words is found by its first and its last ``size`` words, which are sought in turn. ``whole``
+    marks phrases, ``apart`` lists how far behind a text the last words may start that complete a longer one, and ``last`` marks such last words.
+    """
+    size = 1
+    while 2 * size < longest:
+        size *= 2
+    by_size: list[tuple[int, DataFrame]] = []
+    no_offset = F.lit(None).cast("int")
+    while size:
+        texts = phrases.where(F.size("words").between(size + 1, 2 * size)).select("words", F.lit(True).alias("whole"), no_offset.alias("apart"), F.lit(False).alias("last"))
+        if by_size:
+            apart = F.size("words") - 2 * size
+            ends = F.array(
+                F.struct(F.slice("words", 1, 2 * size).alias("words"), F.lit(False).alias("whole"), apart.alias("apart"), F.lit(False).alias("last")),
+                F.struct(F.slice("words", apart + 1, F.lit(2 * size)).alias("words"), F.lit(False).alias("whole"), no_offset.alias("apart"), F.lit(True).alias("last")),
+            )
+            texts = texts.unionByName(by_size[0][1].select(F.inline(ends)))
+        marked = texts.groupBy("words").agg(F.max("whole").alias("whole"), F.collect_set("apart").alias("apart"), F.max("last").alias("last"))
+        by_size.insert(0, (size, marked))
+        size //= 2
+    return by_size
+
+
 def find_phrases(places: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every place of many phrases: ``phrase, path, position, line_no``.
 
-    ``places`` comes from :func:`word_places`; ``phrases`` has ``words``, lists of two or more. A phrase is looked up by
-    the rarest of its pairs of neighbouring words, and only the places found are compared with its other pairs.
+    ``places`` comes from :func:`word_places`; ``phrases`` has ``words``, lists of two or more. Pairs of neighbouring words are
+    looked up first, then texts of up to 4, 8 and more words are put together from two found parts. At most one text of each length starts at a
+    place, so the work grows with the number of places, however many phrases share their words.
     """
-    sought = phrases.select("words").distinct().select(F.array_join("words", " ").alias("phrase"), "words")
-    pairs = sought.select(
-        "phrase",
-        (F.size("words") - 1).alias("n_pairs"),
-        F.posexplode(F.transform(F.slice("words", 1, F.size("words") - 1), lambda w, i: F.struct(w.alias("word"), F.get("words", i + 1).alias("next")))),
-    ).select("phrase", "n_pairs", F.col("pos").alias("offset"), "col.word", "col.next")
-    counts = places.join(pairs.select("word", "next").distinct(), ["word", "next"], "left_semi").groupBy("word", "next").count()
-    rarest = (
-        pairs.join(counts, ["word", "next"], "left")
-        .groupBy("phrase")
-        .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "word", "next", "n_pairs")).alias("by"))
-        .select("phrase", "by.offset", "by.word", "by.next", "by.n_pairs")
-    )
-    start = (F.col("position") - F.col("offset")).alias("start")
-    found = places.join(rarest, ["word", "next"]).select("phrase", "n_pairs", "offset", "path", start, "line_no")
-    others = found.where("n_pairs > 1").select("phrase", "path", "start", F.col("offset").alias("known"))
-    wanted = others.join(pairs, "phrase").where("offset <> known").withColumn("position", F.col("start") + F.col("offset"))
-    also = wanted.join(places, ["word", "next", "path", "position"]).select("phrase", "n_pairs", "offset", "path", "start", "line_no")
-    whole = found.unionByName(also).groupBy("phrase", "path", "start", "n_pairs").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("offset") == 0, F.col("line_no"))).alias("line_no")
-    )
-    return whole.where("n = n_pairs").select("phrase", "path", F.col("start").alias("position"), "line_no")
+    spark = places.sparkSession
+    text = F.array_join("words", " ").alias("text")
+    # A word that is null or holds a space is in no text.
+    possible = phrases.select("words").distinct().where(F.size(F.split(text, " ")) == F.size("words"))
+    stored = materialize(possible, new_work_path(spark, "phrases"))
+    by_size = _sought(stored, stored.agg(F.max(F.size("words"))).first()[0] or 0)
+    marks = ["path", "position", "line_no", "whole", "apart", "last"]
+    found: list[DataFrame] = []
+    for size, sought in by_size:
+        if size == 1:
+            pairs = sought.select(F.get("words", F.lit(0)).alias("word"), F.get("words", F.lit(1)).alias("next"), "whole", "apart", "last")
+            each_share = pairs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(FILE_SHARES - 1))))
+            hits = places.join(each_share, ["word", "next", "share"]).select(F.concat_ws(" ", "word", "next").alias("text"), *marks)
+        else:
+            starts = found[-1].select("text", "path", "position", "line_no", F.explode("apart").alias("apart"))
+            begun = starts.select("text", "path", "line_no", "apart", (F.col("position") + F.col("apart")).alias("at"))
+            ended = found[-1].where("last").select("path", F.col("position").alias("at"), F.col("text").alias("end"))
+            joined = begun.join(ended, ["path", "at"]).select(
+                F.expr("concat(text, ' ', substring_index(end, ' ', -apart))").alias("text"), "path", (F.col("at") - F.col("apart")).alias("position"), "line_no"
+            )
+            hits = joined.join(sought.select(text, "whole", "apart", "last"), "text").select("text", *marks)
+        # The places found are read up to three times.
+        found.append(materialize(hits, new_work_path(spark, "phrase_places")) if size < by_size[-1][0] else hits)
+    return reduce(DataFrame.unionByName, (f.where("whole").select(F.col("text").alias("phrase"), "path", "position", "line_no") for f in found))
 
 
 def word_count_clean(lines: DataFrame, column: str = "value") -> DataFrame:

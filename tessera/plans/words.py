@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import whitespace_tokens
+from tessera.functions.text import computed_once, whitespace_tokens
 from tessera.operators import words as ops
 from tessera.plans import inputs
 from tessera.session import new_work_path, unique_name
@@ -44,15 +44,17 @@ def text_file_index(spark: SparkSession, root: str, table: str | None = None) ->
 def phrase_search(spark: SparkSession, root: str, phrases: DataFrame | None = None, table: str | None = None) -> DataFrame:
     """Every place of ``phrases`` (column ``words``) in the folder's text files; by default, of all lines of two to four words.
 
-    The index of word places is stored as the new table ``table``, sorted by word. With
-    :func:`tessera.operators.words.find_phrases` it answers further phrases without reading the texts again.
+    The index of word places is stored as the new table ``table``, bucketed and sorted by pairs of words. With
+    :func:`tessera.operators.words.find_phrases` it answers further phrases without reading the texts or shuffling the index again.
     """
     lines = inputs.text_lines(spark, root)
     table = table or unique_name("word_places")
-    ordered = ops.word_places(lines).repartitionByRange("word", "next", "path").sortWithinPartitions("word", "next", "path", "position")
-    ordered.write.option("path", new_work_path(spark, "word_places")).saveAsTable(table)
+    buckets, pair = int(spark.conf.get("spark.sql.shuffle.partitions")), ["word", "next", "share"]
+    dealt = ops.word_places(lines).repartition(buckets, *pair)  # each bucket is written by one task
+    ordered = dealt.write.bucketBy(buckets, *pair).sortBy(*pair, "path", "position")
+    ordered.option("path", new_work_path(spark, "word_places")).saveAsTable(table)
     if phrases is None:
-        phrases = lines.select(whitespace_tokens("value").alias("words")).where(F.size("words").between(2, 4))
+        phrases = computed_once(lines.select("value"), {"words": whitespace_tokens("value")}).where(F.size("words").between(2, 4))
     return ops.find_phrases(spark.table(table), phrases)
 
 

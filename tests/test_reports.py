@@ -6,7 +6,7 @@ import itertools
 import os
 from collections import Counter, defaultdict
 
-from helpers import rows
+from helpers import plan_text, rows
 from pyspark.sql import functions as F
 
 from tessera.operators import bookings, cells, field_lines, films, words, workforce
@@ -92,6 +92,24 @@ def test_phrase_search(spark, small_dir, monkeypatch):
     assert rows(found) == sorted(_places([(p, n, v.split()) for p, n, v in made], sought), key=repr)
 
 
+def test_phrases_that_share_words_cost_no_more_places(spark, scratch, monkeypatch):
+    # Made-up text: one pair of words nearly everywhere, in many phrases.
+    spark.createDataFrame([("a", n, "x x x x") for n in range(50)], "path string, line_no int, value string").write.parquet(f"{scratch}/text_lines.parquet")
+    phrases = spark.createDataFrame([(["x", "x", f"y{i}"],) for i in range(40)] + [(["x"] * 5,)], "words array<string>")
+    stored = []
+
+    def materialize(df, path, keep=words.materialize):
+        stored.append(keep(df, path))
+        return stored[-1]
+
+    monkeypatch.setattr(words, "materialize", materialize)
+    found = word_jobs.phrase_search(spark, scratch, phrases, "shared_word_places")
+    assert rows(found, "phrase", "position") == sorted((("x x x x x", p) for p in range(1, 197)), key=repr)
+    assert [df.count() for df in stored[1:]] == [199, 197]
+    # The index is looked up by pairs where it lies.
+    assert "Exchange" not in plan_text(spark.table("shared_word_places").groupBy("word", "next", "share").count())
+
+
 def test_values_as_of_in_slices(spark):
     # Made-up puts: one row key holds most of them, some values are null or tie.
     puts = [("busy" if i % 4 else f"r{i}", i * 7 % 50, "ab"[i % 2], None if i % 9 == 0 else f"v{i % 13}") for i in range(400)]
