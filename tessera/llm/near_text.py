@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import components
 from tessera.llm.shingles import POSITIONS, shingle_sets, signatures
 from tessera.operators.joins import spread_join
-from tessera.session import materialize, new_work_path
+from tessera.session import materialize, new_work_path, remove_work_path
 
 SIMILARITY = 85
 WIDTH = 3
@@ -296,16 +296,23 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, width: int =
         F.ceil(F.sum(F.col("n_shingles") + _SET_COST) / FAMILY_BLOCK).cast("int").alias("n_blocks"), F.min("node").alias("lead")
     )
 
+    # The texts to compare are looked up once among all documents, which sends every text over the network.
+    texts_path = new_work_path(spark, "family-texts")
+    examples = members.select("node").join(sets.select("node", F.col("example.text_key").alias("of_text"), F.col("example.doc_id").alias("of_id")), "node")
+    texts = materialize(
+        keyed.join(examples, F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_text") == F.col("text_key"))).select("node", "text"), texts_path
+    )
+
     def alike(rows: DataFrame) -> DataFrame:
-        wanted = rows.join(sets.select("node", F.col("example.text_key").alias("of_text"), F.col("example.doc_id").alias("of_id")), "node")
-        texts = keyed.join(wanted, F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_text") == F.col("text_key")))
         return (
-            texts.select("group", "n_blocks", "lead", "node", "root", "side", "i", "j", "text")
+            rows.join(texts, "node")
+            .select("group", "n_blocks", "lead", "node", "root", "side", "i", "j", "text")
             .groupBy("group", "i", "j")
             .applyInArrow(_compare(width, similarity), _TREE_TYPE)
         )
 
     groups = components(_connect(spread_join(members, sizes, ["group"]), alike))
+    remove_work_path(spark, texts_path)
 
     named = sets.select("node", "shingle_set", "least").join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "node")
