Count clashes only among stays that share a night (double_bookings)

Symptom: double_bookings shuffled far more than it read: every reservation went through two rounds of joins against running sums per client and day.
Evidence: Over 2.5 million reservations it wrote 646 MB and read 832 MB of shuffle data. The plan computed the first round up to three times, though 85 % of the stays share no night with another one.
Fix: Stays are first added up per client and day of arrival, which shows those that share a night; only these are stored and counted, and the first count is stored before the second one reads it. The price is dropped before copies are removed, as no step uses it.
Effect: at 1 GB of input CPU 1172 -> 719 s, shuffle 6.72 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.09 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 487 -> 336 MB; at 6 GB of input CPU 6541 -> 3066 s, shuffle 41.26 -> 18.30 GB, spill 6.92 -> 0.00 GB, read 9.50 -> 6.82 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1137 -> 840 s, shuffle 6.44 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.12 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import dimension_join
+from tessera.session import materialize, new_work_path
 
 
 def list_clients(clients: DataFrame) -> DataFrame:
@@ -218,6 +219,25 @@ def overlaps(stays: DataFrame, keys: list[str], name: str) -> DataFrame:
     return met.withColumn(name, F.col("begun") - F.col("ended")).select(*stays.columns, name)
 
 
+def sharing_a_night(stays: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``stays`` that share a night with another one of equal ``keys``.
+
+    Stays are added up per day of arrival. Those of one day share its night; a single one meets another if an earlier stay
+    ends after that day or the next one begins before it ends.
+    """
+    arrivals = stays.groupBy(*keys, "date_debut").agg(F.count(F.lit(1)).alias("n"), F.max("date_fin").alias("until"))
+    in_order = Window.partitionBy(*keys).orderBy("date_debut")
+    shared = arrivals.select(
+        *keys,
+        "date_debut",
+        "n",
+        "until",
+        F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before_until"),
+        F.lead("date_debut").over(in_order).alias("next_debut"),
+    ).where("n > 1 OR before_until > date_debut OR next_debut < until")
+    return stays.join(shared, [*keys, "date_debut"], "left_semi").select(*stays.columns)
+
+
 def double_bookings(res: DataFrame) -> DataFrame:
     """Reservations of a client who has another hotel for the same night, with the number of such reservations.
 
@@ -227,9 +247,11 @@ def double_bookings(res: DataFrame) -> DataFrame:
     stays = res.where("client_id IS NOT NULL AND hotel_id IS NOT NULL AND date_debut < date_fin").select(
         "reservation_id", "client_id", "hotel_id", "date_debut", "date_fin"
     )
-    # Few clients have any two stays at once.
-    some = overlaps(stays, ["client_id"], "in_all").where("in_all > 1")
-    own = overlaps(some, ["client_id", "hotel_id"], "in_hotel")
+    # Few stays share a night with another one of their client. Each count reads them several times, so they are stored.
+    spark = res.sparkSession
+    some = materialize(sharing_a_night(stays, ["client_id"]), new_work_path(spark, "shared_nights"))
+    met = materialize(overlaps(some, ["client_id"], "in_all"), new_work_path(spark, "met_stays"))
+    own = overlaps(met, ["client_id", "hotel_id"], "in_hotel")
     return own.withColumn("nb_clashes", F.col("in_all") - F.col("in_hotel")).where("nb_clashes > 0").drop("in_all", "in_hotel")
 
 

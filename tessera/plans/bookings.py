@@ -134,7 +134,8 @@ def hotel_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def double_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return ops.double_bookings(materialize(_dated_reservations(spark, root), new_work_path(spark, "reservations")))
+    stays = _dated_reservations(spark, root).drop("prix_total")  # a price would be shuffled and stored for nothing
+    return ops.double_bookings(materialize(stays, new_work_path(spark, "reservations")))
 
 
 def revenue_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

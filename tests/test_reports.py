@@ -135,6 +135,33 @@ def test_overlaps_count_each_pair_once(spark):
     assert sorted(map(tuple, bookings.overlaps(df, ["client"], "n").select("id", "n").collect())) == want
 
 
+def test_only_stays_that_share_a_night_are_counted(spark, monkeypatch):
+    # Made-up stays: changes of hotel on one day, a long stay over short ones, equal days, null keys, dates and ids.
+    stays = [
+        (1, 1, 10, 0, 3), (2, 1, 11, 3, 5), (3, 1, 12, 5, 6), (4, 2, 10, 0, 30), (5, 2, 11, 4, 5), (6, 2, 10, 5, 6), (7, 2, 12, 30, 31),
+        (8, 3, 10, 1, 2), (9, 3, 10, 1, 4), (10, 3, 11, 3, 4), (11, None, 10, 0, 9), (12, None, 11, 0, 9), (13, 4, None, 0, 9), (14, 4, 10, 0, 9),
+        (15, 5, 10, 4, 4), (16, 5, 11, 3, 5), (17, 6, 10, None, 5), (18, 6, 11, 3, 5), (None, 7, 10, 1, 3), (20, 7, 11, 2, 3),
+    ]
+    df = spark.createDataFrame(stays, "reservation_id long, client_id long, hotel_id long, a int, b int").select(
+        "reservation_id", "client_id", "hotel_id", *(F.date_add(F.lit("2025-01-01").cast("date"), F.col(c)).alias(n) for c, n in (("a", "date_debut"), ("b", "date_fin")))
+    )
+    valid = [s for s in stays if None not in s[1:] and s[3] < s[4]]
+    met = {s[0]: [t[2] for t in valid if t[1] == s[1] and s[3] < t[4] and t[3] < s[4]] for s in valid}
+    counted = []
+
+    def overlaps(stays, keys, name, count=bookings.overlaps):
+        counted.append(rows(stays, "reservation_id"))
+        return count(stays, keys, name)
+
+    monkeypatch.setattr(bookings, "overlaps", overlaps)
+    found = bookings.double_bookings(df)
+    assert found.columns == [*df.columns, "nb_clashes"]
+    clashes = [(s[0], sum(h != s[2] for h in met[s[0]])) for s in valid]
+    assert rows(found, "reservation_id", "nb_clashes") == sorted(((i, n) for i, n in clashes if n), key=repr)
+    assert counted == [sorted(((i,) for i, hotels in met.items() if len(hotels) > 1), key=repr)] * 2
+    assert bookings.double_bookings(df.limit(0)).count() == 0
+
+
 def test_folder_changes(spark, scratch):
     # Made-up files: equal contents, names with spaces and accents.
     old = {"same": "1", "a/changed": "1", "gone": "2", "b 1/é.txt": "twin", "b 1/f.txt": "twin"}
