@@ -63,6 +63,8 @@ def file_index(lines: DataFrame, counts_path: str, column: str = "value", file:
 
 
 LINES_AT_ONCE = 10_000
+# Found parts of phrases meet in stretches of so many words, which spreads a very long file over tasks.
+WORDS_AT_ONCE = 10_000
 # The files are dealt into so many shares, which spreads the places of a common pair of words over tasks.
 FILE_SHARES = 8
 
@@ -73,11 +75,13 @@ def word_places(lines: DataFrame) -> DataFrame:
     ``lines`` has ``path, line_no, value``. Positions count the words of a file from 1. A file is read in blocks of
     ``LINES_AT_ONCE`` lines, so a very long one is spread over many tasks. The last word of a file has no next one.
     """
-    block = F.floor(F.col("line_no") / LINES_AT_ONCE).alias("block")
-    split = computed_once(lines.select("path", "line_no", "value", block), {"words": whitespace_tokens("value")}, ["path", "line_no", "block"])
-    filled = split.where(F.size("words") > 0)
+    blocked = lines.select("path", "line_no", "value", F.floor(F.col("line_no") / LINES_AT_ONCE).alias("block"))
+
+    def filled(some: DataFrame) -> DataFrame:
+        return computed_once(some, {"words": whitespace_tokens("value")}, ["path", "line_no", "block"]).where(F.size("words") > 0)
+
     first = F.get("words", F.lit(0))
-    blocks = filled.groupBy("path", "block").agg(F.sum(F.size("words")).alias("n"), F.min(F.struct("line_no", first.alias("word"))).alias("first"))
+    blocks = filled(blocked).groupBy("path", "block").agg(F.sum(F.size("words")).alias("n"), F.min(F.struct("line_no", first.alias("word"))).alias("first"))
     in_file = Window.partitionBy("path").orderBy("block")
     starts = blocks.select(
         "path",
@@ -86,7 +90,8 @@ def word_places(lines: DataFrame) -> DataFrame:
         F.lead("first.word").over(in_file).alias("after_block"),
     )
     in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    placed = filled.select(
+    # Lines are dealt out before they are split, as a list of words takes several times the room of its text.
+    placed = filled(blocked.repartition("path", "block")).select(
         "*", (F.sum(F.size("words")).over(in_block) - F.size("words")).alias("before_line"), F.lead(first).over(in_block).alias("after_line")
     ).join(starts, ["path", "block"])
     each = placed.select("*", F.posexplode("words").alias("at", "word"))
@@ -147,10 +152,19 @@ def find_phrases(places: DataFrame, phrases: DataFrame) -> DataFrame:
             each_share = pairs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(FILE_SHARES - 1))))
             hits = places.join(each_share, ["word", "next", "share"]).select(F.concat_ws(" ", "word", "next").alias("text"), *marks)
         else:
-            starts = found[-1].select("text", "path", "position", "line_no", F.explode("apart").alias("apart"))
-            begun = starts.select("text", "path", "line_no", "apart", (F.col("position") + F.col("apart")).alias("at"))
-            ended = found[-1].where("last").select("path", F.col("position").alias("at"), F.col("text").alias("end"))
-            joined = begun.join(ended, ["path", "at"]).select(
+            # How far behind a place the last words of a longer text may start; 0 if the place may hold such last words itself.
+            offsets = F.when(F.col("last"), F.array_append("apart", F.lit(0))).otherwise(F.col("apart"))
+            parts = found[-1].select("text", "path", "position", "line_no", offsets.alias("offsets")).where(F.size("offsets") > 0)
+            # A place is shuffled once for all its offsets, to the stretch of its file where they lead; few lead to more than one.
+            stretches = F.sequence(*(F.floor((F.col("position") + n) / WORDS_AT_ONCE) for n in (F.array_min("offsets"), F.array_max("offsets"))))
+            near = parts.select("*", F.explode(stretches).alias("stretch")).repartition("path", "stretch")
+            each = near.select("text", "path", "stretch", "line_no", "position", F.explode("offsets").alias("apart"))
+            led = each.select("text", "path", "stretch", "line_no", "apart", (F.col("position") + F.col("apart")).alias("at"))
+            there = Window.partitionBy("path", "stretch", "at").orderBy("apart")
+            met = led.where(F.col("stretch") == F.floor(F.col("at") / WORDS_AT_ONCE)).select(
+                "*", F.first("apart").over(there).alias("least"), F.first("text").over(there).alias("end")
+            )
+            joined = met.where("least = 0 AND apart > 0").select(
                 F.expr("concat(text, ' ', substring_index(end, ' ', -apart))").alias("text"), "path", (F.col("at") - F.col("apart")).alias("position"), "line_no"
             )
             hits = joined.join(sought.select(text, "whole", "apart", "last"), "text").select("text", *marks)

@@ -110,6 +110,25 @@ def test_phrases_that_share_words_cost_no_more_places(spark, scratch, monkeypatc
     assert "Exchange" not in plan_text(spark.table("shared_word_places").groupBy("word", "next", "share").count())
 
 
+def test_parts_of_phrases_meet_after_one_shuffle(spark, monkeypatch):
+    # Made-up text of few words, with blank lines; most phrases reach over the end of a stretch.
+    text = "x x y x x x y z x x y x x y y x z z x y x x x x".split()
+    made = [(path, n, " ".join(some)) for path, size in (("a", 2), ("b", 7)) for n, some in enumerate(itertools.batched(text, size))] + [("a", 99, " "), ("c", 1, "")]
+    df = spark.createDataFrame(made, "path string, line_no int, value string")
+    sought = {tuple(text[at : at + n]) for n in (2, 3, 4, 5, 7, 9, 17) for at in range(0, len(text) - n + 1, 2)} | {("x", "y", "z"), ("z", "z", "z", "x")}
+    phrases = spark.createDataFrame([(list(p),) for p in sought], "words array<string>")
+    want = sorted(_places([(p, n, v.split()) for p, n, v in made], sought), key=repr)
+    places = words.word_places(df)
+    assert rows(words.find_phrases(places, phrases)) == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        assert plan_text(words.find_phrases(places, phrases.where("size(words) < 5"))).count("Exchange hashpartitioning(path") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(words, "WORDS_AT_ONCE", 3)
+    assert rows(words.find_phrases(places, phrases)) == want
+
+
 def test_values_as_of_in_slices(spark):
     # Made-up puts: one row key holds most of them, some values are null or tie.
     puts = [("busy" if i % 4 else f"r{i}", i * 7 % 50, "ab"[i % 2], None if i % 9 == 0 else f"v{i % 13}") for i in range(400)]
